@@ -154,21 +154,23 @@ def campaign_metrics_by_source(sessions: DataFrame, leads: DataFrame, ads: list[
     return cost_per_visitor_of(campaign_daily(sessions, leads, ads), ["utm_source"])
 
 
-REPORT_ORDER = [
-    F.col("revenue").desc_nulls_last(),
-    F.col("visit_date").asc_nulls_last(),
-    F.col("visitors_count").desc_nulls_last(),
-    F.col("utm_source").asc_nulls_last(),
-    F.col("utm_medium").asc_nulls_last(),
-    F.col("utm_campaign").asc_nulls_last(),
-    F.col("total_cost").asc_nulls_last(),
-]
+def report_order() -> list:
+    """Order of the daily campaign report: revenue first, NULL revenue last."""
+    return [
+        F.col("revenue").desc_nulls_last(),
+        F.col("visit_date").asc_nulls_last(),
+        F.col("visitors_count").desc_nulls_last(),
+        F.col("utm_source").asc_nulls_last(),
+        F.col("utm_medium").asc_nulls_last(),
+        F.col("utm_campaign").asc_nulls_last(),
+        F.col("total_cost").asc_nulls_last(),
+    ]
 
 
 def top_campaign_days(sessions: DataFrame, leads: DataFrame, ads: list[DataFrame], n: int = 15) -> DataFrame:
     """The ``n`` day-and-campaign rows of ``campaign_daily`` with the highest
     attributed revenue, in report order, with their position."""
-    head = top_n(campaign_daily(sessions, leads, ads), REPORT_ORDER, n)
+    head = top_n(campaign_daily(sessions, leads, ads), report_order(), n)
     return head.select(F.col("position").cast("int"), *CAMPAIGN_DAILY_COLUMNS)
 
 
