@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
+LEAD_ORDER = ("created_at", "lead_id", "amount", "closing_reason", "status_id")
 
 # Time rules relating a lead to the chosen visit.
 AFTER = "after"  # created_at > visit_date
@@ -43,7 +44,9 @@ def attach_lead(visits: DataFrame, leads: DataFrame, rule: str = AFTER) -> DataF
         raise ValueError(f"unknown lead rule {rule!r}")
     pairs = v.join(lead, cond, "inner")
 
-    order = [F.col(c) for c in LEAD_COLUMNS]
+    # Earliest lead first, then the lowest lead number; the other columns
+    # only make the choice deterministic when a lead number repeats.
+    order = [F.col(c) for c in LEAD_ORDER]
     if rule == NON_STALE:
         stale = F.coalesce(F.col("created_at") < F.col("_vdate"), F.lit(False))
         order = [stale.alias("stale"), F.col("created_at").isNull().alias("_no_date"), *order]

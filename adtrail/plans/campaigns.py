@@ -112,21 +112,25 @@ def revenue_response_fit(sessions: DataFrame, leads: DataFrame, ads: list[DataFr
     points = campaign_daily_full(sessions, leads, ads).select(
         "utm_source", F.col("total_cost").cast("double").alias("x"), F.col("revenue").cast("double").alias("y")
     )
+    # Population moments per source; every division below is guarded, so a
+    # source with one point or a constant cost gets NULL instead of an error.
     fit = points.groupBy("utm_source").agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.corr("x", "y").alias("_r"),
+        F.avg("x").alias("_mx"),
+        F.avg("y").alias("_my"),
+        F.covar_pop("x", "y").alias("_cxy"),
         F.var_pop("x").alias("_vx"),
         F.var_pop("y").alias("_vy"),
     )
     defined = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    slope = F.col("_cxy") / F.col("_vx")
+    r2 = (F.col("_cxy") * F.col("_cxy")) / (F.col("_vx") * F.col("_vy"))
     return fit.select(
         "utm_source",
         "n",
-        F.when(defined, F.col("slope")).alias("slope"),
-        F.when(defined, F.col("intercept")).alias("intercept"),
-        F.when(defined & (F.col("_vy") > 0), F.col("_r") * F.col("_r")).alias("r2"),
+        F.when(defined, slope).alias("slope"),
+        F.when(defined, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+        F.when(defined & (F.col("_vy") > 0), r2).alias("r2"),
     )
 
 
