@@ -18,8 +18,12 @@ from adtrail.plans import quality as qual
 from adtrail.plans import spend as spend_plans
 from adtrail.plans import timing as tim
 from adtrail.plans import traffic as traf
-from adtrail.sources.tables import load_inputs
+from adtrail.plans import estimates as est
+from adtrail.sources import export as csv_io
+from adtrail.sources import loads
+from adtrail.sources.tables import load_inputs, table_path
 from adtrail.tables import store_table
+from adtrail.workspace import run_folder
 
 
 def last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,3 +300,63 @@ def lead_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.lead_status_summary(load_inputs(spark, data_dir).leads)
+
+
+def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the visit files into a table partitioned by visit day."""
+    return loads.load_sessions(spark, table_path(data_dir, "sessions"), run_folder(spark, "sessions")).table
+
+
+def load_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CRM lead export into the leads table."""
+    return loads.load_leads(spark, table_path(data_dir, "leads"), run_folder(spark, "leads")).table
+
+
+def load_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both platforms' spend into one table partitioned by platform."""
+    sources = [table_path(data_dir, "vk_ads"), table_path(data_dir, "ya_ads")]
+    return loads.load_ad_spend(spark, sources, run_folder(spark, "ad_spend")).table
+
+
+def export_last_paid_click_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the attribution as a CSV extract in amount order and return the
+    extract read back as text."""
+    i = load_inputs(spark, data_dir)
+    report = attr.last_paid_click(i.sessions, i.leads)
+    order = [
+        report["amount"].desc_nulls_last(),
+        report["visit_date"].asc_nulls_last(),
+        report["utm_source"].asc_nulls_last(),
+        report["utm_medium"].asc_nulls_last(),
+        report["utm_campaign"].asc_nulls_last(),
+    ]
+    path = run_folder(spark, "last_paid_click_csv")
+    csv_io.write_csv(report, path, order)
+    return csv_io.read_csv_text(spark, path, report.columns)
+
+
+def export_campaign_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily campaign table as a CSV extract in report order and
+    return it read back as text with each row's line position."""
+    i = load_inputs(spark, data_dir)
+    report = camp.campaign_daily(i.sessions, i.leads, i.ads)
+    path = run_folder(spark, "campaign_daily_csv")
+    csv_io.write_csv(report, path, camp.report_order())
+    return csv_io.read_csv_positions(spark, path, report.columns)
+
+
+def approx_visitors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return est.approx_visitors_by_source(load_inputs(spark, data_dir).sessions)
+
+
+def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return est.approx_daily_unique_visitors(load_inputs(spark, data_dir).sessions)
+
+
+def approx_days_to_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = load_inputs(spark, data_dir)
+    return est.approx_days_to_close_quantiles(i.sessions, i.leads)
+
+
+def approx_heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return est.approx_heavy_visitors(load_inputs(spark, data_dir).sessions)

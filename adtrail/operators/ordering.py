@@ -26,3 +26,15 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "position") ->
     """The first ``n`` rows in ``order`` with their 1-based ``position``."""
     head = df.orderBy(*order).limit(n)
     return with_position(head, order, name)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame, buckets: int = 64) -> DataFrame:
+    """Add the columns of the one-row frame ``one_row`` to every row of ``df``.
+
+    The single row is replicated to ``buckets`` rows and joined on a bucket
+    key drawn from ``df``'s partition id: an equi-join whose small side is
+    broadcast, so neither a cross join nor a single task is involved.
+    """
+    keyed = df.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(buckets)))
+    spread = one_row.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bucket"))
+    return keyed.join(F.broadcast(spread), "_bucket", "inner").drop("_bucket")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.dates import to_day
 from adtrail.functions.rules import PAID_MEDIA, is_organic, is_paid
-from adtrail.operators.ordering import top_n
+from adtrail.operators.ordering import attach_row, top_n
 from adtrail.operators.spend import daily_total_spend
 from adtrail.plans.spend import spend_by_ad
 
@@ -129,11 +129,7 @@ def top_visitors_by_visits(sessions: DataFrame, n: int = 20, media: tuple[str, .
     )
     head = top_n(counts, [F.col("visits").desc(), F.col("visitor_id").asc()], n)
     total = sessions.agg(F.count(F.lit(1)).alias("_all"))
-    # The head has at most n rows; the whole-table count is attached to it by
-    # a window over those n + 1 rows instead of a cross join.
-    stacked = head.unionByName(total, allowMissingColumns=True)
-    spread = stacked.withColumn("_all", F.max("_all").over(Window.partitionBy()))
-    return spread.where(F.col("position").isNotNull()).select(
+    return attach_row(head, total).select(
         F.col("position").cast("int"),
         "visitor_id",
         "visits",
