@@ -360,3 +360,65 @@ def approx_days_to_close_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return est.approx_heavy_visitors(load_inputs(spark, data_dir).sessions)
+
+
+def _stream(spark: SparkSession, data_dir: str, table: str):
+    from adtrail.sources.schemas import SCHEMAS
+    from adtrail.streaming.reports import read_stream
+
+    return read_stream(spark, table_path(data_dir, table), SCHEMAS[table])
+
+
+def stream_last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution kept current from streaming visits and leads."""
+    from adtrail.streaming import reports
+
+    return reports.stream_last_paid_click(
+        spark, _stream(spark, data_dir, "sessions"), _stream(spark, data_dir, "leads"),
+        run_folder(spark, "stream_last_paid_click"),
+    )
+
+
+def stream_visits_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    from adtrail.streaming import reports
+
+    return reports.stream_visits_by_source(
+        spark, _stream(spark, data_dir, "sessions"), run_folder(spark, "stream_visits_by_source")
+    )
+
+
+def stream_organic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from adtrail.streaming import reports
+
+    return reports.stream_organic_daily(
+        spark, _stream(spark, data_dir, "sessions"), run_folder(spark, "stream_organic_daily")
+    )
+
+
+def stream_daily_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    from adtrail.streaming import reports
+
+    return reports.stream_daily_leads(spark, _stream(spark, data_dir, "leads"), run_folder(spark, "stream_daily_leads"))
+
+
+def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from adtrail.streaming import reports
+
+    return reports.stream_daily_spend(
+        spark, _stream(spark, data_dir, "vk_ads"), _stream(spark, data_dir, "ya_ads"),
+        run_folder(spark, "stream_daily_spend"),
+    )
+
+
+def stream_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily campaign table kept current from all four streams."""
+    from adtrail.streaming import reports
+
+    return reports.stream_campaign_daily(
+        spark,
+        _stream(spark, data_dir, "sessions"),
+        _stream(spark, data_dir, "leads"),
+        _stream(spark, data_dir, "vk_ads"),
+        _stream(spark, data_dir, "ya_ads"),
+        run_folder(spark, "stream_campaign_daily"),
+    )
