@@ -422,3 +422,44 @@ def stream_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         _stream(spark, data_dir, "ya_ads"),
         run_folder(spark, "stream_campaign_daily"),
     )
+
+
+def lead_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score held-out leads' chance of a sale; the model is saved."""
+    from adtrail.plans.models import lead_purchase_model as fit_and_score
+
+    i = load_inputs(spark, data_dir)
+    return fit_and_score(spark, i.sessions, i.leads, run_folder(spark, "lead_purchase_model"))
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions and revenue credited to channels by Markov removal effects."""
+    from adtrail.plans.journeys import markov_channel_attribution as markov
+
+    i = load_inputs(spark, data_dir)
+    return markov(spark, i.sessions, i.leads)
+
+
+def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed revenue split among journey channels by Shapley values."""
+    from adtrail.plans.journeys import shapley_channel_attribution as shapley
+
+    i = load_inputs(spark, data_dir)
+    return shapley(spark, i.sessions, i.leads)
+
+
+def daily_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's daily spend per campaign from the spend history."""
+    from adtrail.plans.planning import daily_spend_forecast as forecast
+
+    return forecast(load_inputs(spark, data_dir).ads)
+
+
+def campaign_budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budget moved toward campaigns with better cost per purchase."""
+    from adtrail.plans.planning import campaign_budget_reallocation as reallocate
+    from adtrail.workspace import checkpoint_root
+
+    checkpoint_root(spark)
+    i = load_inputs(spark, data_dir)
+    return reallocate(spark, i.sessions, i.leads, i.ads)
