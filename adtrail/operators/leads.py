@@ -22,7 +22,9 @@ AT_OR_AFTER = "at_or_after"  # created_at >= visit_date
 NON_STALE = "non_stale"  # any lead; leads older than the visit rank last
 
 
-def attach_lead(visits: DataFrame, leads: DataFrame, rule: str = AFTER) -> DataFrame:
+def attach_lead(
+    visits: DataFrame, leads: DataFrame, rule: str = AFTER, anchors: DataFrame | None = None
+) -> DataFrame:
     """Add the lead columns of each visitor's chosen lead to ``visits``.
 
     ``visits`` holds one row per visitor with ``visitor_id`` and
@@ -32,8 +34,14 @@ def attach_lead(visits: DataFrame, leads: DataFrame, rule: str = AFTER) -> DataF
     qualifies, leads created before the visit rank after all others, and an
     extra boolean column ``stale`` tells whether the chosen lead is such a
     lead.
+
+    ``anchors`` (visitor_id, visit_date), one row per visitor with the same
+    visit_date as ``visits``, may be given when it is cheaper to compute
+    than re-reading ``visits``, such as a plain aggregate of the visit
+    dates; the lead join then never re-runs the ranking behind ``visits``.
     """
-    v = visits.select(F.col("visitor_id").alias("_vid"), F.col("visit_date").alias("_vdate"))
+    anchor = visits if anchors is None else anchors
+    v = anchor.select(F.col("visitor_id").alias("_vid"), F.col("visit_date").alias("_vdate"))
     lead = leads.select("visitor_id", *LEAD_COLUMNS)
     cond = v["_vid"] == lead["visitor_id"]
     if rule == AFTER:

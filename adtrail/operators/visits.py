@@ -90,3 +90,58 @@ def first_paid_visits(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA)
     """One row per visitor: their earliest paid visit with a known date."""
     dated = paid_visits(sessions, media).where(F.col("visit_date").isNotNull())
     return first_per_visitor(dated.select("visitor_id", "visit_date", *VISIT_TAGS), earliest_first())
+
+
+def latest_paid_dates(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
+    """Per visitor with a paid visit: the date of the latest paid visit, NULL
+    when one of them is undated (an undated visit counts as the newest).
+
+    It equals the visit_date of ``last_paid_visits`` but is a plain hash
+    aggregate of two columns, merged partially on the map side.
+    """
+    paid = paid_visits(sessions, media)
+    agg = paid.groupBy("visitor_id").agg(
+        F.max("visit_date").alias("_max"),
+        F.max(F.col("visit_date").isNull().cast("int")).alias("_undated"),
+    )
+    return agg.select("visitor_id", F.when(F.col("_undated") == 0, F.col("_max")).alias("visit_date"))
+
+
+def first_paid_dates(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
+    """Per visitor: the date of the earliest dated paid visit."""
+    dated = paid_visits(sessions, media).where(F.col("visit_date").isNotNull())
+    return dated.groupBy("visitor_id").agg(F.min("visit_date").alias("visit_date"))
+
+
+def rank_visits_spread(visits: DataFrame, order: list[Column], name: str = "rn") -> DataFrame:
+    """Number each visitor's rows 1, 2, ... in ``order``, which must start
+    with ``visit_date`` descending, NULLs first.
+
+    Rows are numbered inside (visitor, hour of visit) groups, so the rows of
+    one visitor with a huge share of all visits are spread over as many
+    tasks as that visitor has hours.  Each group's offset is the number of
+    the visitor's rows in newer hours, from one count row per visitor and
+    hour.
+    """
+    hour = F.date_trunc("hour", F.col("visit_date"))
+    bucketed = visits.withColumn("_hour", hour)
+    local = bucketed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("visitor_id", "_hour").orderBy(*order))
+    )
+    counts = bucketed.groupBy("visitor_id", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    newer_first = Window.partitionBy("visitor_id").orderBy(F.col("_hour").desc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select(
+        F.col("visitor_id").alias("_vid"),
+        F.col("_hour").alias("_h"),
+        F.coalesce(F.sum("_n").over(newer_first), F.lit(0)).alias("_offset"),
+    )
+    joined = local.join(
+        offsets,
+        local["visitor_id"].eqNullSafe(offsets["_vid"]) & local["_hour"].eqNullSafe(offsets["_h"]),
+        "inner",
+    )
+    return joined.select(
+        *visits.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name)
+    )

@@ -21,11 +21,13 @@ from adtrail.operators.visits import (
     earliest_first,
     first_paid_visits,
     first_per_visitor,
+    first_paid_dates,
     last_paid_visits,
     latest_first,
+    latest_paid_dates,
     paid_sessions,
     paid_visits,
-    rank_visits,
+    rank_visits_spread,
 )
 
 ATTRIBUTION_COLUMNS = (
@@ -56,7 +58,8 @@ def last_paid_click(
     earliest lead created strictly after it (at or after it when
     ``inclusive``), else NULL lead columns."""
     visits = last_paid_visits(sessions, media)
-    return _report_columns(attach_lead(visits, leads, AT_OR_AFTER if inclusive else AFTER))
+    rule = AT_OR_AFTER if inclusive else AFTER
+    return _report_columns(attach_lead(visits, leads, rule, latest_paid_dates(sessions, media)))
 
 
 def attribution_inclusive(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
@@ -71,7 +74,7 @@ def attribution_non_stale(sessions: DataFrame, leads: DataFrame, media: tuple[st
     one without leads stays with NULL lead columns.  ``visit_day`` is the
     midnight of the visit and a missing amount is 0."""
     visits = last_paid_visits(sessions, media)
-    chosen = attach_lead(visits, leads, NON_STALE).where(~F.col("stale"))
+    chosen = attach_lead(visits, leads, NON_STALE, latest_paid_dates(sessions, media)).where(~F.col("stale"))
     return chosen.select(
         "visitor_id",
         midnight("visit_date").alias("visit_day"),
@@ -90,7 +93,7 @@ def first_paid_click(sessions: DataFrame, leads: DataFrame, media: tuple[str, ..
     """First-touch attribution: the earliest dated paid visit of each visitor
     and the earliest lead at or after it."""
     visits = first_paid_visits(sessions, media)
-    return _report_columns(attach_lead(visits, leads, AT_OR_AFTER))
+    return _report_columns(attach_lead(visits, leads, AT_OR_AFTER, first_paid_dates(sessions, media)))
 
 
 def last_paid_visit(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
@@ -114,7 +117,7 @@ def last_paid_visit(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) ->
 def paid_visit_rank(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """Every paid visit row numbered per visitor from newest to oldest."""
     paid = paid_visits(sessions, media).select("visitor_id", "visit_date", "source", "medium", "campaign", "content")
-    ranked = rank_visits(paid, latest_first(content=True), "rn")
+    ranked = rank_visits_spread(paid, latest_first(content=True), "rn")
     return ranked.select(
         "visitor_id",
         "visit_date",
@@ -134,7 +137,7 @@ def attribution_rule_diff(sessions: DataFrame, leads: DataFrame, media: tuple[st
     lead is the minimum over leads at or after the visit, the strict one the
     minimum over those strictly after it.
     """
-    visits = last_paid_visits(sessions, media).select("visitor_id", "visit_date")
+    visits = latest_paid_dates(sessions, media)
     v = visits.select(F.col("visitor_id").alias("_vid"), F.col("visit_date").alias("_vdate"))
     lead = leads.select("visitor_id", "lead_id", "created_at")
     pairs = v.join(lead, (v["_vid"] == lead["visitor_id"]) & (lead["created_at"] >= v["_vdate"]), "inner")
@@ -156,7 +159,7 @@ def attribution_rule_diff(sessions: DataFrame, leads: DataFrame, media: tuple[st
 def stale_lead_visitors(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """Paid visitors that campaign economics drops: they have leads, and all
     of them were created before the visitor's latest paid visit."""
-    visits = last_paid_visits(sessions, media).select("visitor_id", "visit_date")
+    visits = latest_paid_dates(sessions, media)
     per_visitor = leads.groupBy("visitor_id").agg(
         F.count(F.lit(1)).alias("leads"),
         F.max("created_at").alias("last_lead_at"),
@@ -198,7 +201,7 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame, media: tuple[str,
     """Distinct leads not credited by the inclusive attribution, with the
     reason: ``no_paid_visit``, ``before_last_visit`` or ``other_lead_chosen``."""
     visits = last_paid_visits(sessions, media)
-    chosen = attach_lead(visits, leads, AT_OR_AFTER).select(
+    chosen = attach_lead(visits, leads, AT_OR_AFTER, latest_paid_dates(sessions, media)).select(
         F.col("visitor_id").alias("_vid"),
         F.col("visit_date").alias("_last_visit"),
         F.col("lead_id").alias("_chosen"),

@@ -18,7 +18,7 @@ from adtrail.operators.funnel import UTM, campaign_funnel, daily_funnel, stack_a
 from adtrail.operators.leads import AT_OR_AFTER, attach_lead
 from adtrail.operators.ordering import top_n, with_position
 from adtrail.operators.spend import all_spend, daily_spend_union
-from adtrail.operators.visits import last_paid_visits
+from adtrail.operators.visits import last_paid_visits, latest_paid_dates
 from adtrail.plans.attribution import attribution_inclusive, attribution_non_stale
 
 CAMPAIGN_DAILY_COLUMNS = (
@@ -271,7 +271,7 @@ def content_performance(sessions: DataFrame, leads: DataFrame, ads: list[DataFra
     """Attributed visitors, leads and revenue per campaign and creative of
     the last paid visit, next to the spend of the ads with those four tags."""
     visits = last_paid_visits(sessions, content=True)
-    attributed = attach_lead(visits, leads, AT_OR_AFTER)
+    attributed = attach_lead(visits, leads, AT_OR_AFTER, latest_paid_dates(sessions))
     keys = ["utm_source", "utm_medium", "utm_campaign", "utm_content"]
     funnel = attributed.groupBy(
         F.col("source").alias("utm_source"),
