@@ -16,7 +16,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.rules import PAID_MEDIA, is_organic, is_paid, won_sale
@@ -75,53 +75,120 @@ def _seconds(ts) -> F.Column:
 def lead_features(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """One row per distinct lead (lead_id, visitor_id, created_at) with its
     features and ``label`` (won by reason 'Успешная продажа' or status 142;
-    a repeated lead is won if any of its rows is)."""
+    a repeated lead is won if any of its rows is).
+
+    Features are running totals over the visitor's visits up to the lead,
+    taken over one time-ordered stream of visits, first-seen source and
+    campaign markers, and leads, so no lead is ever paired with every visit.
+    Totals run inside (visitor, hour) groups; the offset of an hour is the
+    sum over the visitor's earlier hours, taken over one row per visitor and
+    hour.  A visitor with a huge share of all visits therefore spreads over
+    many tasks.
+    """
     lead_rows = leads.groupBy("lead_id", "visitor_id", "created_at").agg(
         F.max(F.coalesce(won_sale(), F.lit(False)).cast("int")).alias("label")
     )
-    visits = sessions.select("visitor_id", "visit_date", "source", "medium", "campaign").where(
-        F.col("visit_date").isNotNull()
+    visits = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    zero = F.lit(0).cast("long")
+    none = F.lit(None).cast("string")
+
+    def markers(tag: str, flag: str) -> DataFrame:
+        first = visits.where(F.col(tag).isNotNull()).groupBy("visitor_id", tag).agg(F.min("visit_date").alias("ts"))
+        cols = {"v": zero, "paid": zero, "organic": zero, "src_new": zero, "camp_new": zero}
+        cols[flag] = F.lit(1).cast("long")
+        return first.select("visitor_id", "ts", F.lit(0).alias("kind"), *[c.alias(n) for n, c in cols.items()],
+                            none.alias("medium"), none.alias("lead_id"))
+
+    events = (
+        visits.select(
+            "visitor_id",
+            F.col("visit_date").alias("ts"),
+            F.lit(0).alias("kind"),
+            F.lit(1).cast("long").alias("v"),
+            F.coalesce(is_paid("medium", media), F.lit(False)).cast("long").alias("paid"),
+            F.coalesce(is_organic(), F.lit(False)).cast("long").alias("organic"),
+            zero.alias("src_new"),
+            zero.alias("camp_new"),
+            F.col("medium"),
+            none.alias("lead_id"),
+        )
+        .unionByName(markers("source", "src_new"))
+        .unionByName(markers("campaign", "camp_new"))
+        .unionByName(
+            lead_rows.where(F.col("created_at").isNotNull()).select(
+                "visitor_id", F.col("created_at").alias("ts"), F.lit(1).alias("kind"),
+                zero.alias("v"), zero.alias("paid"), zero.alias("organic"), zero.alias("src_new"),
+                zero.alias("camp_new"), none.alias("medium"), "lead_id",
+            )
+        )
+        .withColumn("_hour", F.date_trunc("hour", F.col("ts")))
+    )
+    sums = ("v", "paid", "organic", "src_new", "camp_new")
+    last_visit = F.when(F.col("v") == 1, F.struct(F.col("ts"), F.col("medium")))
+    first_visit = F.when(F.col("v") == 1, F.col("ts"))
+    # Visits at the lead's instant count: visits (kind 0) sort before leads.
+    running = Window.partitionBy("visitor_id", "_hour").orderBy("ts", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    in_hour = events.select(
+        "visitor_id", "_hour", "kind", "lead_id", "ts",
+        *[F.sum(c).over(running).alias(c) for c in sums],
+        F.max(last_visit).over(running).alias("_last"),
+        F.min(first_visit).over(running).alias("_first"),
+    ).where(F.col("kind") == 1)
+    per_hour = events.groupBy("visitor_id", "_hour").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max(last_visit).alias("_last"), F.min(first_visit).alias("_first")
+    )
+    earlier = Window.partitionBy("visitor_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_hour.select(
+        F.col("visitor_id").alias("_vid"), F.col("_hour").alias("_h"),
+        *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"_o_{c}") for c in sums],
+        F.max("_last").over(earlier).alias("_o_last"),
+        F.min("_first").over(earlier).alias("_o_first"),
     )
-    l_ = lead_rows.select(F.col("lead_id").alias("_lead"), F.col("visitor_id").alias("_vid"), F.col("created_at").alias("_at"))
-    # Inner join, so adaptive execution can split a visitor with very many
-    # visits; leads without visits are added back by the left join below.
-    joined = l_.join(visits, (l_["_vid"] == visits["visitor_id"]) & (visits["visit_date"] <= l_["_at"]), "inner")
-    latest = F.max(F.struct("visit_date", "medium")).alias("_last")
-    per_lead = joined.groupBy("_lead", "_vid", "_at").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.count(F.when(is_paid("medium", media), 1)).alias("paid_visits"),
-        F.count(F.when(is_organic(), 1)).alias("organic_visits"),
-        F.count_distinct("source").alias("sources"),
-        F.count_distinct("campaign").alias("campaigns"),
-        F.min("visit_date").alias("_first"),
-        latest,
+    at_lead = in_hour.join(
+        offsets, (in_hour["visitor_id"] == offsets["_vid"]) & (in_hour["_hour"] == offsets["_h"]), "inner"
+    ).select(
+        F.col("lead_id").alias("_lead"), F.col("visitor_id").alias("_lv"), F.col("ts").alias("_at"),
+        *[(F.col(c) + F.col(f"_o_{c}")).alias(c) for c in sums],
+        F.greatest(F.col("_last"), F.col("_o_last")).alias("_last"),
+        F.least(F.col("_first"), F.col("_o_first")).alias("_first"),
     )
     cond = (
-        (lead_rows["lead_id"] == per_lead["_lead"])
-        & (lead_rows["visitor_id"] == per_lead["_vid"])
-        & lead_rows["created_at"].eqNullSafe(per_lead["_at"])
+        (lead_rows["lead_id"] == at_lead["_lead"])
+        & (lead_rows["visitor_id"] == at_lead["_lv"])
+        & (lead_rows["created_at"] == at_lead["_at"])
     )
-    full = lead_rows.join(per_lead, cond, "left")
+    full = lead_rows.join(at_lead, cond, "left")
     at = F.col("created_at")
     last_medium = F.col("_last.medium")
+    visited = F.coalesce(F.col("v"), zero) > 0
     return full.select(
         "lead_id",
         "visitor_id",
         "created_at",
         "label",
-        F.coalesce(F.col("visits"), F.lit(0)).cast("double").alias("visits"),
-        F.coalesce(F.col("paid_visits"), F.lit(0)).cast("double").alias("paid_visits"),
-        F.coalesce(F.col("organic_visits"), F.lit(0)).cast("double").alias("organic_visits"),
-        F.coalesce(F.col("sources"), F.lit(0)).cast("double").alias("sources"),
-        F.coalesce(F.col("campaigns"), F.lit(0)).cast("double").alias("campaigns"),
-        F.coalesce((_seconds(at) - _seconds(F.col("_last.visit_date"))) / F.lit(HOUR), F.lit(-1.0)).alias(
+        F.coalesce(F.col("v"), zero).cast("double").alias("visits"),
+        F.coalesce(F.col("paid"), zero).cast("double").alias("paid_visits"),
+        F.coalesce(F.col("organic"), zero).cast("double").alias("organic_visits"),
+        F.coalesce(F.col("src_new"), zero).cast("double").alias("sources"),
+        F.coalesce(F.col("camp_new"), zero).cast("double").alias("campaigns"),
+        F.when(visited, (_seconds(at) - _seconds(F.col("_last.ts"))) / F.lit(HOUR)).otherwise(F.lit(-1.0)).alias(
             "hours_since_last_visit"
         ),
-        F.coalesce((_seconds(at) - _seconds(F.col("_first"))) / F.lit(DAY), F.lit(-1.0)).alias("days_since_first_visit"),
-        F.coalesce(is_paid(last_medium, media).cast("double"), F.lit(0.0)).alias("last_visit_paid"),
-        F.coalesce((last_medium == "cpc").cast("double"), F.lit(0.0)).alias("last_visit_cpc"),
-        F.coalesce((last_medium == "tg").cast("double"), F.lit(0.0)).alias("last_visit_tg"),
-        F.col("visits").isNotNull().cast("double").alias("has_visits"),
+        F.when(visited, (_seconds(at) - _seconds(F.col("_first"))) / F.lit(DAY)).otherwise(F.lit(-1.0)).alias(
+            "days_since_first_visit"
+        ),
+        F.when(visited, F.coalesce(is_paid(last_medium, media), F.lit(False)).cast("double")).otherwise(0.0).alias(
+            "last_visit_paid"
+        ),
+        F.when(visited, F.coalesce((last_medium == "cpc"), F.lit(False)).cast("double")).otherwise(0.0).alias(
+            "last_visit_cpc"
+        ),
+        F.when(visited, F.coalesce((last_medium == "tg"), F.lit(False)).cast("double")).otherwise(0.0).alias(
+            "last_visit_tg"
+        ),
+        visited.cast("double").alias("has_visits"),
         F.coalesce(F.hour(at), F.lit(-1)).cast("double").alias("lead_hour"),
         F.coalesce(F.dayofweek(at), F.lit(-1)).cast("double").alias("lead_weekday"),
         F.coalesce(F.dayofmonth(at), F.lit(-1)).cast("double").alias("lead_day_of_month"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.dates import to_day
 from adtrail.functions.rules import PAID_MEDIA, has_payment, won_realised, won_sale
+from adtrail.operators.ordering import attach_row
 
 
 def _repeated_rows(df: DataFrame) -> DataFrame:
@@ -63,32 +64,15 @@ def input_quality_report(
 def _outside(ads: DataFrame, sessions: DataFrame) -> DataFrame:
     """Spend rows dated before the first or after the last visit date.
 
-    Spend rows are counted per date first (one row per calendar day), then
-    stacked with the one-row visit date range; the day counts outside the
-    range are summed from that single small group, so no join is needed.
+    Spend rows are counted per date first, the one-row visit date range is
+    attached to those day rows by a bucketed equi-join, and the counts of
+    days outside the range are summed.
     """
     per_day = ads.groupBy(F.col("campaign_date").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = sessions.agg(
-        to_day(F.min("visit_date")).alias("_first"), to_day(F.max("visit_date")).alias("_last")
-    )
-    stacked = per_day.unionByName(bounds, allowMissingColumns=True)
-    return stacked.agg(
-        F.collect_list(F.struct("_day", "_n")).alias("_days"),
-        F.max("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-    ).select(
-        F.coalesce(
-            F.aggregate(
-                F.filter(
-                    "_days",
-                    lambda d: d["_day"].isNotNull()
-                    & ((d["_day"] < F.col("_first")) | (d["_day"] > F.col("_last"))),
-                ),
-                F.lit(0).cast("bigint"),
-                lambda acc, d: acc + d["_n"],
-            ),
-            F.lit(0).cast("bigint"),
-        ).alias("rows")
+    bounds = sessions.agg(to_day(F.min("visit_date")).alias("_first"), to_day(F.max("visit_date")).alias("_last"))
+    outside = (F.col("_day") < F.col("_first")) | (F.col("_day") > F.col("_last"))
+    return attach_row(per_day, bounds).agg(
+        F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).cast("bigint").alias("rows")
     )
 
 
