@@ -27,9 +27,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     an error, because a machine-local folder would not survive a lost node.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if root:
+        if not context_dir:
+            # Reliable DataFrame checkpoints go to the same shared folder.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
