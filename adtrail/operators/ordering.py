@@ -38,3 +38,30 @@ def attach_row(df: DataFrame, one_row: DataFrame, buckets: int = 64) -> DataFram
     keyed = df.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(buckets)))
     spread = one_row.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bucket"))
     return keyed.join(F.broadcast(spread), "_bucket", "inner").drop("_bucket")
+
+
+def sort_by_amount(attributed: DataFrame) -> DataFrame:
+    """Attribution in extract order: amount descending with NULLs last, then
+    visit time and tags ascending with NULLs last."""
+    return attributed.orderBy(
+        F.col("amount").desc_nulls_last(),
+        F.col("visit_date").asc_nulls_last(),
+        F.col("utm_source").asc_nulls_last(),
+        F.col("utm_medium").asc_nulls_last(),
+        F.col("utm_campaign").asc_nulls_last(),
+    )
+
+
+def sort_series(df: DataFrame, key: str) -> DataFrame:
+    """A per-day or per-count series in ascending key order, NULL key last."""
+    return df.orderBy(F.col(key).asc_nulls_last())
+
+
+def sort_by_roi(economics: DataFrame) -> DataFrame:
+    """Campaigns from worst to best ROI, undefined ROI last, then by tags."""
+    return economics.orderBy(
+        F.col("roi").asc_nulls_last(),
+        F.col("utm_source").asc_nulls_last(),
+        F.col("utm_medium").asc_nulls_last(),
+        F.col("utm_campaign").asc_nulls_last(),
+    )

@@ -32,3 +32,10 @@ def store_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return spark.read.parquet(target)
+
+
+def name_dataset(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as the session view ``name`` so later SQL or
+    ``spark.table(name)`` can reuse it, and return the view."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
