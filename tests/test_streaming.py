@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from adtrail.plans import attribution, campaigns, dashboard, spend, traffic
+from adtrail.plans import attribution, campaigns, spend, traffic
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from adtrail.streaming import reports
 from adtrail.streaming.incremental import IncrementalAttribution
@@ -100,7 +100,6 @@ def test_stream_counts(spark, folders):
         F.sum("amount").alias("revenue"),
     )
     _same(reports.stream_daily_leads(spark, _stream(spark, folders, "leads"), f"{root}/out/dl"), want)
-    assert dashboard is not None
 
 
 def test_new_files_update_the_stream(spark):
