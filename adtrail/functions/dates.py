@@ -33,3 +33,10 @@ def midnight(ts: Column | str) -> Column:
 def days_between(end: Column | str, start: Column | str) -> Column:
     """Calendar days from ``start`` to ``end``: 23:50 to 00:10 the next day is 1."""
     return F.datediff(to_day(end), to_day(start))
+
+
+def hour_bucket(ts: Column | str) -> Column:
+    """Zone-free number of the calendar hour of ``ts`` (hours since 1970),
+    increasing with ``ts``; NULL stays NULL."""
+    c = _col(ts)
+    return F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * F.lit(24) + F.hour(c)

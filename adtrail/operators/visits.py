@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtrail.functions.dates import hour_bucket
 from adtrail.functions.rules import PAID_MEDIA, is_paid
 
 VISIT_TAGS = ("source", "medium", "campaign")
@@ -123,7 +124,7 @@ def rank_visits_spread(visits: DataFrame, order: list[Column], name: str = "rn")
     the visitor's rows in newer hours, from one count row per visitor and
     hour.
     """
-    hour = F.date_trunc("hour", F.col("visit_date"))
+    hour = hour_bucket("visit_date")
     bucketed = visits.withColumn("_hour", hour)
     local = bucketed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("visitor_id", "_hour").orderBy(*order))

@@ -25,6 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtrail.functions.dates import hour_bucket
 from adtrail.functions.rules import won_sale
 from adtrail.plans.attribution import attribution_inclusive
 
@@ -62,7 +63,7 @@ def journey_visits(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 def transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """First-order transition counts between channels over all journeys,
     including ``(start)`` and the absorbing ``(conversion)`` / ``(null)``."""
-    v = journey_visits(sessions, leads).withColumn("_hour", F.date_trunc("hour", F.col("visit_date")))
+    v = journey_visits(sessions, leads).withColumn("_hour", hour_bucket("visit_date"))
     order = [F.col("visit_date"), F.col("channel"), F.col("source"), F.col("medium"), F.col("campaign")]
     in_hour = Window.partitionBy("visitor_id", "_hour").orderBy(*order)
     inner = v.select("channel", F.lag("channel").over(in_hour).alias("_prev")).where(F.col("_prev").isNotNull())

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtrail.functions.dates import hour_bucket
 from adtrail.functions.rules import PAID_MEDIA, is_organic, is_paid, won_sale
 
 log = logging.getLogger(__name__)
@@ -121,7 +122,7 @@ def lead_features(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...]
                 zero.alias("camp_new"), none.alias("medium"), "lead_id",
             )
         )
-        .withColumn("_hour", F.date_trunc("hour", F.col("ts")))
+        .withColumn("_hour", hour_bucket("ts"))
     )
     sums = ("v", "paid", "organic", "src_new", "camp_new")
     last_visit = F.when(F.col("v") == 1, F.struct(F.col("ts"), F.col("medium")))
