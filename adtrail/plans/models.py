@@ -214,8 +214,9 @@ def lead_purchase_model(
     """Train on leads whose number does not end in 0, score those that do:
     one row per distinct held-out lead_id with ``p_purchase``.
 
-    When ``model_path`` is given, the fitted pipeline, its feature
-    definition and the held-out area under the ROC curve are saved there.
+    When ``model_path`` is given (a folder that does not exist yet), the
+    fitted pipeline, its feature definition and the held-out area under the
+    ROC curve are saved there.
     """
     feats = lead_features(sessions, leads).persist()
     model = fit_lead_model(feats.where(~held_out()))
@@ -230,10 +231,10 @@ def lead_purchase_model(
                 per_lead.withColumn("label", F.col("label").cast("double"))
             )
         log.info("lead purchase model: held-out area under ROC %s", auc)
-        model.write().overwrite().save(f"{model_path}/pipeline")
+        model.write().save(f"{model_path}/pipeline")
         spark.createDataFrame(
             [(json.dumps(FEATURE_DEFINITION, ensure_ascii=False), json.dumps(list(LEAD_FEATURES)), auc)],
             "feature_definition string, feature_order string, held_out_auc double",
-        ).coalesce(1).write.mode("overwrite").json(f"{model_path}/meta")
+        ).coalesce(1).write.mode("errorifexists").json(f"{model_path}/meta")
     feats.unpersist()
     return per_lead.select("lead_id", F.col("p_purchase").cast("double").alias("p_purchase"))

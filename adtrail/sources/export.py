@@ -15,10 +15,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def write_csv(df: DataFrame, path: str, order: list[Column] | None = None) -> None:
-    """Write ``df`` as CSV files with a header below ``path``."""
+    """Write ``df`` as CSV files with a header below ``path``, which must not
+    exist yet."""
     out = df.orderBy(*order) if order else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("nullValue", "")

@@ -2,7 +2,8 @@
 
 Each load reads every file of an export against the declared schema (all
 file footers are checked, so one odd file fails the load), writes the rows
-unchanged and reports how many rows were read and written.  Both counts come
+unchanged to a target that must not exist yet, and reports how many rows
+were read and written.  Both counts come
 from Parquet footers, so they cost no extra pass over the data.
 """
 
@@ -49,7 +50,7 @@ def load_sessions(spark: SparkSession, source: str, target: str) -> LoadResult:
     """
     raw = read_table(spark, source, SESSIONS_SCHEMA, "sessions", merge_schema=True)
     read_rows = raw.count()
-    raw.withColumn("visit_day", to_day("visit_date")).write.mode("overwrite").partitionBy("visit_day").parquet(target)
+    raw.withColumn("visit_day", to_day("visit_date")).write.mode("errorifexists").partitionBy("visit_day").parquet(target)
     return _finish(spark, read_rows, target, [f.name for f in SESSIONS_SCHEMA.fields], "sessions")
 
 
@@ -57,7 +58,7 @@ def load_leads(spark: SparkSession, source: str, target: str) -> LoadResult:
     """Load the CRM lead export unchanged (lead ids stay text)."""
     raw = read_table(spark, source, LEADS_SCHEMA, "leads", merge_schema=True)
     read_rows = raw.count()
-    raw.write.mode("overwrite").parquet(target)
+    raw.write.mode("errorifexists").parquet(target)
     return _finish(spark, read_rows, target, [f.name for f in LEADS_SCHEMA.fields], "leads")
 
 
@@ -68,7 +69,7 @@ def load_ad_spend(
     ``platform``; repeated rows and cross-platform copies stay."""
     frames = [read_table(spark, s, ADS_SCHEMA, f"{p} ads", merge_schema=True) for p, s in zip(platforms, sources, strict=True)]
     read_rows = sum(f.count() for f in frames)
-    tag_platforms(frames, platforms).write.mode("overwrite").partitionBy("platform").parquet(target)
+    tag_platforms(frames, platforms).write.mode("errorifexists").partitionBy("platform").parquet(target)
     columns = ["platform", *[f.name for f in ADS_SCHEMA.fields]]
     result = _finish(spark, read_rows, target, columns, "ad spend")
     return LoadResult(result.table.withColumn("platform", F.col("platform").cast("string")).select(*columns),

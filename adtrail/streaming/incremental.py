@@ -23,7 +23,7 @@ from adtrail.operators.spend import daily_spend_union
 from adtrail.plans.attribution import last_paid_click
 from adtrail.plans.campaigns import join_daily_spend
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
-from adtrail.streaming.versioned import VersionedTable
+from adtrail.streaming.versioned import AttemptFolders, VersionedTable
 
 ATTRIBUTION_DDL = (
     "visitor_id string, visit_date timestamp_ntz, utm_source string, utm_medium string, "
@@ -33,19 +33,24 @@ ATTRIBUTION_DDL = (
 
 
 class Landing:
-    """Raw rows received so far, one folder per table and batch."""
+    """Raw rows received so far, one attempt folder per table and batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _folders(self, table: str) -> AttemptFolders:
+        return AttemptFolders(self.spark, f"{self.root}/{table}")
+
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch_id:012d}")
+        self._folders(table).write(df, batch_id)
 
     def history(self, table: str, schema, up_to: int) -> DataFrame:
         """Every landed row of ``table`` from batches up to ``up_to``."""
-        rows = self.spark.read.parquet(f"{self.root}/{table}")
-        return rows.where(F.col("batch") <= up_to).select(*[f.name for f in schema.fields])
+        paths = [p for b, p in sorted(self._folders(table).complete().items()) if b <= up_to]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
 
 
 class IncrementalAttribution:

@@ -1,52 +1,81 @@
 """Tables published as numbered, complete versions.
 
-Version ``n`` lives in ``<root>/v=<n>`` and counts as published once Spark's
-commit protocol has written its ``_SUCCESS`` marker, so a reader choosing
-the highest published version never sees a partly written table.  Writing a
-version again (a replayed batch) replaces it with the same content.
+Version ``n`` is written to its own attempt folder ``<root>/<n>-<attempt>``
+and counts as published once Spark's commit protocol has written the
+folder's ``_SUCCESS`` marker, so a reader choosing the highest published
+version never sees a partly written table.  Publishing a version that is
+already published (a replayed batch) keeps the published copy; an attempt
+that died half-way is left untouched and a new attempt is written beside
+it.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-class VersionedTable:
-    """A table under ``root`` whose versions are numbered by batch id."""
+class AttemptFolders:
+    """Numbered folders ``<root>/<n>-<attempt>``, each complete once it has
+    a ``_SUCCESS`` marker."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
 
     def _fs(self):
         jvm = self.spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Published version numbers, ascending."""
+    def complete(self) -> dict[int, str]:
+        """Number -> path of one complete attempt, for every complete number."""
         jvm, path, fs = self._fs()
+        found: dict[int, str] = {}
         if not fs.exists(path):
-            return []
-        found = []
+            return found
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+            number, _, _ = name.partition("-")
+            if not number.isdigit():
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.setdefault(int(number), f"{self.root}/{name}")
+        return found
+
+    def write(self, df: DataFrame, number: int) -> str:
+        """Write ``df`` as ``number`` unless a complete attempt exists; return
+        the path of the complete attempt."""
+        existing = self.complete().get(number)
+        if existing:
+            return existing
+        target = f"{self.root}/{number:012d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(target)
+        return target
+
+
+class VersionedTable:
+    """A table under ``root`` whose versions are numbered by batch id."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.folders = AttemptFolders(spark, root)
+
+    def versions(self) -> list[int]:
+        """Published version numbers, ascending."""
+        return sorted(self.folders.complete())
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The highest published version, or the highest below ``before``."""
         candidates = [v for v in self.versions() if before is None or v < before]
         return candidates[-1] if candidates else None
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(version))
+        return self.spark.read.parquet(self.folders.complete()[version])
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The highest published version (below ``before``), or an empty
@@ -59,6 +88,5 @@ class VersionedTable:
         return None
 
     def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` and return the written table."""
-        df.write.mode("overwrite").parquet(self.path(version))
-        return self.read(version)
+        """Publish ``df`` as ``version`` and return the published table."""
+        return self.spark.read.parquet(self.folders.write(df, version))

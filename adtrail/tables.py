@@ -20,14 +20,15 @@ def store_table(
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Write ``df`` to ``path`` (default: a new folder for ``name`` below the
-    checkpoint root) and return the stored table.
+    checkpoint root) and return the stored table.  An existing ``path`` is
+    never replaced: the write fails instead.
 
     Spark's file commit protocol publishes the files only when every task has
     succeeded, so readers never see a partly written table and a lost
     executor's task is simply re-run.
     """
     target = path or run_folder(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

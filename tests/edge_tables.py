@@ -72,11 +72,3 @@ def frames(spark):
         spark.createDataFrame(LEADS, LEADS_SCHEMA),
         [spark.createDataFrame(VK_ADS, ADS_SCHEMA), spark.createDataFrame(YA_ADS, ADS_SCHEMA)],
     )
-
-
-def write_folder(spark, folder: str) -> str:
-    """Write the four inputs as ``<table>.parquet`` below ``folder``."""
-    sessions, leads, (vk, ya) = frames(spark)
-    for name, df in (("sessions", sessions), ("leads", leads), ("vk_ads", vk), ("ya_ads", ya)):
-        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    return folder

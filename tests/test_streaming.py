@@ -142,3 +142,23 @@ def test_incremental_batches_and_restart(spark):
     result = restarted.run([(k, part(sessions, k), part(leads, k)) for k in range(3)])
     assert restarted.processed() == [0, 1, 2]
     _same(result, attribution.last_paid_click(sessions, leads))
+
+
+def test_half_written_attempt_is_left_alone(spark):
+    import os
+
+    sessions, leads, _ = edge.frames(spark)
+    root = tempfile.mkdtemp(prefix="attempts-", dir="/tmp")
+    # A made-up remnant of a run that died while publishing batch 0.
+    dead = f"{root}/attribution/{0:012d}-deadbeef0000"
+    os.makedirs(dead)
+    with open(f"{dead}/part-00000.parquet", "wb") as f:
+        f.write(b"partial")
+    state = IncrementalAttribution(spark, root)
+    result = state.run([(0, sessions, leads)])
+    _same(result, attribution.last_paid_click(sessions, leads))
+    assert os.path.exists(f"{dead}/part-00000.parquet")
+    # Publishing the same batch again keeps the published copy.
+    assert state.processed() == [0]
+    again = state.apply(0, sessions, leads)
+    _same(again, result)
