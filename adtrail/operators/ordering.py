@@ -1,7 +1,7 @@
 """Report orders and top-n slices with an explicit position column.
 
-Every sort spells out its NULL order, because Spark and PostgreSQL differ by
-default.  ``top_n`` keeps only a limit-sized slice: Spark plans
+Every sort spells out its NULL order, because SQL engines differ in their
+default NULL order.  ``top_n`` keeps only a limit-sized slice: Spark plans
 ``orderBy().limit()`` as a top-k on each partition followed by a merge, so no
 full sort of the input happens.
 """

@@ -2,9 +2,9 @@
 
 A visitor is a ``visitor_id``; all NULL ids together form one visitor, as SQL
 grouping and window partitioning treat them.  "Latest" orders by
-``visit_date`` descending with a NULL date counted as the newest (it sorts
-first in a descending PostgreSQL order), then by the tags ascending with
-NULLs last, so the choice is deterministic.
+``visit_date`` descending with a NULL date counted as the newest (NULLs
+sort first in the descending order), then by the tags ascending with NULLs
+last, so the choice is deterministic.
 """
 
 from __future__ import annotations
