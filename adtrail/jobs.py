@@ -9,6 +9,8 @@ checkpoint folder and return the stored copy, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.plans import attribution as attr
@@ -25,6 +27,8 @@ from adtrail.sources.tables import load_inputs, table_path
 from adtrail.tables import store_table
 from adtrail.workspace import run_folder
 
+log = logging.getLogger(__name__)
+
 
 def last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-paid-click attribution (lead strictly after the visit), stored."""
@@ -286,7 +290,11 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the known kinds of dirty input rows; the report is stored."""
     i = load_inputs(spark, data_dir)
     report = qual.input_quality_report(i.sessions, i.leads, i.vk_ads, i.ya_ads)
-    return store_table(spark, report, "input_quality_report")
+    stored = store_table(spark, report, "input_quality_report")
+    # The report has one row per check, so flagging reads a handful of rows.
+    for row in stored.where("rows > 0").collect():
+        log.warning("input check %s.%s: %d rows", row["table_name"], row["check_name"], row["rows"])
+    return stored
 
 
 def tag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
