@@ -46,3 +46,24 @@ def test_latest_visit_is_trimmed_before_the_shuffle(spark, small_dir):
     # A partial window group limit before the exchange cuts a visitor with
     # very many visits down to one row per input partition.
     assert "WindowGroupLimit" in plan
+
+
+def test_stored_reports_plans(spark, small_dir):
+    from adtrail.plans import attribution, campaigns, dashboard, quality
+    from adtrail.sources.tables import load_inputs
+
+    i = load_inputs(spark, small_dir)
+    funnel = campaigns.funnel_of(i.sessions, i.leads)
+    daily = campaigns.campaign_daily(i.sessions, i.leads, i.ads)
+    frames = [
+        attribution.last_paid_click(i.sessions, i.leads),
+        attribution.attribution_inclusive(i.sessions, i.leads),
+        daily,
+        campaigns.campaign_economics(i.sessions, i.leads, i.ads),
+        dashboard.dashboard_kpis(i.sessions, i.leads, i.ads, funnel, daily),
+        quality.input_quality_report(i.sessions, i.leads, i.vk_ads, i.ya_ads),
+    ]
+    for df in frames:
+        plan = plan_text(df)
+        for word in FORBIDDEN:
+            assert word not in plan
