@@ -40,9 +40,6 @@ LEAD_FEATURES = (
     "last_visit_cpc",
     "last_visit_tg",
     "has_visits",
-    "lead_hour",
-    "lead_weekday",
-    "lead_day_of_month",
 )
 
 FEATURE_DEFINITION = {
@@ -57,9 +54,6 @@ FEATURE_DEFINITION = {
     "last_visit_cpc": "1 if the latest such visit has medium cpc",
     "last_visit_tg": "1 if the latest such visit has medium tg",
     "has_visits": "1 if there is such a visit",
-    "lead_hour": "hour of created_at",
-    "lead_weekday": "day of week of created_at",
-    "lead_day_of_month": "day of month of created_at",
 }
 
 
@@ -190,9 +184,6 @@ def lead_features(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...]
             "last_visit_tg"
         ),
         visited.cast("double").alias("has_visits"),
-        F.coalesce(F.hour(at), F.lit(-1)).cast("double").alias("lead_hour"),
-        F.coalesce(F.dayofweek(at), F.lit(-1)).cast("double").alias("lead_weekday"),
-        F.coalesce(F.dayofmonth(at), F.lit(-1)).cast("double").alias("lead_day_of_month"),
     )
 
 
