@@ -43,56 +43,79 @@ def attribution_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_non_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest paid visit with the visitor's earliest lead not older than it (a lead without date
+    counts as not older, but ranks after dated ones).
+    """
     i = load_inputs(spark, data_dir)
     return attr.attribution_non_stale(i.sessions, i.leads)
 
 
 def first_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-touch attribution: the earliest dated paid visit of each visitor and the earliest lead at
+    or after it.
+    """
     i = load_inputs(spark, data_dir)
     return attr.first_paid_click(i.sessions, i.leads)
 
 
 def last_paid_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's latest paid visit (ties broken by all four tags) and their number of paid visit rows."""
     i = load_inputs(spark, data_dir)
     return attr.last_paid_visit(i.sessions)
 
 
 def paid_visit_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paid visit row numbered per visitor from newest to oldest."""
     i = load_inputs(spark, data_dir)
     return attr.paid_visit_rank(i.sessions)
 
 
 def paid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paid visit row with its tags renamed; repeated rows stay."""
     i = load_inputs(spark, data_dir)
     return attr.paid_sessions(i.sessions)
 
 
 def attribution_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors whose chosen lead differs between the strict and the inclusive time rule (only leads at
+    the visit's exact instant differ).
+    """
     i = load_inputs(spark, data_dir)
     return attr.attribution_rule_diff(i.sessions, i.leads)
 
 
 def stale_lead_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid visitors that campaign economics drops: they have leads, and all of them were created
+    before the visitor's latest paid visit.
+    """
     i = load_inputs(spark, data_dir)
     return attr.stale_lead_visitors(i.sessions, i.leads)
 
 
 def top_attributed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` attributed visitors with the largest lead amounts."""
     i = load_inputs(spark, data_dir)
     return attr.top_attributed_leads(i.sessions, i.leads)
 
 
 def unattributed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct leads not credited by the inclusive attribution, with the reason: ``no_paid_visit``,
+    ``before_last_visit`` or ``other_lead_chosen``.
+    """
     i = load_inputs(spark, data_dir)
     return attr.unattributed_leads(i.sessions, i.leads)
 
 
 def visits_before_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each visitor with an attributed lead, their visits of any channel up to the lead: total,
+    paid, and distinct sources.
+    """
     i = load_inputs(spark, data_dir)
     return attr.visits_before_lead(i.sessions, i.leads)
 
 
 def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily funnel of the inclusive attribution, before spend is joined."""
     i = load_inputs(spark, data_dir)
     return camp.funnel_of(i.sessions, i.leads).select(
         "visit_date", "utm_source", "utm_medium", "utm_campaign",
@@ -107,6 +130,9 @@ def campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_daily_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per day and exact tags found in the funnel or the spend, with every unit of spend kept
+    (its total equals all ad spend) and 0 where a side is missing.
+    """
     i = load_inputs(spark, data_dir)
     return camp.campaign_daily_full(i.sessions, i.leads, i.ads)
 
@@ -118,78 +144,106 @@ def campaign_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_per_lead_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day over all campaigns: visitors, leads, cost, revenue, and the unrounded cost per lead and
+    per visitor (NULL on a zero divisor).
+    """
     i = load_inputs(spark, data_dir)
     return camp.cost_per_lead_daily(i.sessions, i.leads, i.ads)
 
 
 def revenue_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of daily revenue on daily cost per traffic source, over the rows of
+    ``campaign_daily_full``.
+    """
     i = load_inputs(spark, data_dir)
     return camp.revenue_response_fit(i.sessions, i.leads, i.ads)
 
 
 def campaign_metrics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cpu, income and profit per exact utm_source over ``campaign_daily``."""
     i = load_inputs(spark, data_dir)
     return camp.campaign_metrics_by_source(i.sessions, i.leads, i.ads)
 
 
 def top_campaign_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` day-and-campaign rows of ``campaign_daily`` with the highest attributed revenue, in
+    report order, with their position.
+    """
     i = load_inputs(spark, data_dir)
     return camp.top_campaign_days(i.sessions, i.leads, i.ads)
 
 
 def unmatched_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged daily spend totals that match no funnel row (same day, tags equal ignoring case, NULL
+    matching nothing), so the daily report omits them.
+    """
     i = load_inputs(spark, data_dir)
     return camp.unmatched_spend(i.sessions, i.leads, i.ads)
 
 
 def roi_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign economics summed per traffic source, with cpl and roi."""
     i = load_inputs(spark, data_dir)
     return camp.roi_by_source(i.sessions, i.leads, i.ads)
 
 
 def roi_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns from worst to best ROI (undefined ROI last) with position."""
     i = load_inputs(spark, data_dir)
     return camp.roi_ranking(i.sessions, i.leads, i.ads)
 
 
 def content_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed visitors, leads and revenue per campaign and creative of the last paid visit, next to
+    the spend of the ads with those four tags.
+    """
     i = load_inputs(spark, data_dir)
     return camp.content_performance(i.sessions, i.leads, i.ads)
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of attributed visitors who left a lead and of leads that became purchases, over daily
+    funnel rows, rounded half up to cents from the exact quotient; NULL on a zero divisor.
+    """
     i = load_inputs(spark, data_dir)
     return dash.funnel_conversion_of(camp.funnel_of(i.sessions, i.leads))
 
 
 def cost_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per attributed visitor over the daily campaign table."""
     i = load_inputs(spark, data_dir)
     return dash.cost_per_visitor(camp.campaign_daily(i.sessions, i.leads, i.ads))
 
 
 def attributed_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed revenue over the daily campaign table, NULL as 0."""
     i = load_inputs(spark, data_dir)
     return dash.attributed_income(camp.campaign_daily(i.sessions, i.leads, i.ads))
 
 
 def attributed_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed revenue minus the cost matched to it."""
     i = load_inputs(spark, data_dir)
     return dash.attributed_profit(camp.campaign_daily(i.sessions, i.leads, i.ads))
 
 
 def lead_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lead row, attributed or not; NULL on an empty table."""
     return dash.lead_count(load_inputs(spark, data_dir).leads)
 
 
 def purchase_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads that paid something (amount > 0); NULL on an empty table."""
     return dash.purchase_count(load_inputs(spark, data_dir).leads)
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of all lead amounts, attributed or not."""
     return dash.total_revenue(load_inputs(spark, data_dir).leads)
 
 
 def total_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All spend of both platforms as one row ``consumption``."""
     return spend_plans.total_ad_spend(load_inputs(spark, data_dir).ads)
 
 
@@ -208,80 +262,110 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-NULL sources over all visits (exact text)."""
     return traf.channel_count(load_inputs(spark, data_dir).sessions)
 
 
 def visits_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact source: visits with a visitor id and distinct visitors."""
     return traf.visits_by_source(load_inputs(spark, data_dir).sessions)
 
 
 def visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with a visitor id and distinct visitors over the whole site."""
     return traf.visit_totals(load_inputs(spark, data_dir).sessions)
 
 
 def daily_visits_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar date and exact source: visits, distinct visitors and paid visits (rows with a
+    visitor id).
+    """
     return traf.daily_visits_by_source(load_inputs(spark, data_dir).sessions)
 
 
 def organic_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organic visits and distinct organic visitors per calendar date."""
     return traf.organic_daily_visits(load_inputs(spark, data_dir).sessions)
 
 
 def organic_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's pairing of organic counts with ad cost."""
     i = load_inputs(spark, data_dir)
     return traf.organic_vs_spend(i.sessions, i.ads)
 
 
 def organic_vs_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organic visits per day next to that day's spend over all ads, for dates present on both sides."""
     i = load_inputs(spark, data_dir)
     return traf.organic_vs_spend_daily(i.sessions, i.ads)
 
 
 def visitor_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visitor id: visits split into paid, organic and other traffic, with the first and last visit
+    time.
+    """
     return traf.visitor_channel_mix(load_inputs(spark, data_dir).sessions)
 
 
 def top_visitors_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` visitor ids with the most visits, their paid visits and their share of all visit rows,
+    to spot crawlers and shared cookies.
+    """
     return traf.top_visitors_by_visits(load_inputs(spark, data_dir).sessions)
 
 
 def leads_by_close_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed leads (won or not) per calendar date of creation."""
     i = load_inputs(spark, data_dir)
     return tim.leads_by_close_date(i.sessions, i.leads)
 
 
 def days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of calendar days from the last paid visit to the lead."""
     i = load_inputs(spark, data_dir)
     return tim.days_to_close(i.sessions, i.leads)
 
 
 def days_to_close_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and the minimum, maximum and mean days to close per campaign."""
     i = load_inputs(spark, data_dir)
     return tim.days_to_close_by_campaign(i.sessions, i.leads)
 
 
 def revenue_by_lead_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed leads, purchases and revenue per lead creation date."""
     i = load_inputs(spark, data_dir)
     return tim.revenue_by_lead_date(i.sessions, i.leads)
 
 
 def daily_spend_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend per platform, day label and exact tags, in one aggregation."""
     return spend_plans.daily_spend_by_platform(load_inputs(spark, data_dir).ads)
 
 
 def daily_spend_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-platform daily totals merged as a set (SQL ``UNION``)."""
     return spend_plans.daily_spend_union(load_inputs(spark, data_dir).ads)
 
 
 def spend_union_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days and exact tags with spend on both platforms, both totals, and whether the set merge of the
+    daily report keeps only one of them.
+    """
     return spend_plans.spend_union_collisions(load_inputs(spark, data_dir).ads)
 
 
 def spend_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-period spend per exact tags over both platforms, with the number of distinct days and the
+    first and last day.
+    """
     return spend_plans.spend_by_campaign(load_inputs(spark, data_dir).ads)
 
 
 def visits_with_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit charged with the whole-period spend of the ads carrying its four tags exactly (no
+    date condition); unmatched visits are absent.
+    """
     i = load_inputs(spark, data_dir)
     return spend_plans.visits_with_ad_spend(i.sessions, i.ads)
 
@@ -298,15 +382,18 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag values that differ only by case or surrounding spaces."""
     i = load_inputs(spark, data_dir)
     return qual.tag_case_variants(i.sessions, i.vk_ads, i.ya_ads)
 
 
 def lead_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three purchase flags of every lead row."""
     return qual.lead_flags(load_inputs(spark, data_dir).leads)
 
 
 def lead_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, paying leads, revenue and first and last creation per exact (status_id, closing_reason)."""
     return qual.lead_status_summary(load_inputs(spark, data_dir).leads)
 
 
@@ -354,23 +441,32 @@ def export_campaign_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_visitors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact source: visits (exact) and estimated distinct visitors."""
     return est.approx_visitors_by_source(load_inputs(spark, data_dir).sessions)
 
 
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar date: estimated distinct visitors, all and paid."""
     return est.approx_daily_unique_visitors(load_inputs(spark, data_dir).sessions)
 
 
 def approx_days_to_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: attributed leads and the estimated median and 90th percentile of days from the
+    last paid click to the lead.
+    """
     i = load_inputs(spark, data_dir)
     return est.approx_days_to_close_quantiles(i.sessions, i.leads)
 
 
 def approx_heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor ids holding more than ``share`` of all visit rows, with estimated visit counts, from one
+    pass with bounded memory per task.
+    """
     return est.approx_heavy_visitors(load_inputs(spark, data_dir).sessions)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str):
+    """Stream one input table of ``data_dir`` with its declared schema."""
     from adtrail.sources.schemas import SCHEMAS
     from adtrail.streaming.reports import read_stream
 
@@ -388,6 +484,7 @@ def stream_last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_visits_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running visits and exact distinct visitors per source over the visit stream."""
     from adtrail.streaming import reports
 
     return reports.stream_visits_by_source(
@@ -396,6 +493,7 @@ def stream_visits_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_organic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organic visits and distinct organic visitors per day over the visit stream."""
     from adtrail.streaming import reports
 
     return reports.stream_organic_daily(
@@ -404,12 +502,14 @@ def stream_organic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, paying leads and revenue per creation day over the lead stream."""
     from adtrail.streaming import reports
 
     return reports.stream_daily_leads(spark, _stream(spark, data_dir, "leads"), run_folder(spark, "stream_daily_leads"))
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per platform, day and campaign tags over both spend streams."""
     from adtrail.streaming import reports
 
     return reports.stream_daily_spend(
