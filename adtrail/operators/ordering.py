@@ -15,11 +15,25 @@ from pyspark.sql import functions as F
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``position`` in ``order`` over the whole frame.
 
-    Use it on report-sized frames (one row per day and campaign and the
-    like); the numbering runs in one task.
+    The frame is sorted (range-partitioned, then sorted within partitions);
+    a row's position is its index within its partition plus the number of
+    rows in all earlier partitions.  The per-partition counts have one row
+    per partition, so broadcasting them is bounded by the partition count
+    and no task ever holds more than its own range.
     """
-    w = Window.orderBy(*order)
-    return df.select(F.row_number().over(w).alias(name), *df.columns)
+    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    # monotonically_increasing_id puts the partition index in the upper 31
+    # bits and the row index within the partition in the lower 33.
+    keyed = ids.select(
+        "*",
+        F.shiftright(F.col("_id"), 33).alias("_pid"),
+        F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"),
+    )
+    counts = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = keyed.join(F.broadcast(offsets), "_pid", "inner")
+    return numbered.select((F.col("_row") + F.col("_offset") + 1).cast("int").alias(name), *df.columns)
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, name: str = "position") -> DataFrame:
