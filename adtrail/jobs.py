@@ -571,3 +571,9 @@ def campaign_budget_reallocation(spark: SparkSession, data_dir: str) -> DataFram
     checkpoint_root(spark)
     i = load_inputs(spark, data_dir)
     return reallocate(spark, i.sessions, i.leads, i.ads)
+
+
+def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and revenue per campaign under last-touch and first-touch attribution."""
+    i = load_inputs(spark, data_dir)
+    return attr.attribution_model_comparison(i.sessions, i.leads)

@@ -261,3 +261,26 @@ __all__ = [
     "unattributed_leads",
     "visits_before_lead",
 ]
+
+
+def attribution_model_comparison(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
+    """Per exact campaign tags: visitors, leads and revenue credited by
+    last-touch attribution (latest paid visit) and by first-touch
+    attribution (earliest dated paid visit), both with the lead at or after
+    the visit; missing amounts count 0, and a side without rows counts 0.
+
+    It shows which campaigns open journeys and which close them.
+    """
+    from adtrail.operators.funnel import stack_and_total
+
+    def credited(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("utm_source", "utm_medium", "utm_campaign").agg(
+            F.count("visitor_id").alias(f"{prefix}_visitors"),
+            F.count("lead_id").alias(f"{prefix}_leads"),
+            F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias(f"{prefix}_revenue"),
+        )
+
+    last = credited(attribution_inclusive(sessions, leads, media), "last_touch")
+    first = credited(first_paid_click(sessions, leads, media), "first_touch")
+    measures = [f"{p}_{m}" for p in ("last_touch", "first_touch") for m in ("visitors", "leads", "revenue")]
+    return stack_and_total([last, first], ["utm_source", "utm_medium", "utm_campaign"], measures)
