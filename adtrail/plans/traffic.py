@@ -73,9 +73,15 @@ def organic_vs_spend(sessions: DataFrame, ads: list[DataFrame]) -> DataFrame:
     two group counts per day, bounded by the seconds in a day on each side.
     Both sides are aggregated before the pairing, and the pairing is an
     equi-join on the date, which adaptive execution may broadcast or split.
+    The pairing writes far more rows than either side holds, so both sides
+    are spread over the session's shuffle partition count by a repartition
+    by number, which adaptive execution does not merge: whichever side it
+    streams, the output is produced by that many tasks, not by the one or
+    two that the sides' small byte size would suggest.
     ``organic_vs_spend_daily`` is the per-day form that answers the question
     the statement was written for.
     """
+    parts = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     organic = (
         sessions.where(is_organic())
         .groupBy("visit_date")
@@ -95,6 +101,8 @@ def organic_vs_spend(sessions: DataFrame, ads: list[DataFrame]) -> DataFrame:
         .agg(F.sum("ad_spend").alias("total_cost"))
         .select(to_day("visit_date").alias("visit_date"), "total_cost")
     )
+    organic = organic.repartition(parts)
+    costed = costed.repartition(parts)
     pairs = organic.join(costed, organic["_day"] == costed["visit_date"], "inner")
     return pairs.select(costed["visit_date"], "total_cost", "count_organic")
 
