@@ -63,7 +63,12 @@ def organic_vs_spend_daily(sessions: DataFrame, ads: list[DataFrame]) -> DataFra
     return organic.join(spend, "visit_date", "inner").select("visit_date", "total_cost", "count_organic")
 
 
-def organic_vs_spend(sessions: DataFrame, ads: list[DataFrame]) -> DataFrame:
+# Splits of one day's pairing; each organic timestamp falls in one of them
+# and each costed timestamp is repeated in all of them.
+DAY_SPLITS = 16
+
+
+def organic_vs_spend(sessions: DataFrame, ads: list[DataFrame], day_splits: int = DAY_SPLITS) -> DataFrame:
     """The dashboard's pairing of organic counts with ad cost.
 
     Organic visits are counted per visit timestamp; every visit is charged
@@ -71,22 +76,33 @@ def organic_vs_spend(sessions: DataFrame, ads: list[DataFrame]) -> DataFrame:
     timestamp; then every organic timestamp is paired with every costed
     timestamp of the same calendar date.  The output is the product of the
     two group counts per day, bounded by the seconds in a day on each side.
-    Both sides are aggregated before the pairing, and the pairing is an
-    equi-join on the date, which adaptive execution may broadcast or split.
-    The pairing writes far more rows than either side holds, so both sides
-    are spread over the session's shuffle partition count by a repartition
-    by number, which adaptive execution does not merge: whichever side it
-    streams, the output is produced by that many tasks, not by the one or
-    two that the sides' small byte size would suggest.
     ``organic_vs_spend_daily`` is the per-day form that answers the question
     the statement was written for.
+
+    Both sides are aggregated before the pairing.  Its output is far larger
+    than its inputs, so the work is spread two ways:
+
+    * The join key is the date plus a split number.  An organic timestamp
+      takes the split given by its hash, and each costed timestamp is
+      repeated once per split, so every pair is still produced exactly
+      once.  When the sides are too large to broadcast, a sort-merge join
+      then runs ``day_splits`` tasks per day instead of one task holding a
+      whole day's product.
+    * Both sides are repartitioned by number to the session's shuffle
+      partition count, which adaptive execution does not merge.  Whichever
+      side it streams past a broadcast, the output comes from that many
+      tasks, not from the one or two that the sides' byte size suggests.
     """
     parts = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     organic = (
         sessions.where(is_organic())
         .groupBy("visit_date")
         .agg(F.count(F.lit(1)).alias("count_organic"))
-        .select(to_day("visit_date").alias("_day"), "count_organic")
+        .select(
+            to_day("visit_date").alias("_day"),
+            F.pmod(F.xxhash64("visit_date"), F.lit(day_splits)).cast("int").alias("_split"),
+            "count_organic",
+        )
     )
     per_ad = spend_by_ad(ads)
     cond = (
@@ -100,10 +116,12 @@ def organic_vs_spend(sessions: DataFrame, ads: list[DataFrame]) -> DataFrame:
         .groupBy("visit_date")
         .agg(F.sum("ad_spend").alias("total_cost"))
         .select(to_day("visit_date").alias("visit_date"), "total_cost")
+        .repartition(parts)
+        .select("visit_date", F.explode(F.sequence(F.lit(0), F.lit(day_splits - 1))).alias("_cost_split"), "total_cost")
     )
     organic = organic.repartition(parts)
-    costed = costed.repartition(parts)
-    pairs = organic.join(costed, organic["_day"] == costed["visit_date"], "inner")
+    on = (organic["_day"] == costed["visit_date"]) & (organic["_split"] == costed["_cost_split"])
+    pairs = organic.join(costed, on, "inner")
     return pairs.select(costed["visit_date"], "total_cost", "count_organic")
 
 

@@ -55,3 +55,55 @@ def test_repartitioning_changes_nothing(inputs):
         inputs.sessions.repartition(7, "source"), inputs.leads.repartition(3), [a.repartition(5) for a in inputs.ads]
     )
     assert rows(base) == rows(shuffled)
+
+
+@pytest.mark.parametrize("splits", [1, 3, 16])
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_organic_pairing_is_the_same_for_any_split_and_join(spark, inputs, splits, broadcast):
+    # Each pair must come out exactly once, whether the join is broadcast or
+    # sort-merged and however many splits a day has.
+    sessions, ads = inputs.sessions, inputs.ads
+    per_day = traffic.organic_vs_spend(sessions, ads, day_splits=splits).groupBy("visit_date").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("total_cost").alias("cost"), F.sum("count_organic").alias("organic")
+    )
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous if broadcast else "-1")
+    try:
+        got = sorted(tuple(r) for r in per_day.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # The same figures from the per-timestamp sides, without the pairing.
+    organic = (
+        sessions.where(F.col("medium") == "organic")
+        .groupBy("visit_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.to_date("visit_date").alias("d"))
+        .agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("visits"))
+    )
+    spend_rows = ads[0].unionByName(ads[1]).select("utm_source", "utm_medium", "utm_campaign", "utm_content", "daily_spent")
+    tags = (
+        (sessions["source"] == spend_rows["utm_source"])
+        & (sessions["medium"] == spend_rows["utm_medium"])
+        & (sessions["campaign"] == spend_rows["utm_campaign"])
+        & (sessions["content"] == spend_rows["utm_content"])
+    )
+    costed = (
+        sessions.join(spend_rows, tags)
+        .groupBy("visit_date")
+        .agg(F.sum("daily_spent").alias("cost"))
+        .groupBy(F.to_date("visit_date").alias("visit_date"))
+        .agg(F.count(F.lit(1)).alias("cost_groups"), F.sum("cost").alias("cost_sum"))
+    )
+    want = sorted(
+        tuple(r)
+        for r in organic.join(costed, organic["d"] == costed["visit_date"]).select(
+            "visit_date",
+            (F.col("groups") * F.col("cost_groups")).alias("pairs"),
+            (F.col("groups") * F.col("cost_sum")).alias("cost"),
+            (F.col("visits") * F.col("cost_groups")).alias("organic"),
+        )
+        .collect()
+    )
+    assert got == want
+    assert got
+
