@@ -8,6 +8,7 @@ whatever report is built on top.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,16 @@ class Inputs:
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Read and validate ``sessions``, ``leads``, ``vk_ads`` and ``ya_ads``."""
-    frames = {
-        name: read_table(spark, table_path(data_dir, name), schema, name)
-        for name, schema in SCHEMAS.items()
-    }
+    """Read and validate ``sessions``, ``leads``, ``vk_ads`` and ``ya_ads``.
+
+    Each read infers the table's schema from a Parquet footer in a small
+    Spark job; the four reads are submitted together so their jobs overlap
+    instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(SCHEMAS)) as pool:
+        futures = {
+            name: pool.submit(read_table, spark, table_path(data_dir, name), schema, name)
+            for name, schema in SCHEMAS.items()
+        }
+        frames = {name: future.result() for name, future in futures.items()}
     return Inputs(**frames)
