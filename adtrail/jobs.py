@@ -577,3 +577,11 @@ def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """Leads and revenue per campaign under last-touch and first-touch attribution."""
     i = load_inputs(spark, data_dir)
     return attr.attribution_model_comparison(i.sessions, i.leads)
+
+
+def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and revenue per campaign when each attributed lead is split evenly over its visitor's
+    paid visits up to the lead.
+    """
+    i = load_inputs(spark, data_dir)
+    return attr.linear_touch_attribution(i.sessions, i.leads)

@@ -10,7 +10,7 @@ the basis of campaign economics).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.dates import midnight
@@ -26,6 +26,7 @@ from adtrail.operators.visits import (
     latest_first,
     latest_paid_dates,
     paid_sessions,
+    VISIT_TAGS,
     paid_visits,
     rank_visits_spread,
 )
@@ -284,3 +285,47 @@ def attribution_model_comparison(sessions: DataFrame, leads: DataFrame, media: t
     first = credited(first_paid_click(sessions, leads, media), "first_touch")
     measures = [f"{p}_{m}" for p in ("last_touch", "first_touch") for m in ("visitors", "leads", "revenue")]
     return stack_and_total([last, first], ["utm_source", "utm_medium", "utm_campaign"], measures)
+
+
+def linear_touch_attribution(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
+    """Per exact campaign tags: paid touches and the leads and revenue they
+    are credited with when each attributed lead is split evenly over its
+    visitor's paid visits.
+
+    The attributed lead is the one of ``attribution_inclusive`` (lead at or
+    after the latest paid visit).  The visitor's touches are their dated
+    paid visits up to the lead's creation, the latest paid visit among them;
+    each touch receives ``1 / touches`` of the lead and of its amount
+    (missing amounts count 0).  Columns: utm_source, utm_medium,
+    utm_campaign, touches, credited_leads, credited_revenue.
+
+    Touches are first counted per visitor and campaign, merged on the map
+    side, so a visitor with very many visits reaches the per-visitor total
+    as one row per campaign it touched; the total is a window over those
+    rows.  The attribution itself is computed once.
+    """
+    won = (
+        attribution_inclusive(sessions, leads, media)
+        .where(F.col("lead_id").isNotNull())
+        .select(
+            F.col("visitor_id").alias("_vid"),
+            F.col("created_at").alias("_until"),
+            F.coalesce(F.col("amount"), F.lit(0)).cast("double").alias("_amount"),
+        )
+    )
+    visits = paid_visits(sessions, media).select("visitor_id", "visit_date", *VISIT_TAGS)
+    touches = visits.join(
+        won, (visits["visitor_id"] == won["_vid"]) & (visits["visit_date"] <= won["_until"]), "inner"
+    )
+    per_campaign = touches.groupBy("_vid", *VISIT_TAGS).agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_amount").alias("_amount")
+    )
+    share = F.col("_c") / F.sum("_c").over(Window.partitionBy("_vid"))
+    weighted = per_campaign.select(*VISIT_TAGS, "_c", "_amount", share.alias("_share"))
+    return weighted.groupBy(
+        F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign")
+    ).agg(
+        F.sum("_c").alias("touches"),
+        F.sum("_share").alias("credited_leads"),
+        F.sum(F.col("_share") * F.col("_amount")).alias("credited_revenue"),
+    )

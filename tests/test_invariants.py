@@ -107,3 +107,15 @@ def test_organic_pairing_is_the_same_for_any_split_and_join(spark, inputs, split
     assert got == want
     assert got
 
+
+
+def test_linear_credit_adds_up_to_the_attributed_leads(inputs):
+    s, l_ = inputs.sessions, inputs.leads
+    linear = attribution.linear_touch_attribution(s, l_)
+    last = attribution.attribution_inclusive(s, l_).where(F.col("lead_id").isNotNull())
+    got = linear.agg(F.sum("credited_leads"), F.sum("credited_revenue"), F.sum("touches")).first()
+    want = last.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.col("amount"), F.lit(0)))).first()
+    assert got[0] == pytest.approx(want[0], rel=1e-9)
+    assert got[1] == pytest.approx(want[1] or 0, rel=1e-9)
+    # Every credited visitor has at least its latest paid visit as a touch.
+    assert got[2] >= want[0]
