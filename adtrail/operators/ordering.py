@@ -37,9 +37,14 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, name: str = "position") -> DataFrame:
-    """The first ``n`` rows in ``order`` with their 1-based ``position``."""
+    """The first ``n`` rows in ``order`` with their 1-based ``position``.
+
+    The slice holds at most ``n`` rows, so it is numbered by one window over
+    the whole slice: a single task over ``n`` rows, and the input is
+    evaluated once.
+    """
     head = df.orderBy(*order).limit(n)
-    return with_position(head, order, name)
+    return head.select(F.row_number().over(Window.orderBy(*order)).alias(name), *df.columns)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame, buckets: int = 64) -> DataFrame:
