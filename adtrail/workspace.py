@@ -21,10 +21,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    The value comes from ``spark.checkpoint.dir``.  When it is unset and the
-    session runs in local mode, a new temporary folder is created and set as
-    the session's checkpoint folder; a cluster session without the setting is
-    an error, because a machine-local folder would not survive a lost node.
+    The value comes from ``spark.checkpoint.dir`` (or a checkpoint folder
+    already set on the context).  When neither is set and the session runs
+    in local mode, a new temporary folder becomes the context's checkpoint
+    folder (the setting itself cannot change once the session runs); a
+    cluster session without the setting is an error, because a
+    machine-local folder would not survive a lost node.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     context_dir = spark.sparkContext.getCheckpointDir()
@@ -40,10 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at shared storage before running jobs that write tables"
         )
-    root = tempfile.mkdtemp(prefix="adtrail-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adtrail-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
