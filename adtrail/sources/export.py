@@ -51,23 +51,36 @@ def read_csv_positions(spark: SparkSession, path: str, columns: list[str]) -> Da
     """Read CSV files back as text with ``position``, the 1-based line order
     over the part files in name order (header lines not counted).
 
-    Each part file is read whole, split into lines and numbered; the offset
-    of a file is the number of data lines in the files before it, computed
-    over one row per file.  Fields are parsed with ``from_csv``.
+    The files are read as lines, split into blocks like any text input, so
+    no task holds more than one block.  Inside a block the scan numbers its
+    lines consecutively, so a line's index in its block is its id minus the
+    block's first id.  A block's offset is the number of data lines in the
+    blocks before it (earlier files, then earlier blocks of the same file),
+    computed over one row per block.  The header is the first line of the
+    block that starts a file.  Fields are parsed with ``from_csv``.
     """
-    files = spark.read.text(f"{path.rstrip('/')}/*.csv", wholetext=True).select(
-        F.input_file_name().alias("_file"), F.col("value")
+    lines = spark.read.text(f"{path.rstrip('/')}/*.csv").select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("_text"),
     )
-    lines = files.select(
-        "_file", F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("_line", "_text")
-    ).where(F.col("_line") > 0)
-    per_file = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select(
-        "_file",
-        (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    blocks = lines.groupBy("_file", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    parsed = lines.join(offsets, "_file").select(
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_line")).cast("int").alias("position"),
+    header = (F.col("_block") == 0).cast("long")
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        F.col("_file").alias("_f"),
+        F.col("_block").alias("_b"),
+        "_first",
+        header.alias("_header"),
+        F.coalesce(F.sum(F.col("_n") - header).over(earlier), F.lit(0)).alias("_offset"),
+    )
+    numbered = lines.join(offsets, (lines["_file"] == offsets["_f"]) & (lines["_block"] == offsets["_b"]), "inner")
+    index = F.col("_id") - F.col("_first") - F.col("_header")
+    parsed = numbered.where(index >= 0).select(
+        (F.col("_offset") + index + 1).cast("int").alias("position"),
         F.from_csv(
             "_text",
             F.lit(text_schema(columns).simpleString()),
