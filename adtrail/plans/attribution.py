@@ -246,23 +246,6 @@ def visits_before_lead(sessions: DataFrame, leads: DataFrame, media: tuple[str,
     return counted.select(F.col("_vid").alias("visitor_id"), "lead_id", "visits", "paid_visits", "channels")
 
 
-__all__ = [
-    "ATTRIBUTION_COLUMNS",
-    "attribution_inclusive",
-    "attribution_non_stale",
-    "attribution_rule_diff",
-    "earliest_first",
-    "first_paid_click",
-    "last_paid_click",
-    "last_paid_visit",
-    "paid_sessions",
-    "paid_visit_rank",
-    "stale_lead_visitors",
-    "top_attributed_leads",
-    "unattributed_leads",
-    "visits_before_lead",
-]
-
 
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """Per exact campaign tags: visitors, leads and revenue credited by
@@ -329,3 +312,23 @@ def linear_touch_attribution(sessions: DataFrame, leads: DataFrame, media: tuple
         F.sum("_share").alias("credited_leads"),
         F.sum(F.col("_share") * F.col("_amount")).alias("credited_revenue"),
     )
+
+
+__all__ = [
+    "ATTRIBUTION_COLUMNS",
+    "attribution_inclusive",
+    "attribution_model_comparison",
+    "attribution_non_stale",
+    "attribution_rule_diff",
+    "earliest_first",
+    "first_paid_click",
+    "last_paid_click",
+    "last_paid_visit",
+    "linear_touch_attribution",
+    "paid_sessions",
+    "paid_visit_rank",
+    "stale_lead_visitors",
+    "top_attributed_leads",
+    "unattributed_leads",
+    "visits_before_lead",
+]
