@@ -246,7 +246,6 @@ def visits_before_lead(sessions: DataFrame, leads: DataFrame, media: tuple[str,
     return counted.select(F.col("_vid").alias("visitor_id"), "lead_id", "visits", "paid_visits", "channels")
 
 
-
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """Per exact campaign tags: visitors, leads and revenue credited by
     last-touch attribution (latest paid visit) and by first-touch
