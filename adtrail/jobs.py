@@ -10,6 +10,7 @@ checkpoint folder and return the stored copy, read back.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -252,13 +253,19 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     economics table and the row of scalar figures, all from one read of the
     inputs (the stored tables feed the figures)."""
     i = load_inputs(spark, data_dir)
-    funnel = store_table(spark, camp.funnel_of(i.sessions, i.leads), "daily_funnel")
-    daily = store_table(
-        spark, camp.join_daily_spend(funnel, spend_plans.daily_spend_union(i.ads)), "campaign_daily"
-    )
-    store_table(spark, camp.campaign_economics(i.sessions, i.leads, i.ads), "campaign_economics")
-    kpis = dash.dashboard_kpis(i.sessions, i.leads, i.ads, funnel, daily)
-    return store_table(spark, kpis, "dashboard_kpis")
+    # The economics table depends on none of the others, so its write runs
+    # beside the funnel, daily and figures chain.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        economics = pool.submit(
+            store_table, spark, camp.campaign_economics(i.sessions, i.leads, i.ads), "campaign_economics"
+        )
+        funnel = store_table(spark, camp.funnel_of(i.sessions, i.leads), "daily_funnel")
+        daily = store_table(
+            spark, camp.join_daily_spend(funnel, spend_plans.daily_spend_union(i.ads)), "campaign_daily"
+        )
+        kpis = store_table(spark, dash.dashboard_kpis(i.sessions, i.leads, i.ads, funnel, daily), "dashboard_kpis")
+        economics.result()
+    return kpis
 
 
 def channel_count(spark: SparkSession, data_dir: str) -> DataFrame:
