@@ -106,14 +106,19 @@ def campaign_budget_reallocation(
         rounds += 1
         marginal = F.when(F.col("x") > 0, F.col("purchases") / F.sqrt(F.col("spend") * F.col("x"))).otherwise(F.lit(0.0))
         step = state.withColumn("_m", marginal)
-        mean_m = step.agg((F.sum(F.col("_m") * F.col("x")) / F.lit(budget)).alias("_mm"))
-        moved = attach_row(step, mean_m).withColumn(
-            "_y", F.when(F.col("_mm") > 0, F.col("x") * F.sqrt(F.col("_m") / F.col("_mm"))).otherwise(F.col("x"))
+        # Scaling x by sqrt(m / mean m) and rescaling to the budget shares
+        # the budget in proportion to x * sqrt(m): the mean cancels, so one
+        # pass of totals serves the whole round.  With no positive return
+        # anywhere the allocations are only rescaled.
+        totals = step.agg(
+            F.sum(F.col("_m") * F.col("x")).alias("_mx"),
+            F.sum(F.col("x") * F.sqrt(F.col("_m"))).alias("_root"),
+            F.sum("x").alias("_sx"),
         )
-        total = moved.agg(F.sum("_y").alias("_ty"))
-        nxt = attach_row(moved, total).select(
-            *SPEND_TAGS, "spend", "purchases", "x", (F.col("_y") * F.lit(budget) / F.col("_ty")).alias("_new")
-        ).checkpoint()
+        new = F.when(F.col("_mx") > 0, F.col("x") * F.sqrt(F.col("_m")) * F.lit(budget) / F.col("_root")).otherwise(
+            F.col("x") * F.lit(budget) / F.col("_sx")
+        )
+        nxt = attach_row(step, totals).select(*SPEND_TAGS, "spend", "purchases", "x", new.alias("_new")).checkpoint()
         shift = nxt.agg(F.max(F.abs(F.col("_new") - F.col("x")))).first()[0] or 0.0
         state = nxt.select(*SPEND_TAGS, "spend", "purchases", F.col("_new").alias("x"))
         if shift <= tolerance * budget:
