@@ -36,9 +36,14 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV files back with every column as text; empty fields are NULL."""
+    """Read CSV files back with every column as text; empty fields are NULL.
+
+    Each file is parsed as a stream of CSV records, so a quoted field that
+    holds a line break stays one field.
+    """
     return (
         spark.read.option("header", "true")
+        .option("multiLine", "true")
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -48,43 +53,24 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def read_csv_positions(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV files back as text with ``position``, the 1-based line order
-    over the part files in name order (header lines not counted).
+    """Read CSV files back as text with ``position``, the 1-based record
+    order over the part files in name order (header lines not counted).
 
-    The files are read as lines, split into blocks like any text input, so
-    no task holds more than one block.  Inside a block the scan numbers its
-    lines consecutively, so a line's index in its block is its id minus the
-    block's first id.  A block's offset is the number of data lines in the
-    blocks before it (earlier files, then earlier blocks of the same file),
-    computed over one row per block.  The header is the first line of the
-    block that starts a file.  Fields are parsed with ``from_csv``.
+    Each part file is parsed by one task, as it was written by one, and its
+    records are numbered consecutively by the scan, so a record's index in
+    its file is its id minus the file's first id.  A file's offset is the
+    number of records in the files before it, computed over one row per
+    file.
     """
-    lines = spark.read.text(f"{path.rstrip('/')}/*.csv").select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("_text"),
-    )
-    blocks = lines.groupBy("_file", "_block").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    records = read_csv_text(spark, f"{path.rstrip('/')}/*.csv", columns).select(
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"), *columns
     )
-    header = (F.col("_block") == 0).cast("long")
-    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        F.col("_file").alias("_f"),
-        F.col("_block").alias("_b"),
-        "_first",
-        header.alias("_header"),
-        F.coalesce(F.sum(F.col("_n") - header).over(earlier), F.lit(0)).alias("_offset"),
+    files = records.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select(
+        F.col("_file").alias("_f"), "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = lines.join(offsets, (lines["_file"] == offsets["_f"]) & (lines["_block"] == offsets["_b"]), "inner")
-    index = F.col("_id") - F.col("_first") - F.col("_header")
-    parsed = numbered.where(index >= 0).select(
-        (F.col("_offset") + index + 1).cast("int").alias("position"),
-        F.from_csv(
-            "_text",
-            F.lit(text_schema(columns).simpleString()),
-            {"nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-        ).alias("_row"),
+    numbered = records.join(offsets, records["_file"] == offsets["_f"], "inner")
+    return numbered.select(
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias("position"), *columns
     )
-    return parsed.select("position", *[F.col(f"_row.{c}").alias(c) for c in columns])

@@ -128,15 +128,15 @@ def test_named_dataset(spark):
     assert spark.sql("SELECT count(*) FROM edge_sessions").first()[0] == view.count() == len(edge.SESSIONS)
 
 
-def test_csv_positions_span_files_and_blocks(spark):
+def test_csv_positions_span_files_and_keep_line_breaks(spark):
     from adtrail.sources.export import read_csv_positions, write_csv
 
-    # Made-up rows: padded, Cyrillic, comma-bearing and NULL names, in an
-    # order that the sort must restore across several part files.
-    names = [" pad ", "Кампания", "a,b", None, "x"]
+    # Made-up rows: padded, Cyrillic, comma-bearing, line-break-bearing and
+    # NULL names, in an order that the sort must restore across part files.
+    names = [" pad ", "Кампания", "a,b", None, "two\nlines"]
     rows = [(i, names[i % len(names)], float(i) / 7 if i % 11 else None) for i in range(400)]
     df = spark.createDataFrame(rows, "n int, name string, amount double").repartition(5)
-    path = f"{tempfile.mkdtemp(prefix='csv-blocks-')}/out"
+    path = f"{tempfile.mkdtemp(prefix='csv-files-')}/out"
     merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -144,17 +144,18 @@ def test_csv_positions_span_files_and_blocks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Small read splits pack and split files differently from the writer.
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        blocks = spark.read.text(f"{path}/*.csv").select("_metadata.file_path", "_metadata.file_block_start").distinct()
-        files = blocks.select("file_path").distinct().count()
-        assert blocks.count() > files > 1
+        files = spark.read.text(f"{path}/*.csv").select("_metadata.file_path").distinct().count()
         got = [(r["position"], r["n"], r["name"], r["amount"]) for r in
                read_csv_positions(spark, path, ["n", "name", "amount"]).orderBy("position").collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert files > 1
     assert [g[0] for g in got] == list(range(1, 401))
     assert [int(g[1]) for g in got] == list(range(399, -1, -1))
     by_n = {int(g[1]): g for g in got}
     assert by_n[1][2] == "Кампания" and by_n[2][2] == "a,b" and by_n[3][2] is None and by_n[0][2] == " pad "
+    assert by_n[4][2] == "two\nlines"
     assert by_n[0][3] is None and float(by_n[8][3]) == pytest.approx(8 / 7)
