@@ -93,6 +93,8 @@ def organic_vs_spend(sessions: DataFrame, ads: list[DataFrame], day_splits: int
       side it streams past a broadcast, the output comes from that many
       tasks, not from the one or two that the sides' byte size suggests.
     """
+    if day_splits < 1:
+        raise ValueError(f"day_splits must be at least 1, got {day_splits}")
     parts = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     organic = (
         sessions.where(is_organic())
