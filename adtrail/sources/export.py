@@ -54,7 +54,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 def read_csv_positions(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV files back as text with ``position``, the 1-based record
-    order over the part files in name order (header lines not counted).
+    order over the part files in part-number order, then name order (header
+    lines not counted).
 
     Each part file is parsed by one task, as it was written by one, and its
     records are numbered consecutively by the scan, so a record's index in
@@ -66,7 +67,11 @@ def read_csv_positions(spark: SparkSession, path: str, columns: list[str]) -> Da
         F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"), *columns
     )
     files = records.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # Part numbers are zero-padded to five digits only, so they are compared
+    # as numbers; the path breaks ties and orders files of other writers.
+    digits = F.regexp_extract(F.col("_file"), r"part-(\d+)", 1)
+    part = F.when(digits != "", digits.cast("long"))
+    earlier = Window.orderBy(part.asc_nulls_last(), F.col("_file")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(
         F.col("_file").alias("_f"), "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )

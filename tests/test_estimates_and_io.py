@@ -159,3 +159,16 @@ def test_csv_positions_span_files_and_keep_line_breaks(spark):
     assert by_n[1][2] == "Кампания" and by_n[2][2] == "a,b" and by_n[3][2] is None and by_n[0][2] == " pad "
     assert by_n[4][2] == "two\nlines"
     assert by_n[0][3] is None and float(by_n[8][3]) == pytest.approx(8 / 7)
+
+
+def test_csv_positions_follow_part_numbers(spark):
+    from adtrail.sources.export import read_csv_positions
+
+    # Hand-named files: six-digit part numbers come after five-digit ones,
+    # and a file without a part number comes last.
+    folder = tempfile.mkdtemp(prefix="csv-parts-")
+    for name, values in [("part-100000-a.csv", [3, 4]), ("part-99999-a.csv", [1, 2]), ("extra.csv", [5])]:
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as out:
+            out.write("n\n" + "".join(f"{v}\n" for v in values))
+    got = [(r["position"], r["n"]) for r in read_csv_positions(spark, folder, ["n"]).orderBy("position").collect()]
+    assert got == [(1, "1"), (2, "2"), (3, "3"), (4, "4"), (5, "5")]
