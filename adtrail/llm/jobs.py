@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm import decontamination, line_rules, mixing, near_duplicates, secrets, sharding, token_counts
+from adtrail.llm import decontamination, line_rules, mixing, near_duplicates, quality, repeated_passages, secrets, sharding, token_counts, toxicity
 from adtrail.llm.texts import word_count
 
 #: Tokens a training sequence holds.
@@ -23,6 +23,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weak label and quality score of every document; no labels are read."""
+    return quality.score_quality(documents(spark, data_dir))
+
+
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, by near-equal bytes."""
     docs = documents(spark, data_dir).select("doc_id", "text")
@@ -45,6 +50,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier one."""
+    cleaned = repeated_passages.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(documents(spark, data_dir))
@@ -64,6 +75,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def severity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.SeverityModel:
+    """The toxicity model fitted on the labelled ones of ``docs``."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity.fit(docs, labels.select("doc_id", F.col("toxic").alias("grade")))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity and grade of every document's toxic language."""
+    docs = documents(spark, data_dir)
+    return toxicity.grade_toxicity(docs, severity_model(spark, data_dir, docs))
+
+
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line and word counts of every document and whether line-first cleaning keeps it."""
     return line_rules.clean_lines(documents(spark, data_dir), with_text=False)
