@@ -1,30 +1,5 @@
-WITH ranked AS (
-    SELECT s.visitor_id, s.visit_date, s.source, s.medium, s.campaign,
-           l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id,
-           coalesce(l.created_at < s.visit_date, false) AS stale,
-           row_number() OVER (
-               PARTITION BY s.visitor_id
-               ORDER BY s.visit_date DESC NULLS FIRST, s.source ASC NULLS LAST, s.medium ASC NULLS LAST, s.campaign ASC NULLS LAST,
-                        coalesce(l.created_at < s.visit_date, false) ASC,
-                        l.created_at ASC NULLS LAST, l.lead_id ASC NULLS LAST,
-                        l.amount ASC NULLS FIRST, l.closing_reason ASC NULLS FIRST, l.status_id ASC NULLS FIRST
-           ) AS rn
-    FROM sessions AS s
-    LEFT JOIN leads AS l ON s.visitor_id = l.visitor_id
-    WHERE s.medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
-),
-kept AS (
-    SELECT visitor_id, CAST(CAST(visit_date AS DATE) AS TIMESTAMP) AS visit_day,
-           source AS utm_source, medium AS utm_medium, campaign AS utm_campaign,
-           lead_id, created_at, CAST(coalesce(amount, 0) AS BIGINT) AS amount, closing_reason, status_id
-    FROM ranked
-    WHERE rn = 1 AND NOT stale
-),
-last_visit AS (
-    SELECT visitor_id, visit_date FROM ranked WHERE rn = 1
-)
-SELECT v.visitor_id, v.visit_date AS last_visit, count(*) AS leads, max(l.created_at) AS last_lead_at
-FROM last_visit AS v
-JOIN leads AS l ON v.visitor_id = l.visitor_id
-WHERE v.visitor_id NOT IN (SELECT visitor_id FROM kept WHERE visitor_id IS NOT NULL)
-GROUP BY v.visitor_id, v.visit_date
+WITH kept AS ({attribution_non_stale}), visits AS ({newest_paid_visits})
+SELECT visitor_id, visit.visit_date AS last_visit, count(*) AS leads, max(lead.created_at) AS last_lead_at
+FROM visits JOIN leads AS lead USING (visitor_id)
+WHERE visitor_id NOT IN (SELECT visitor_id FROM kept WHERE visitor_id IS NOT NULL)
+GROUP BY ALL

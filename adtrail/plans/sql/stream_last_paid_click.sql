@@ -1,21 +1,2 @@
-WITH pairs AS (
-    SELECT s.visitor_id, s.visit_date, s.source, s.medium, s.campaign, s.content,
-           l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id,
-           row_number() OVER (
-               PARTITION BY s.visitor_id
-               ORDER BY s.visit_date DESC NULLS FIRST, s.source ASC NULLS LAST, s.medium ASC NULLS LAST, s.campaign ASC NULLS LAST,
-                        l.created_at ASC NULLS LAST, l.lead_id ASC NULLS LAST,
-                        l.amount ASC NULLS FIRST, l.closing_reason ASC NULLS FIRST, l.status_id ASC NULLS FIRST
-           ) AS rn
-    FROM sessions AS s
-    LEFT JOIN leads AS l
-        ON s.visitor_id = l.visitor_id AND s.visit_date < l.created_at
-    WHERE s.medium IN ('cpc', 'cpm', 'cpa', 'youtube', 'cpp', 'tg', 'social')
-),
-attributed AS (
-    SELECT visitor_id, visit_date, source AS utm_source, medium AS utm_medium, campaign AS utm_campaign,
-           lead_id, created_at, amount, closing_reason, status_id
-    FROM pairs
-    WHERE rn = 1
-)
+WITH attributed AS ({last_paid_click})
 SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign, lead_id, created_at, amount, closing_reason, status_id FROM attributed
