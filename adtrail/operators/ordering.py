@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtrail.tables import store_table
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``position`` in ``order`` over the whole frame.
 
     The frame is sorted (range-partitioned, then sorted within partitions);
     a row's position is its index within its partition plus the number of
-    rows in all earlier partitions.  The per-partition counts have one row
-    per partition, so broadcasting them is bounded by the partition count
-    and no task ever holds more than its own range.
+    rows in all earlier partitions.  The sorted rows are stored once, since a
+    second sort may cut its ranges elsewhere.  The per-partition counts have
+    one row per partition, so broadcasting them is bounded by the partition
+    count and no task ever holds more than its own range.
     """
     ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
     # monotonically_increasing_id puts the partition index in the upper 31
@@ -29,6 +32,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         F.shiftright(F.col("_id"), 33).alias("_pid"),
         F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"),
     )
+    keyed = store_table(df.sparkSession, keyed, "positions")
     counts = keyed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
@@ -57,30 +61,3 @@ def attach_row(df: DataFrame, one_row: DataFrame, buckets: int = 64) -> DataFram
     keyed = df.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(buckets)))
     spread = one_row.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_bucket"))
     return keyed.join(F.broadcast(spread), "_bucket", "inner").drop("_bucket")
-
-
-def sort_by_amount(attributed: DataFrame) -> DataFrame:
-    """Attribution in extract order: amount descending with NULLs last, then
-    visit time and tags ascending with NULLs last."""
-    return attributed.orderBy(
-        F.col("amount").desc_nulls_last(),
-        F.col("visit_date").asc_nulls_last(),
-        F.col("utm_source").asc_nulls_last(),
-        F.col("utm_medium").asc_nulls_last(),
-        F.col("utm_campaign").asc_nulls_last(),
-    )
-
-
-def sort_series(df: DataFrame, key: str) -> DataFrame:
-    """A per-day or per-count series in ascending key order, NULL key last."""
-    return df.orderBy(F.col(key).asc_nulls_last())
-
-
-def sort_by_roi(economics: DataFrame) -> DataFrame:
-    """Campaigns from worst to best ROI, undefined ROI last, then by tags."""
-    return economics.orderBy(
-        F.col("roi").asc_nulls_last(),
-        F.col("utm_source").asc_nulls_last(),
-        F.col("utm_medium").asc_nulls_last(),
-        F.col("utm_campaign").asc_nulls_last(),
-    )

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtrail.functions.rules import PAID_MEDIA, is_paid
 from adtrail.operators.funnel import daily_funnel

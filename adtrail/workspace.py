@@ -9,7 +9,6 @@ session without that setting gets a fresh temporary folder, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,14 +52,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     overwrite each other's files.
     """
     return f"{checkpoint_root(spark)}/adtrail/{name}/{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    """True for a plain file-system path (no URI scheme)."""
-    return "://" not in path and not path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a plain local path; URIs need nothing."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.rstrip("/")) or ".", exist_ok=True)
