@@ -146,3 +146,15 @@ def rank_visits_spread(visits: DataFrame, order: list[Column], name: str = "rn")
     return joined.select(
         *visits.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name)
     )
+
+
+def join_per_visitor(visits: DataFrame, visitors: DataFrame, how: str = "inner", splits: int = 16) -> DataFrame:
+    """Join ``visits`` to ``visitors``, which has one row per ``visitor_id``.
+
+    A visitor's visits are split by a hash of their time and the visitor's
+    row is repeated per split, so the visits of a crawler cookie spread over
+    ``splits`` tasks instead of one.
+    """
+    keyed = visits.withColumn("_split", F.pmod(F.xxhash64("visit_date"), F.lit(splits)).cast("int"))
+    repeated = visitors.withColumn("_split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+    return keyed.join(repeated, ["visitor_id", "_split"], how).drop("_split")

@@ -18,15 +18,16 @@ from adtrail.functions.rules import PAID_MEDIA, is_paid
 from adtrail.operators.leads import AFTER, AT_OR_AFTER, LEAD_COLUMNS, NON_STALE, attach_lead
 from adtrail.operators.ordering import top_n
 from adtrail.operators.visits import (
+    VISIT_TAGS,
     earliest_first,
+    first_paid_dates,
     first_paid_visits,
     first_per_visitor,
-    first_paid_dates,
+    join_per_visitor,
     last_paid_visits,
     latest_first,
     latest_paid_dates,
     paid_sessions,
-    VISIT_TAGS,
     paid_visits,
     rank_visits_spread,
 )
@@ -228,22 +229,14 @@ def visits_before_lead(sessions: DataFrame, leads: DataFrame, media: tuple[str,
     """For each visitor with an attributed lead, their visits of any channel
     up to the lead: total, paid, and distinct sources."""
     attributed = attribution_inclusive(sessions, leads, media).where(F.col("lead_id").isNotNull())
-    anchor = attributed.select(F.col("visitor_id").alias("_vid"), "lead_id", "created_at")
     visits = sessions.select("visitor_id", "visit_date", "source", "medium")
-    # Every attributed lead has its paid visit at or before it, so an inner
-    # join loses no visitor and lets adaptive execution split a visitor with
-    # very many visits.
-    joined = anchor.join(
-        visits,
-        (anchor["_vid"] == visits["visitor_id"]) & (visits["visit_date"] <= anchor["created_at"]),
-        "inner",
-    )
-    counted = joined.groupBy("_vid", "lead_id").agg(
+    joined = join_per_visitor(visits, attributed.select("visitor_id", "lead_id", "created_at")).where("visit_date <= created_at")
+    counted = joined.groupBy("visitor_id", "lead_id").agg(
         F.count("visit_date").alias("visits"),
         F.count(F.when(is_paid("medium", media), F.lit(1))).alias("paid_visits"),
         F.count_distinct("source").alias("channels"),
     )
-    return counted.select(F.col("_vid").alias("visitor_id"), "lead_id", "visits", "paid_visits", "channels")
+    return counted.select("visitor_id", "lead_id", "visits", "paid_visits", "channels")
 
 
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
@@ -290,19 +283,17 @@ def linear_touch_attribution(sessions: DataFrame, leads: DataFrame, media: tuple
         attribution_inclusive(sessions, leads, media)
         .where(F.col("lead_id").isNotNull())
         .select(
-            F.col("visitor_id").alias("_vid"),
+            "visitor_id",
             F.col("created_at").alias("_until"),
             F.coalesce(F.col("amount"), F.lit(0)).cast("double").alias("_amount"),
         )
     )
     visits = paid_visits(sessions, media).select("visitor_id", "visit_date", *VISIT_TAGS)
-    touches = visits.join(
-        won, (visits["visitor_id"] == won["_vid"]) & (visits["visit_date"] <= won["_until"]), "inner"
-    )
-    per_campaign = touches.groupBy("_vid", *VISIT_TAGS).agg(
+    touches = join_per_visitor(visits, won).where("visit_date <= _until")
+    per_campaign = touches.groupBy("visitor_id", *VISIT_TAGS).agg(
         F.count(F.lit(1)).alias("_c"), F.max("_amount").alias("_amount")
     )
-    share = F.col("_c") / F.sum("_c").over(Window.partitionBy("_vid"))
+    share = F.col("_c") / F.sum("_c").over(Window.partitionBy("visitor_id"))
     weighted = per_campaign.select(*VISIT_TAGS, "_c", "_amount", share.alias("_share"))
     return weighted.groupBy(
         F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign")
