@@ -560,7 +560,7 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     from adtrail.plans.journeys import shapley_channel_attribution as shapley
 
     i = load_inputs(spark, data_dir)
-    return shapley(spark, i.sessions, i.leads)
+    return shapley(i.sessions, i.leads)
 
 
 def daily_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,12 @@ consecutive-visit pairs are formed inside (visitor, hour) groups and the
 pairs that cross an hour are formed from one summary row per visitor and
 hour.
 
-The channel-level results (transition counts, coalition totals) are bounded
-by the channel vocabulary, not by the data; only they are brought to the
-driver for the small linear-algebra and subset computations.
+The transition counts are bounded by the channel vocabulary, not by the data;
+only they are brought to the driver, for the small linear algebra.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +24,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.dates import hour_bucket
 from adtrail.functions.rules import won_sale
 from adtrail.operators.ordering import attach_row
+from adtrail.operators.visits import join_per_visitor
 from adtrail.plans.attribution import attribution_inclusive
 
 START = "(start)"
@@ -57,7 +54,7 @@ def journey_visits(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         "visitor_id", "visit_date", channel().alias("channel"), "source", "medium", "campaign"
     )
     conv = conversions(leads).select("visitor_id", "converted_at")
-    joined = visits.join(conv, "visitor_id", "left")
+    joined = join_per_visitor(visits, conv, "left")
     return joined.where(F.col("converted_at").isNull() | (F.col("visit_date") <= F.col("converted_at")))
 
 
@@ -153,97 +150,28 @@ def markov_channel_attribution(spark: SparkSession, sessions: DataFrame, leads:
     )
 
 
-def journey_sets(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per coalition (sorted set of channels a visitor touched up to their
-    attributed lead, or over all visits when there is none): journeys,
-    converting journeys and attributed revenue."""
+def journey_channels(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """One row per visitor and channel touched up to their attributed lead
+    (over all visits when there is none), with the lead's amount."""
     attributed = attribution_inclusive(sessions, leads).where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.col("created_at").alias("_until"), F.coalesce(F.col("amount"), F.lit(0)).alias("_amount"),
-        F.col("lead_id").isNotNull().alias("_converted"),
+        "visitor_id", F.col("created_at").alias("_until"), F.coalesce(F.col("amount"), F.lit(0)).alias("revenue")
     )
     visits = sessions.where(F.col("visitor_id").isNotNull()).select("visitor_id", "visit_date", channel().alias("channel"))
-    touched = visits.join(attributed, "visitor_id", "inner").where(
-        F.col("_until").isNull() | (F.col("visit_date") <= F.col("_until"))
-    )
-    # Distinct channels per visitor first, so a visitor with very many
-    # visits reaches the set-building step as at most one row per channel.
-    per_channel = touched.groupBy("visitor_id", "channel").agg(
-        F.max("_amount").alias("_amount"), F.max(F.col("_converted").cast("int")).alias("_converted")
-    )
-    sets = per_channel.groupBy("visitor_id").agg(
-        F.array_sort(F.collect_list("channel")).alias("coalition"),
-        F.max("_amount").alias("revenue"),
-        F.max("_converted").alias("converted"),
-    )
-    return sets.groupBy("coalition").agg(
-        F.count(F.lit(1)).alias("journeys"),
-        F.sum("converted").alias("conversions"),
-        F.sum("revenue").alias("revenue"),
-    )
+    touched = join_per_visitor(visits, attributed).where(F.col("_until").isNull() | (F.col("visit_date") <= F.col("_until")))
+    return touched.groupBy("visitor_id", "channel").agg(F.max("revenue").alias("revenue"))
+
 
+def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Total each channel's Shapley value over all journeys.
 
-def _shapley(players: tuple[str, ...], worth) -> dict[str, float]:
-    """Exact Shapley values of ``players`` for the characteristic ``worth``."""
-    n = len(players)
-    values = dict.fromkeys(players, 0.0)
-    for i, p in enumerate(players):
-        others = players[:i] + players[i + 1 :]
-        for k in range(n):
-            weight = math.factorial(k) * math.factorial(n - k - 1) / math.factorial(n)
-            for subset in itertools.combinations(others, k):
-                s = frozenset(subset)
-                values[p] += weight * (worth(s | {p}) - worth(s))
-    return values
-
-
-def shapley_channel_attribution(spark: SparkSession, sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Split each journey's attributed revenue among its channels by Shapley
-    values, then total the credit per channel.
-
-    The worth of a coalition S is the sum, over every coalition U contained
-    in S, of U's revenue per journey; within a journey whose channels are T,
-    the revenue is shared in proportion to the channels' Shapley values in
-    the game restricted to T.  Columns: channel, journeys (containing it),
-    credited_revenue, share of all credited revenue.
+    A coalition of channels is worth the attributed revenue of the journeys
+    that use no other channel.  A journey thus adds its revenue once all its
+    channels are present, whichever comes last, so its channels have equal
+    Shapley values: an even share of the revenue each.  Columns: channel,
+    journeys (containing it), credited_revenue, share of all credited revenue.
     """
-    sets = journey_sets(sessions, leads)
-    rows = sets.collect()
-    names = sorted({c for r in rows for c in r["coalition"]})
-    bit = {c: 1 << i for i, c in enumerate(names)}
-    masks = np.array([sum(bit[c] for c in r["coalition"]) for r in rows], dtype=np.int64)
-    rates = np.array([(r["revenue"] or 0) / r["journeys"] for r in rows], dtype=float)
-    cache: dict[int, float] = {}
-
-    def worth(s: frozenset) -> float:
-        m = sum(bit[c] for c in s)
-        if m not in cache:
-            cache[m] = float(rates[(masks & ~np.int64(m)) == 0].sum())
-        return cache[m]
-
-    shares = []
-    for r in rows:
-        players = tuple(r["coalition"])
-        if not players or not r["revenue"]:
-            continue
-        phi = _shapley(players, worth)
-        total = sum(phi.values())
-        for p in players:
-            part = phi[p] / total if total else 1.0 / len(players)
-            shares.append((list(players), p, part))
-    share_df = spark.createDataFrame(shares, "coalition array<string>, channel string, part double")
-    credited = sets.join(share_df, "coalition", "inner").groupBy("channel").agg(
-        F.sum(F.col("revenue") * F.col("part")).alias("credited_revenue")
-    )
-    journeys = sets.select(F.explode("coalition").alias("channel"), "journeys").groupBy("channel").agg(
-        F.sum("journeys").alias("journeys")
-    )
-    out = journeys.join(credited, "channel", "left").select(
-        "channel", "journeys", F.coalesce(F.col("credited_revenue"), F.lit(0.0)).alias("credited_revenue")
-    )
-    total = out.agg(F.sum("credited_revenue").alias("_total"))
-    return attach_row(out, total).select(
-        "channel",
-        "journeys",
-        "credited_revenue",
-        F.when(F.col("_total") > 0, F.col("credited_revenue") / F.col("_total")).alias("share"),
-    )
+    channels = F.count(F.lit(1)).over(Window.partitionBy("visitor_id"))
+    shares = journey_channels(sessions, leads).withColumn("_share", F.col("revenue") / channels)
+    out = shares.groupBy("channel").agg(F.count(F.lit(1)).alias("journeys"), F.sum("_share").alias("credited_revenue"))
+    total = F.sum("credited_revenue").over(Window.partitionBy())  # over one row per channel
+    return out.withColumn("share", F.when(total > 0, F.col("credited_revenue") / total))

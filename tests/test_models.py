@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from adtrail.plans import journeys, planning
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
@@ -56,17 +55,27 @@ def test_markov_credit_sums_to_conversions(spark):
     assert all(0.0 <= r["removal_effect"] <= 1.0 for r in out)
 
 
-def test_shapley_splits_each_journey_fully(spark):
-    sessions, leads, _ = edge.frames(spark)
-    out = journeys.shapley_channel_attribution(spark, sessions, leads).collect()
-    attributed = journeys.journey_sets(sessions, leads).agg(F.sum("revenue")).first()[0]
-    assert math.isclose(sum(r["credited_revenue"] for r in out), attributed)
-    assert math.isclose(sum(r["share"] for r in out), 1.0)
+def test_shapley_and_markov_credit_each_channel(spark):
+    # Made-up journeys: a buys for 90 after vk, yandex and tg; b for 40 after vk alone; c never buys.
+    visits = [("a", 1, "vk"), ("a", 2, "Yandex"), ("a", 3, "tg"), ("a", 9, "late"), ("b", 1, "VK "), ("c", 1, "yandex")]
+    sessions = spark.createDataFrame([(who, edge.ts(f"2024-02-0{d} 10:00:00"), None, source, "cpc" if d < 9 else "none", "k", "x") for who, d, source in visits], SESSIONS_SCHEMA)
+    leads = spark.createDataFrame([("1", "a", edge.ts("2024-02-04 10:00:00"), 90, None, 142), ("2", "b", edge.ts("2024-02-04 10:00:00"), 40, None, 142)], LEADS_SCHEMA)
+    found = {r["channel"]: (r["journeys"], r["credited_revenue"]) for r in journeys.shapley_channel_attribution(sessions, leads).collect()}
+    assert found == {"vk": (2, 70.0), "yandex": (2, 30.0), "tg": (1, 30.0)}
+    # Chain: start to vk 2/3, to yandex 1/3; vk to yandex 1/2, to a purchase 1/2; yandex to tg 1/2; tg to a purchase.
+    removal = {r["channel"]: r["removal_effect"] for r in journeys.markov_channel_attribution(spark, sessions, leads).collect()}
+    base = 2 / 3 * (1 / 2 + 1 / 2 * 1 / 2) + 1 / 3 * 1 / 2
+    assert removal == pytest.approx({"vk": 1 - (1 / 6) / base, "yandex": 1 - (1 / 3) / base, "tg": 1 - (1 / 3) / base})
 
 
-def test_shapley_values_of_an_additive_game():
-    values = journeys._shapley(("a", "b", "c"), lambda s: sum({"a": 1.0, "b": 2.0, "c": 4.0}[p] for p in s))
-    assert values == pytest.approx({"a": 1.0, "b": 2.0, "c": 4.0})
+def test_campaigns_end_for_the_whole_week(spark):
+    # Made-up spend: "k" runs to the last day, "m" stopped three days and "o" ten days before.
+    rows = [(edge.day(f"2024-02-{d:02d}"), "K", "vk", "cpc", tag, "x", 100) for tag, last in (("k", 28), ("m", 25), ("o", 18)) for d in range(1, last + 1)]
+    ads = [spark.createDataFrame(rows, ADS_SCHEMA), spark.createDataFrame([], ADS_SCHEMA)]
+    found = {}
+    for r in planning.daily_spend_forecast(ads).collect():
+        found.setdefault(r["utm_campaign"], []).append(round(r["forecast_spend"], 6))
+    assert found == {"k": [100.0] * 7, "m": [100.0] * 7, "o": [0.0] * 7}
 
 
 def test_forecast_of_a_constant_campaign(spark):
