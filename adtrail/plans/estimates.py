@@ -2,25 +2,17 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
 Greenwald-Khanna summary (``percentile_approx``); both merge partial
-sketches map-side, so no visitor list is ever shuffled.  Heavy visitors are
-found with a Misra-Gries summary per partition: memory is bounded by the
-number of counters, and summed summaries undercount any visitor by at most
-N / (counters + 1) rows.
+sketches map-side, so no visitor list is ever shuffled.  Heavy visitors come
+from a frequent-items sketch (``approx_top_k``), which merges the same way.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.dates import to_day
 from adtrail.functions.rules import PAID_MEDIA, is_paid
-from adtrail.operators.ordering import attach_row
 from adtrail.plans.timing import days_per_campaign
 
 # Relative standard deviation of the distinct-count sketches (1 %).
@@ -67,52 +59,21 @@ def approx_days_to_close_quantiles(sessions: DataFrame, leads: DataFrame) -> Dat
     )
 
 
-# Python tasks run this module's functions; ship them by value so executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Counters per partition summary; the undercount bound is N / (counters + 1).
-HEAVY_COUNTERS = 2_000
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's visitor ids.
-
-    Each Arrow batch is counted exactly (vectorised), merged into the
-    summary, and the summary is cut back to ``counters`` entries by
-    subtracting the next-largest count, which keeps the undercount bound.
-    The partition's row count travels as a row with a NULL id.
-    """
-    summary = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        ids = batch["visitor_id"].dropna()
-        rows += len(ids)
-        summary = summary.add(ids.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"visitor_id": summary.index.astype(object), "visits": summary.to_numpy(dtype="int64")})
-    total = pd.DataFrame({"visitor_id": [None], "visits": [rows]})
-    yield pd.concat([out, total], ignore_index=True)
+# Counters of the heavy-visitor sketch, and the most visitors it reports: at
+# most 1 / share visitors can hold more than ``share`` of the visits.
+HEAVY_COUNTERS = 10_000
+HEAVY_VISITORS = 200
 
 
 def approx_heavy_visitors(sessions: DataFrame, share: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Visitor ids holding more than ``share`` of all visit rows, with
-    estimated visit counts, from one pass with bounded memory per task.
+    estimated visit counts, from one pass with bounded memory.
 
-    A visitor is reported when its estimate exceeds 0.75 x ``share`` x N:
-    every visitor above ``share`` is reported (the undercount is at most
-    N / (counters + 1)), and none below half of ``share`` is, because the
-    summary never overcounts.
+    A visitor is reported when its estimate exceeds 0.75 x ``share`` x N.
     """
-    summaries = sessions.select("visitor_id").mapInPandas(
-        lambda it: _misra_gries(it, counters), "visitor_id string, visits long"
+    top = sessions.where(F.col("visitor_id").isNotNull()).agg(
+        F.count("visitor_id").alias("_n"), F.expr(f"approx_top_k(visitor_id, {HEAVY_VISITORS}, {counters})").alias("_top")
     )
-    merged = summaries.groupBy("visitor_id").agg(F.sum("visits").alias("visits"))
-    total = merged.where(F.col("visitor_id").isNull()).select(F.col("visits").alias("_n"))
-    heads = merged.where(F.col("visitor_id").isNotNull())
-    with_total = attach_row(heads, total)
-    return with_total.where(F.col("visits") > F.col("_n") * F.lit(0.75 * share)).select(
-        "visitor_id", F.col("visits").alias("visits_est")
+    return top.select("_n", F.inline("_top")).where(F.col("count") > F.col("_n") * F.lit(0.75 * share)).select(
+        F.col("item").alias("visitor_id"), F.col("count").alias("visits_est")
     )
