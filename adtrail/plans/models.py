@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import logging
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -25,8 +24,8 @@ from adtrail.functions.rules import PAID_MEDIA, is_organic, is_paid, won_sale
 
 log = logging.getLogger(__name__)
 
-# Training rows per partition when fitting the lead model.
-TRAIN_ROWS_PER_PARTITION = 100_000
+# Partitions of the lead model's training rows.
+TRAIN_PARTITIONS = 8
 
 # Seconds in an hour and a day, for the time features.
 HOUR = 3600.0
@@ -214,11 +213,9 @@ def lead_purchase_model(
     ROC curve are saved there.
     """
     feats = lead_features(sessions, leads).persist()
-    # Every boosting round runs several jobs over the training rows; their
-    # partition count follows the row count, so small inputs are not spread
-    # over many near-empty tasks and large ones keep their parallelism.
-    parts = max(1, math.ceil(feats.count() / TRAIN_ROWS_PER_PARTITION))
-    model = fit_lead_model(feats.coalesce(parts).where(~held_out()))
+    # Every boosting round runs several jobs over the training rows, and its
+    # split candidates depend on their partitions, so these are fixed.
+    model = fit_lead_model(feats.where(~held_out()).repartition(TRAIN_PARTITIONS, "lead_id"))
     scored = model.transform(feats.where(held_out())).select(
         "lead_id", "label", vector_to_array("probability")[1].alias("p")
     )
