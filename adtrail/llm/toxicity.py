@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.texts import records
 
 #: Most documents of one grade in the training sample.
-SAMPLE_PER_GRADE = 2000
+SAMPLE_PER_GRADE = 1200
 #: Lengths of word beginnings used as features beside whole words.
 PREFIXES = (3, 4, 5, 6)
 #: Features enter the fit if they go with the grade by so many standard deviations, the strongest first.
