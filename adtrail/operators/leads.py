@@ -1,11 +1,8 @@
 """Attach one lead to each visitor's chosen visit.
 
 The visit side has one row per visitor, so the work is an equi-join on
-``visitor_id`` followed by a per-visitor minimum.  The join is an inner join:
-adaptive execution may split a skewed visitor (a crawler cookie with many
-leads) over several tasks on either side, and the minimum is computed
-partially inside each task before the shuffle.  The winners are then joined
-back to the visits one-to-one.
+``visitor_id`` followed by a per-visitor minimum.  All leads of one visitor
+meet in one task.  The winners are then joined back to the visits one-to-one.
 """
 
 from __future__ import annotations

@@ -2,8 +2,7 @@
 
 Each figure is a one-row frame.  ``dashboard_kpis`` gathers them all in one
 row by stacking the one-row frames (NULL-padded ``UNION ALL``) and taking
-the one non-NULL value per column, which needs neither a cross join nor a
-second read of any input.
+the one non-NULL value per column, which needs no cross join.
 """
 
 from __future__ import annotations
