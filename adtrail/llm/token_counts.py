@@ -54,7 +54,7 @@ class PieceCounter:
             frequencies.update(self.pre_token.findall(part))
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        if new := list(frequencies.keys() - self.pieces.keys()):
+        if new := [piece for piece in frequencies if piece not in self.pieces]:
             encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
             self.pieces.update(zip(new, (len(one.ids) for one in encoded), strict=True))
         return n_special + sum(n * self.pieces[piece] for piece, n in frequencies.items())
