@@ -1,9 +1,10 @@
 """Token counts of whole texts without producing token ids.
 
-Byte-level BPE never merges across pre-tokens, so a text has as many tokens
-as its pre-tokens have together.  Every task cuts its texts into pre-tokens,
-has the tokenizer split each distinct pre-token once, joins those piece
-counts to the pre-token frequencies of each text and sums.  Nothing is
+Byte-level BPE never merges across white space, so a text has as many tokens
+as its pre-tokens have together.  A pre-token here is a word with the space
+before it; the tokenizer cuts it further by itself.  Every task cuts its texts
+into pre-tokens, has the tokenizer split each distinct one once, joins those
+piece counts to the pre-token frequencies of each text and sums.  Nothing is
 shuffled, and the piece counts a task keeps are bounded.
 """
 
@@ -11,23 +12,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse
+from operator import mul
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.texts import utf8
 
-#: The pre-token pattern of byte-level BPE tokenizers.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters outside these blocks may be letters in one Unicode version and
-#: unassigned in another, so the tokenizer itself cuts texts that hold them.
-UNSETTLED = r"[^\x00-՗֐-ۿḀ- ₠-₿　-ヿ一-龥가-힣\U0001F300-\U0001F64F]"
-#: Distinct pre-tokens whose piece counts one task remembers.
-REMEMBERED = 400_000
+#: A word with the space before it, or white space that belongs to no word.
+PRE_TOKEN = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: Python takes these control characters for white space, tokenizers do not,
+#: so the tokenizer itself counts whole texts that hold them.
+UNSETTLED = re.compile(r"[\x1C-\x1F]")
+#: Characters of the distinct pre-tokens whose piece counts one task remembers.
+REMEMBERED = 8_000_000
 
 
 class PieceCounter:
@@ -38,12 +41,12 @@ class PieceCounter:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [token["content"] for token in json.loads(tokenizer_json).get("added_tokens", [])]
-        self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.pre_token, self.unsettled = regex.compile(PRE_TOKEN), regex.compile(UNSETTLED)
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.pieces: dict[str, int] = {}
+        self.remembered = 0
 
     def count(self, text: str) -> int:
-        if self.unsettled.search(text):
+        if UNSETTLED.search(text):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
         parts, n_special = [text], 0
         if self.special and self.special.search(text):
@@ -51,13 +54,15 @@ class PieceCounter:
             n_special = len(parts) - 1
         frequencies = Counter()
         for part in parts:
-            frequencies.update(self.pre_token.findall(part))
-        if len(self.pieces) > REMEMBERED:
+            frequencies.update(PRE_TOKEN.findall(part))
+        if self.remembered > REMEMBERED:
             self.pieces.clear()
-        if new := [piece for piece in frequencies if piece not in self.pieces]:
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.pieces.update(zip(new, (len(one.ids) for one in encoded), strict=True))
-        return n_special + sum(n * self.pieces[piece] for piece, n in frequencies.items())
+            self.remembered = 0
+        if new := list(filterfalse(self.pieces.__contains__, frequencies)):
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.pieces.update(zip(new, map(len, encoded), strict=True))
+            self.remembered += sum(map(len, new))
+        return n_special + sum(map(mul, map(self.pieces.__getitem__, frequencies), frequencies.values()))
 
 
 def check_supported(tokenizer_json: str) -> None:
