@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtrail.operators.visits import last_paid_visits
 from adtrail.plans import attribution as attr
 from adtrail.plans import campaigns as camp
 from adtrail.plans import dashboard as dash
@@ -250,16 +251,19 @@ def total_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard: store the daily campaign table, the campaign
-    economics table and the row of scalar figures, all from one read of the
-    inputs (the stored tables feed the figures)."""
+    economics table and the row of scalar figures.
+
+    The latest paid visits are chosen once and stored.  Both attribution
+    rules start from them: the latest of one visit per visitor is that visit."""
     i = load_inputs(spark, data_dir)
+    visits = store_table(spark, last_paid_visits(i.sessions), "last_paid_visits")
     # The economics table depends on none of the others, so its write runs
     # beside the funnel, daily and figures chain.
     with ThreadPoolExecutor(max_workers=1) as pool:
         economics = pool.submit(
-            store_table, spark, camp.campaign_economics(i.sessions, i.leads, i.ads), "campaign_economics"
+            store_table, spark, camp.campaign_economics(visits, i.leads, i.ads), "campaign_economics"
         )
-        funnel = store_table(spark, camp.funnel_of(i.sessions, i.leads), "daily_funnel")
+        funnel = store_table(spark, camp.funnel_of(visits, i.leads), "daily_funnel")
         daily = store_table(
             spark, camp.join_daily_spend(funnel, spend_plans.daily_spend_union(i.ads)), "campaign_daily"
         )

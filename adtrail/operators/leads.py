@@ -1,8 +1,9 @@
 """Attach one lead to each visitor's chosen visit.
 
-The visit side has one row per visitor, so the work is an equi-join on
-``visitor_id`` followed by a per-visitor minimum.  All leads of one visitor
-meet in one task.  The winners are then joined back to the visits one-to-one.
+The visit side has one row per visitor.  It is joined to the visitor's leads
+and grouped back to one row with the first of them.  Ranking the visits, the
+join and the grouping all share one partitioning by visitor, so the visits are
+read and shuffled once.  All leads of one visitor meet in one task.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ AT_OR_AFTER = "at_or_after"  # created_at >= visit_date
 NON_STALE = "non_stale"  # any lead; leads older than the visit rank last
 
 
-def attach_lead(
-    visits: DataFrame, leads: DataFrame, rule: str = AFTER, anchors: DataFrame | None = None
-) -> DataFrame:
+def attach_lead(visits: DataFrame, leads: DataFrame, rule: str = AFTER) -> DataFrame:
     """Add the lead columns of each visitor's chosen lead to ``visits``.
 
     ``visits`` holds one row per visitor with ``visitor_id`` and
@@ -31,37 +30,23 @@ def attach_lead(
     qualifies, leads created before the visit rank after all others, and an
     extra boolean column ``stale`` tells whether the chosen lead is such a
     lead.
-
-    ``anchors`` (visitor_id, visit_date), one row per visitor with the same
-    visit_date as ``visits``, may be given when it is cheaper to compute
-    than re-reading ``visits``, such as a plain aggregate of the visit
-    dates; the lead join then never re-runs the ranking behind ``visits``.
     """
-    anchor = visits if anchors is None else anchors
-    v = anchor.select(F.col("visitor_id").alias("_vid"), F.col("visit_date").alias("_vdate"))
-    lead = leads.select("visitor_id", *LEAD_COLUMNS)
-    cond = v["_vid"] == lead["visitor_id"]
+    lead = leads.select(F.col("visitor_id").alias("_lead_of"), *LEAD_COLUMNS)
+    qualifies = visits["visitor_id"] == lead["_lead_of"]
     if rule == AFTER:
-        cond = cond & (lead["created_at"] > v["_vdate"])
+        qualifies &= lead["created_at"] > visits["visit_date"]
     elif rule == AT_OR_AFTER:
-        cond = cond & (lead["created_at"] >= v["_vdate"])
+        qualifies &= lead["created_at"] >= visits["visit_date"]
     elif rule != NON_STALE:
         raise ValueError(f"unknown lead rule {rule!r}")
-    pairs = v.join(lead, cond, "inner")
 
     # Earliest lead first, then the lowest lead number; the other columns
     # only make the choice deterministic when a lead number repeats.
-    order = [F.col(c) for c in LEAD_ORDER]
+    order, added = [F.col(c) for c in LEAD_ORDER], []
     if rule == NON_STALE:
-        stale = F.coalesce(F.col("created_at") < F.col("_vdate"), F.lit(False))
+        stale = F.coalesce(F.col("created_at") < F.col("visit_date"), F.lit(False))
         order = [stale.alias("stale"), F.col("created_at").isNull().alias("_no_date"), *order]
-    best = pairs.groupBy(F.col("_vid")).agg(F.min(F.struct(*order)).alias("_lead"))
-    picked = [F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS]
-    if rule == NON_STALE:
-        picked.append(F.col("_lead.stale").alias("stale"))
-    best = best.select(F.col("_vid"), *picked)
-
-    joined = visits.join(best, visits["visitor_id"] == best["_vid"], "left").drop("_vid")
-    if rule == NON_STALE:
-        joined = joined.withColumn("stale", F.coalesce(F.col("stale"), F.lit(False)))
-    return joined
+        added = [F.coalesce("_lead.stale", F.lit(False)).alias("stale")]
+    first = F.min(F.when(F.col("_lead_of").isNotNull(), F.struct(*order)))
+    chosen = visits.join(lead, qualifies, "left").groupBy(*visits.columns).agg(first.alias("_lead"))
+    return chosen.select(*visits.columns, *(F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS), *added)

@@ -108,12 +108,6 @@ def latest_paid_dates(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA)
     return agg.select("visitor_id", F.when(F.col("_undated") == 0, F.col("_max")).alias("visit_date"))
 
 
-def first_paid_dates(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
-    """Per visitor: the date of the earliest dated paid visit."""
-    dated = paid_visits(sessions, media).where(F.col("visit_date").isNotNull())
-    return dated.groupBy("visitor_id").agg(F.min("visit_date").alias("visit_date"))
-
-
 def rank_visits_spread(visits: DataFrame, order: list[Column], name: str = "rn") -> DataFrame:
     """Number each visitor's rows 1, 2, ... in ``order``, which must start
     with ``visit_date`` descending, NULLs first.

@@ -20,7 +20,6 @@ from adtrail.operators.ordering import top_n
 from adtrail.operators.visits import (
     VISIT_TAGS,
     earliest_first,
-    first_paid_dates,
     first_paid_visits,
     first_per_visitor,
     join_per_visitor,
@@ -61,7 +60,7 @@ def last_paid_click(
     ``inclusive``), else NULL lead columns."""
     visits = last_paid_visits(sessions, media)
     rule = AT_OR_AFTER if inclusive else AFTER
-    return _report_columns(attach_lead(visits, leads, rule, latest_paid_dates(sessions, media)))
+    return _report_columns(attach_lead(visits, leads, rule))
 
 
 def attribution_inclusive(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
@@ -76,7 +75,7 @@ def attribution_non_stale(sessions: DataFrame, leads: DataFrame, media: tuple[st
     one without leads stays with NULL lead columns.  ``visit_day`` is the
     midnight of the visit and a missing amount is 0."""
     visits = last_paid_visits(sessions, media)
-    chosen = attach_lead(visits, leads, NON_STALE, latest_paid_dates(sessions, media)).where(~F.col("stale"))
+    chosen = attach_lead(visits, leads, NON_STALE).where(~F.col("stale"))
     return chosen.select(
         "visitor_id",
         midnight("visit_date").alias("visit_day"),
@@ -95,7 +94,7 @@ def first_paid_click(sessions: DataFrame, leads: DataFrame, media: tuple[str, ..
     """First-touch attribution: the earliest dated paid visit of each visitor
     and the earliest lead at or after it."""
     visits = first_paid_visits(sessions, media)
-    return _report_columns(attach_lead(visits, leads, AT_OR_AFTER, first_paid_dates(sessions, media)))
+    return _report_columns(attach_lead(visits, leads, AT_OR_AFTER))
 
 
 def last_paid_visit(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
@@ -203,7 +202,7 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame, media: tuple[str,
     """Distinct leads not credited by the inclusive attribution, with the
     reason: ``no_paid_visit``, ``before_last_visit`` or ``other_lead_chosen``."""
     visits = last_paid_visits(sessions, media)
-    chosen = attach_lead(visits, leads, AT_OR_AFTER, latest_paid_dates(sessions, media)).select(
+    chosen = attach_lead(visits, leads, AT_OR_AFTER).select(
         F.col("visitor_id").alias("_vid"),
         F.col("visit_date").alias("_last_visit"),
         F.col("lead_id").alias("_chosen"),

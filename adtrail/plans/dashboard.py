@@ -16,7 +16,6 @@ from adtrail.functions.ratios import rounded_ratio
 from adtrail.functions.rules import has_payment
 from adtrail.plans.campaigns import cost_per_visitor_of
 from adtrail.plans.spend import total_ad_spend
-from adtrail.plans.traffic import channel_count, visit_totals
 
 
 def funnel_conversion_of(funnel: DataFrame) -> DataFrame:
@@ -73,6 +72,20 @@ def lead_totals(leads: DataFrame) -> DataFrame:
     )
 
 
+def visit_figures(sessions: DataFrame) -> DataFrame:
+    """channel_count and the visit totals from one pass over the visits.
+
+    Visits are counted per source and visitor first, so the distinct counts
+    work on those few rows.
+    """
+    pairs = sessions.groupBy("source", "visitor_id").agg(F.count("visitor_id").alias("_visits"))
+    return pairs.agg(
+        F.count_distinct("source").alias("channel_count"),
+        F.coalesce(F.sum("_visits"), F.lit(0)).alias("count_all"),
+        F.count_distinct("visitor_id").alias("count_distinct"),
+    )
+
+
 KPI_COLUMNS = (
     "channel_count",
     "count_all",
@@ -98,8 +111,7 @@ def dashboard_kpis(
     campaign table; pass stored copies so all figures come from one read.
     """
     parts = [
-        channel_count(sessions),
-        visit_totals(sessions),
+        visit_figures(sessions),
         lead_totals(leads),
         total_ad_spend(ads),
         funnel_conversion_of(funnel),

@@ -67,3 +67,21 @@ def test_stored_reports_plans(spark, small_dir):
         plan = plan_text(df)
         for word in FORBIDDEN:
             assert word not in plan
+
+
+def test_attribution_reads_the_visits_once(spark, small_dir):
+    from adtrail.plans.attribution import attribution_non_stale, last_paid_click
+    from adtrail.sources.tables import load_inputs
+
+    i = load_inputs(spark, small_dir)
+    for attributed in (last_paid_click(i.sessions, i.leads), attribution_non_stale(i.sessions, i.leads)):
+        plan = attributed._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("/sessions.parquet") == 1
+        assert plan.count("Exchange hashpartitioning") <= 2  # the visits and the leads
+
+
+def test_figures_of_visits_read_them_once(spark, small_dir):
+    from adtrail.plans.dashboard import visit_figures
+    from adtrail.sources.tables import load_inputs
+
+    assert plan_text(visit_figures(load_inputs(spark, small_dir).sessions)).count("/sessions.parquet") == 1
