@@ -9,15 +9,20 @@ which encoding it may have, and a battery of tests judges it:
 - the number of runs in the lower and upper half of the alphabet,
 - the correlation of neighbouring characters.
 
-A secret passes all three.  Short ordinary strings may pass as well, so the
-uniformity figure is also held against what written language of that length
-gives.  Among all candidates of like length and encoding, only so many are
-reported that the expected share of ordinary ones stays below a limit
-(Benjamini-Hochberg).  All of it runs as Spark SQL functions.
+A secret passes all three.  Short ordinary strings may pass as well, so three
+figures of the same kinds are also held against what words and identifiers of
+that length give: how evenly characters occur, how many runs of digits, words
+and capitals there are, and how often consonants are neighbours.  Together they
+give the chance of such a string in ordinary text.  Among all candidates of
+like length and encoding, only so many are reported that the expected share of
+ordinary ones stays below a limit (Benjamini-Hochberg).  All of it runs as
+Spark SQL functions.
 """
 
 from __future__ import annotations
 
+from math import pi, sqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +49,16 @@ ENCODINGS = (
     (r"^[A-Za-z0-9]+$", DIGITS + UPPER + LOWER, 0.06),
     (r"", DIGITS + UPPER + LOWER + "+/_-", 0.055),
 )
+#: Characters by kind: digits, capital and small vowels and consonants, signs.
+KINDS_OF_CHARS = str.maketrans(
+    DIGITS + UPPER + LOWER + "+/_-",
+    "0" * 10 + "".join("A" if char in "AEIOUY" else "B" for char in UPPER) + "".join("a" if char in "aeiouy" else "b" for char in LOWER) + "____",
+)
+#: Where a run ends, over kinds of characters.  A capital belongs to the word it starts, and signs separate words.
+RUN_END = r"0(?=[ABab])|[ab](?=[0AB])|[AB](?=0)"
+LETTER_PAIR, CONSONANT_PAIR = r"[ABab](?=[ABab])", r"[Bb](?=[Bb])"
+#: Share of neighbours in ordinary identifiers between which a run ends, and of letter pairs without a vowel.
+ORDINARY_RUN_ENDS, ORDINARY_CONSONANTS = 0.16, 0.3
 #: A candidate fails a randomness test below this probability.
 RANDOM_LEVEL = 0.001
 #: Expected share of ordinary strings among those reported.
@@ -86,6 +101,28 @@ def either_side(z: Column) -> Column:
     return 2 * below(-F.abs(z))
 
 
+def above(z: Column) -> Column:
+    """Probability that a standard normal value exceeds ``z``, never too small (Birnbaum's bound); 0.5 below 0."""
+    z = F.greatest(z, F.lit(0.0))
+    return sqrt(2 / pi) * F.exp(-z * z / 2) / (z + F.sqrt(z * z + 8 / pi))
+
+
+def neighbour_gaps(alphabet: str) -> tuple[float, float]:
+    """How far random strings exceed ordinary ones in run ends and consonant pairs.
+
+    In standard deviations of ordinary text for one pair of neighbours.
+    """
+    kinds = alphabet.translate(KINDS_OF_CHARS)
+    digits, upper, lower = (sum(kind in own for kind in kinds) / len(kinds) for own in ("0", "AB", "ab"))
+    letters = upper + lower
+    ends = 2 * digits * letters + upper * lower
+    consonants = (sum(kind in "Bb" for kind in kinds) / len(kinds) / letters) ** 2 if letters else 0.0
+    return tuple(
+        max(share - ordinary, 0.0) * weight / sqrt(ordinary * (1 - ordinary))
+        for share, ordinary, weight in ((ends, ORDINARY_RUN_ENDS, 1.0), (consonants, ORDINARY_CONSONANTS, letters))
+    )
+
+
 def by_encoding(string: Column, value) -> Column:
     """``value(alphabet, repeat rate, number)`` of the narrowest encoding that fits ``string``."""
     chosen = value(*ENCODINGS[-1][1:], len(ENCODINGS) - 1)
@@ -98,7 +135,8 @@ def judged(candidates: DataFrame) -> DataFrame:
     """``candidates`` (column ``string``) with ``encoding``, ``random`` and ``p``.
 
     ``random`` tells whether no test speaks against a random string; ``p`` is
-    the chance of such an even string in written language.
+    the chance that ordinary text gives a string as even and mixed.  Its three
+    figures count by how well each tells random strings of that encoding.
     """
     string, n = F.col("string"), F.length("string")
     symbols = F.array(*map(F.lit, DIGITS + UPPER + LOWER + "+/_-"))
@@ -108,6 +146,9 @@ def judged(candidates: DataFrame) -> DataFrame:
         "k": by_encoding(string, lambda alphabet, rate, number: F.lit(float(len(alphabet)))),
         "rate": by_encoding(string, lambda alphabet, rate, number: F.lit(rate)),
         "squares": F.aggregate(symbols, F.lit(0.0), lambda total, symbol: total + F.pow(n - F.length(F.replace(string, symbol, F.lit(""))), F.lit(2.0))),
+        "kinds": F.translate(string, "".join(map(chr, KINDS_OF_CHARS)), "".join(map(chr, KINDS_OF_CHARS.values()))),
+        "run_gap": by_encoding(string, lambda alphabet, rate, number: F.lit(neighbour_gaps(alphabet)[0])),
+        "consonant_gap": by_encoding(string, lambda alphabet, rate, number: F.lit(neighbour_gaps(alphabet)[1])),
         "halves": by_encoding(string, lambda alphabet, rate, number: F.translate(string, alphabet, "0" * (len(alphabet) // 2) + "1" * (len(alphabet) - len(alphabet) // 2))),
         "codes": F.transform(F.filter(F.split(string, ""), lambda char: char != ""), lambda char: F.ascii(char).cast("double")),
     })
@@ -127,9 +168,16 @@ def judged(candidates: DataFrame) -> DataFrame:
     )
     serial_z = lagged / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
     uniform = below(-(chi - free) / F.sqrt(2 * free)) >= RANDOM_LEVEL
+    pairs, letter_pairs = n - 1, F.regexp_count("kinds", F.lit(LETTER_PAIR))
+    deviation = F.sqrt(2 * (free + 2 * excess))
+    even_z = (free + excess - chi) / deviation
+    mixed_z = (F.regexp_count("kinds", F.lit(RUN_END)) - ORDINARY_RUN_ENDS * pairs) / F.sqrt(ORDINARY_RUN_ENDS * (1 - ORDINARY_RUN_ENDS) * pairs)
+    consonant_z = (F.regexp_count("kinds", F.lit(CONSONANT_PAIR)) - ORDINARY_CONSONANTS * letter_pairs) / F.sqrt(ORDINARY_CONSONANTS * (1 - ORDINARY_CONSONANTS) * F.greatest(letter_pairs, F.lit(1)))
+    weights = (excess / deviation, F.col("run_gap") * F.sqrt(pairs), F.col("consonant_gap") * F.sqrt(pairs))
+    ordinary_z = sum(weight * z for weight, z in zip(weights, (even_z, mixed_z, consonant_z), strict=True)) / F.sqrt(sum(weight * weight for weight in weights))
     tested = counted.withColumn("mean", mean).withColumns({
         "random": uniform & (either_side(runs_z) >= RANDOM_LEVEL) & (either_side(serial_z) >= RANDOM_LEVEL),
-        "p": below((chi - free - excess) / F.sqrt(2 * (free + 2 * excess))),
+        "p": above(ordinary_z),
     })
     return tested.select(*candidates.columns, "encoding", "random", "p")
 
