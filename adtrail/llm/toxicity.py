@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.texts import records
 
 #: Most documents of one grade in the training sample.
-SAMPLE_PER_GRADE = 1200
+SAMPLE_PER_GRADE = 2000
 #: Lengths of word beginnings used as features beside whole words.
 PREFIXES = (3, 4, 5, 6)
 #: Features enter the fit if they go with the grade by so many standard deviations, the strongest first.
@@ -64,6 +64,21 @@ class SeverityModel:
         return float(above.sum()), grade, grade > 0
 
 
+@dataclass
+class Sample:
+    """Graded documents and how often features occur in them.
+
+    Occurrence ``i`` says that document ``row[i]`` has feature
+    ``features[at[i]]`` ``counts[i]`` times, ``MOST_COUNTED`` at most.
+    """
+
+    grades: np.ndarray
+    features: np.ndarray
+    row: np.ndarray
+    at: np.ndarray
+    counts: np.ndarray
+
+
 def ordinal_fit(x: np.ndarray, grades: np.ndarray, penalty: float = PENALTY, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
     """Weights and increasing thresholds of the cumulative-link model.
 
@@ -99,8 +114,13 @@ def ordinal_fit(x: np.ndarray, grades: np.ndarray, penalty: float = PENALTY, ste
     return weights, thresholds
 
 
-def training_sample(docs: DataFrame, grades: DataFrame, id_col: str, text_col: str, per_grade: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Grade, feature hashes and counts of at most ``per_grade`` documents a grade."""
+def training_sample(docs: DataFrame, grades: DataFrame, id_col: str, text_col: str, per_grade: int) -> Sample | None:
+    """At most ``per_grade`` documents a grade, None without graded ones.
+
+    Features of fewer than ``LEAST_DOCUMENTS`` of them never enter the fit.
+    Most features are that rare, so they are dropped before the rest is
+    collected.
+    """
     graded = grades.select(F.col(id_col).alias("id"), F.col("grade").cast("int")).dropna()
     known = [row["grade"] for row in graded.groupBy("grade").count().orderBy("grade").collect()]
     chosen = None
@@ -108,39 +128,53 @@ def training_sample(docs: DataFrame, grades: DataFrame, id_col: str, text_col: s
         part = graded.filter(F.col("grade") == grade).orderBy(F.xxhash64("id"), "id").limit(per_grade)
         chosen = part if chosen is None else chosen.unionByName(part)
     if chosen is None:
-        return []
+        return None
 
-    @F.arrow_udf("features binary, counts binary")
+    @F.arrow_udf("array<struct<feature: bigint, n: int>>")
     def counted(texts: pa.Array) -> pa.Array:
-        features, counts = [], []
+        ends, features, counts = [0], [], []
         for text in texts.to_pylist():
             found = Counter()
             for word, n in Counter(WORDS.findall((text or "").lower())).items():
                 for feature in features_of(word):
                     found[feature] += n
-            features.append(np.fromiter(found, np.int64, len(found)).tobytes())
-            counts.append(np.fromiter(found.values(), np.int32, len(found)).tobytes())
-        return pa.StructArray.from_arrays([pa.array(features, pa.binary()), pa.array(counts, pa.binary())], ["features", "counts"])
+            features += found
+            counts += (min(n, MOST_COUNTED) for n in found.values())
+            ends.append(len(features))
+        found = pa.StructArray.from_arrays([pa.array(features, pa.int64()), pa.array(counts, pa.int32())], ["feature", "n"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = texts.select("id", "grade", counted("text").alias("found")).select("id", "grade", "found.*").collect()
-    return [(row["grade"], np.frombuffer(row["features"], np.int64), np.frombuffer(row["counts"], np.int32)) for row in sorted(rows, key=lambda row: (row["id"], row["grade"], len(row["features"])))]
-
-
-def split_by_amount(sample: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:
+    document = F.array(F.struct(F.lit(None).cast("long").alias("feature"), F.col("grade").alias("n")))  # lists the documents under no feature
+    found = texts.select("grade", counted("text").alias("found"), F.monotonically_increasing_id().alias("row")).select("row", F.inline(F.concat(document, "found")))
+    by_feature = found.groupBy("feature").agg(F.collect_list("row").alias("rows"), F.collect_list("n").alias("counts"))
+    table = by_feature.filter((F.size("rows") >= LEAST_DOCUMENTS) | F.col("feature").isNull()).toArrow().sort_by("feature").combine_chunks()
+    if not len(table):
+        return None
+    rows, counts = (table[name].combine_chunks() for name in ("rows", "counts"))
+    sizes = rows.value_lengths().to_numpy()
+    rows, counts = rows.flatten().to_numpy(), counts.flatten().to_numpy()
+    n_entries = len(rows) - sizes[-1]  # NULL is sorted last
+    order = np.argsort(rows[n_entries:])
+    places, levels = rows[n_entries:][order], counts[n_entries:][order].astype(np.int64)
+    row, at = np.searchsorted(places, rows[:n_entries]), np.repeat(np.arange(len(sizes) - 1), sizes[:-1])
+    order = np.lexsort((at, row))
+    return Sample(levels, table["feature"].slice(0, len(sizes) - 1).to_numpy(), row[order], at[order], counts[:n_entries][order])
+
+
+def split_by_amount(sample: Sample) -> np.ndarray:
     """Grades of the sample; where it has only 0 and 1, the heavier half of grade 1 becomes 2.
 
     Heavier means more occurrences of features that several documents of
     grade 1 and none of grade 0 have.
     """
-    grades = np.array([grade for grade, _, _ in sample], np.int64)
+    grades = sample.grades.copy()
     if set(grades) != {0, 1}:
         return grades
-    in_clean = np.unique(np.concatenate([features for grade, features, _ in sample if grade == 0]))
-    in_toxic, n = np.unique(np.concatenate([features for grade, features, _ in sample if grade == 1]), return_counts=True)
-    telling = np.setdiff1d(in_toxic[n >= LEAST_DOCUMENTS], in_clean)
-    amount = np.array([np.minimum(counts[np.isin(features, telling)], MOST_COUNTED).sum() for _, features, counts in sample])
     toxic = grades == 1
+    in_clean, in_toxic = (np.bincount(sample.at[chosen[sample.row]], minlength=len(sample.features)) for chosen in (~toxic, toxic))
+    telling = ((in_toxic >= LEAST_DOCUMENTS) & (in_clean == 0))[sample.at]
+    amount = np.bincount(sample.row[telling], sample.counts[telling], len(grades))
     grades[toxic & (amount > np.median(amount[toxic]))] = 2
     return grades
 
@@ -152,19 +186,18 @@ def fit(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_col: st
     with one grade only, the model finds everything clean.
     """
     sample = training_sample(docs, grades, id_col, text_col, per_grade)
-    if len({grade for grade, _, _ in sample}) < 2:
+    if sample is None or len(set(sample.grades)) < 2:
         return SeverityModel({}, np.array([50.0]))
     levels = split_by_amount(sample)
-    features, at, documents = np.unique(np.concatenate([features for _, features, _ in sample]), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sample)), [len(features) for _, features, _ in sample])
-    value = np.log1p(np.minimum(np.concatenate([counts for _, _, counts in sample]), MOST_COUNTED))
+    features, at, row = sample.features, sample.at, sample.row
+    value = np.log1p(sample.counts)
     pull = np.bincount(at, value * (levels - levels.mean())[row], len(features)) / np.sqrt(np.bincount(at, value * value, len(features)) * levels.var())
-    telling = np.flatnonzero((documents >= LEAST_DOCUMENTS) & (pull > LEAST_PULL))
+    telling = np.flatnonzero(pull > LEAST_PULL)
     chosen = telling[np.argsort(-pull[telling], kind="stable")][:FEATURES]
     column = np.full(len(features), -1)
     column[chosen] = np.arange(len(chosen))
     used = column[at] >= 0
-    x = np.zeros((len(sample), len(chosen)), np.float32)
+    x = np.zeros((len(levels), len(chosen)), np.float32)
     x[row[used], column[at[used]]] = value[used]
     weights, thresholds = ordinal_fit(x, levels)
     return SeverityModel({int(features[chosen[k]]): float(weights[k] ) for k in np.flatnonzero(weights)}, thresholds)

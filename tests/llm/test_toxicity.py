@@ -40,6 +40,18 @@ def test_unseen_documents(spark):
     assert np.mean([row["toxic"] == (truth[row["doc_id"]][1] > 0) for row in grade_toxicity(frame(spark, unseen), again).collect()]) > 0.98
 
 
+def test_rare_insults_count(spark):
+    choice = random.Random(8)
+    rows = []
+    for k in range(4000):  # made up: of the toxic half, 1 in 143 has only the rare invented insult
+        insult = "" if k % 2 == 0 else "vexlorp" if k // 2 % 143 == 0 else choice.choice(STEMS)
+        rows.append((k, f"{sentence(choice, 12)} {insult}", None, None, None))
+    model = fit(frame(spark, rows), spark.createDataFrame([(k, k % 2) for k in range(4000)], "doc_id long, grade int"))
+    unseen = [(k, f"{sentence(choice, 12)} {'vexlorp' if k % 2 else ''}", None, None, None) for k in range(100)]
+    found = grade_toxicity(frame(spark, unseen), model).collect()
+    assert np.mean([row["toxic"] == (row["doc_id"] % 2 == 1) for row in found]) > 0.95
+
+
 def test_fit_finds_the_shared_weight():
     choice = np.random.default_rng(3)
     x = choice.random((4000, 2))
