@@ -34,6 +34,9 @@ SHOUTED = re.compile(r"[!?]{2,}$|[#*$%&<>]{2,}")
 MOST_MARKS = 0.2
 #: Lines of this many words need a sentence mark somewhere.
 UNBROKEN_WORDS = 60
+#: So many lines in a row, each of few words and characters and without any mark of a sentence, are a menu.
+MENU_LINES, ENTRY_WORDS, ENTRY_CHARS = 4, 4, 30
+CLAUSE_END = re.compile(r"[.!?…。！？;:,，、]")
 #: Share of the text (characters in words) that may go with failing lines.
 MOST_LOST = 0.5
 WINDOW = 5
@@ -56,6 +59,19 @@ def line_fails(line: str, words: list[str]) -> bool:
     return n >= UNBROKEN_WORDS and not SENTENCE_END.search(line)
 
 
+def menu_lines(lines: list[tuple[str, list[str]]]) -> set[int]:
+    """Places of the lines that form menus with one entry a line; blank lines do not end a menu."""
+    found, run = set(), []
+    for at, (line, words) in enumerate([*lines, (".", ["."])]):
+        if words and len(words) <= ENTRY_WORDS and len(line.strip()) <= ENTRY_CHARS and not CLAUSE_END.search(line):
+            run.append(at)
+        elif words:
+            if len(run) >= MENU_LINES:
+                found.update(run)
+            run = []
+    return found
+
+
 def repeated_words(words: list[str]) -> int:
     """Words inside windows of five words that the text holds twice or more."""
     windows = list(zip(*(words[k:] for k in range(WINDOW)), strict=False))
@@ -74,15 +90,16 @@ def judge(text: str | None) -> tuple:
     """The fields of ``FIELDS`` for one text; NULL counts as empty."""
     kept_lines, seen = [], set()
     words, word_chars, lost, n_dup_lines = [], 0, 0, 0
-    for line in (text or "").split("\n"):
-        own = WORDS.findall(line)
+    lines = [(line, WORDS.findall(line)) for line in (text or "").split("\n")]
+    menus = menu_lines(lines)
+    for at, (line, own) in enumerate(lines):
         if own:
             chars = sum(map(len, own))
             word_chars += chars
             words += own
             n_dup_lines += line in seen
             seen.add(line)
-            if line_fails(line, own):
+            if at in menus or line_fails(line, own):
                 lost += chars
                 continue
         kept_lines.append(line)

@@ -37,5 +37,14 @@ def test_lines_fall_before_documents(spark):
     assert found[1]["clean_text"] == PROSE
 
 
+def test_menus_with_one_entry_a_line(spark):
+    menu = "Home\nAbout us\n\nOur products\nNews\nJobs and careers\nContact\nSite map"
+    verse = "The river ran,\nthe mill stood still.\nNobody came,\nnobody will."
+    texts = [menu, verse, f"{menu}\n{PROSE}\n{PROSE[::-1]}"]
+    found = {row["doc_id"]: row for row in clean_lines(frame(spark, [(k, text, None, None, None) for k, text in enumerate(texts)])).collect()}
+    assert [found[k]["kept"] for k in range(3)] == [False, True, True]
+    assert found[1]["clean_text"] == verse and found[2]["clean_text"].strip() == f"{PROSE}\n{PROSE[::-1]}"
+
+
 def test_empty_table(spark):
     assert clean_lines(frame(spark, [])).collect() == []
