@@ -34,6 +34,8 @@ STEPS = 300
 EM_ROUNDS = 200
 #: The rules are strict: each objects to at most such a share of good texts.
 FALSE_ALARMS = 0.002
+#: Words in a block whose variety is taken.
+BLOCK = 200
 #: Distinct words whose features a task remembers.
 REMEMBERED = 400_000
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +106,19 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS
     return good
 
 
+def variety(words: list[str]) -> float:
+    """Mean share of distinct words in blocks of ``BLOCK`` words over the whole text.
+
+    Blocks of one size make long and short texts comparable.  The last block
+    reaches back to be full and counts by the words it adds.
+    """
+    n = len(words)
+    if n <= BLOCK:
+        return len(set(words)) / max(n, 1)
+    distinct = sum(len(set(words[end - BLOCK : end])) for end in range(BLOCK, n + 1, BLOCK))
+    return (distinct + len(set(words[-BLOCK:])) * (n % BLOCK) / BLOCK) / n
+
+
 class Shapes(dict):
     """The hashed shape of a word: runs of letters by case, digits and signs as they are."""
 
@@ -122,7 +137,7 @@ class Shapes(dict):
         counts = Counter(map(self.__getitem__, words))
         counts[0] = sum(one == following for one, following in pairwise(words))
         counts[1] = sum(one == later for one, later in zip(words, words[2:], strict=False))
-        counts[2] = len(set(words[:200])) * n / max(len(words[:200]), 1) if words else 0
+        counts[2] = variety(words) * n
         counts[3] = n if not words else 0
         return np.fromiter(counts, np.int64, len(counts)), np.sqrt(np.fromiter(counts.values(), float, len(counts)) / n)
 

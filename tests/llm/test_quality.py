@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from adtrail.llm.quality import BAD, GOOD, N_RULES, NONE, posteriors, score_quality, vote_table
+from adtrail.llm.quality import BAD, GOOD, N_RULES, NONE, posteriors, score_quality, variety, vote_table
 from tests.llm.samples import documents, frame
 
 
@@ -33,6 +33,13 @@ def test_junk_scores_low(spark):
     assert np.mean([(row["weak_label"] > 0.5) == good[row["doc_id"]] for row in found]) > 0.95
 
 
+def test_variety_covers_the_whole_text():
+    prose = [f"word{k % 150}" for k in range(200)]
+    assert variety(prose) == variety(prose * 30) == 0.75
+    assert abs(variety(prose + ["one", "two", "three", "four"] * 500) - (150 + 2000 * 0.02) / 2200) < 1e-9
+    assert variety([]) == 0 and variety(["one"]) == 1
+
+
 def test_odd_rows(spark):
     rows = documents() * 2 + [(None, "No id here.", None, None, None)]
     found = score_quality(frame(spark, rows)).collect()
