@@ -12,6 +12,7 @@ automaton of bounded size, and a task loads one at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ WINDOW = 13
 BLOCK_WORDS = 100_000
 #: Covered share of a text, in percent, from which it counts as contaminated.
 COVERAGE_PERCENT = 5
+#: A run of so many covered words (two windows) is cut out even of a text that is not contaminated.
+SPAN_WORDS = 2 * WINDOW
 #: Lower-cases A-Z, keeps digits, letters and everything beyond ASCII, and blanks the rest.
 FOLD = bytes(
     byte + 32 if 0x41 <= byte <= 0x5A else byte if byte >= 0x80 or 0x30 <= byte <= 0x39 or 0x61 <= byte <= 0x7A else 0x20
@@ -124,6 +127,14 @@ class ItemAutomaton:
                         items |= found
 
 
+def long_runs(hit: bytearray, least: int = SPAN_WORDS) -> bytearray:
+    """``hit`` with only its runs of at least ``least`` marked words."""
+    runs = bytearray(len(hit))
+    for run in re.finditer(b"\x01{%d,}" % least, hit):
+        runs[run.start() : run.end()] = run[0]
+    return runs
+
+
 def without_hits(text: bytes, hit: bytearray) -> str:
     """The text without the hit words and what stands between them."""
     folded, kept, at, start = text.translate(FOLD), [], 0, 0
@@ -162,9 +173,9 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str, block_words: int)
 def matches(text: Column, items: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW, coverage_percent: int = COVERAGE_PERCENT, with_text: bool = True, block_words: int = BLOCK_WORDS) -> Column:
     """What ``text`` shares with the items: a struct of ``FIELDS``.
 
-    ``clean_text`` is the text with its hit passages cut out where they cover
-    at least ``coverage_percent`` of the words, and the text unchanged
-    otherwise.
+    ``clean_text`` is the text with its hit passages cut out: all of them where
+    they cover at least ``coverage_percent`` of the words, and otherwise those
+    of at least ``SPAN_WORDS`` words.
     """
     spark = items.sparkSession
     blocks = [spark.sparkContext.broadcast(block) for block in item_blocks(items, item_id_col, item_text_col, block_words)]
@@ -187,7 +198,7 @@ def matches(text: Column, items: DataFrame, item_id_col: str = "item_id", item_t
             columns = {"n_words": [len(own) for own in words], "n_hit": n_hit, "item_ids": [sorted(own) for own in found]}
             if with_text:
                 columns["clean_text"] = [
-                    without_hits(text, hit) if n and 100 * n >= coverage_percent * len(hit) else text and text.decode()
+                    without_hits(text, hit if 100 * n >= coverage_percent * len(hit) else long_runs(hit)) if n else text and text.decode()
                     for text, hit, n in zip(raw, hits, n_hit, strict=True)
                 ]
             yield records(columns, fields)

@@ -32,10 +32,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` without those of which benchmark passages cover a twentieth or more."""
+    """``docs`` without those of which benchmark passages cover a twentieth or more.
+
+    Long passages are cut out of the others, whose ``n_chars`` follows.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = packed(docs, found=decontamination.matches(F.col("text"), items, with_text=False))
-    return unpacked(found.filter(~decontamination.is_contaminated("found")), docs)
+    found = packed(docs, found=decontamination.matches(F.col("text"), items))
+    text = F.col("found.clean_text")
+    n_chars = F.when(text.eqNullSafe(F.col("row.text")), F.col("row.n_chars")).otherwise(F.length(text))
+    cleaned = found.filter(~decontamination.is_contaminated("found")).select("row", text.alias("text"), n_chars.cast(docs.schema["n_chars"].dataType).alias("n_chars"))
+    return unpacked(cleaned, docs, "text", "n_chars").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,6 +62,14 @@ def test_passages_are_cut_out(spark):
     assert {row["doc_id"]: row["clean_text"] for row in found} == {0: "Before it: ! After it.", 1: "", 2: texts[2], 3: texts[3], 4: None}
 
 
+def test_long_passages_leave_long_texts(spark):
+    item = " ".join(f"word{k}" for k in range(400))
+    text = f"{'before ' * 5000}{item}{' after' * 5000}"
+    table = spark.createDataFrame([(1, item)], "item_id long, text string")
+    row = find_contamination(frame(spark, [(1, text, None, None, None)]), table).first()
+    assert not row["contaminated"] and row["n_hit"] == 400 and row["clean_text"] == text.replace(item, "")
+
+
 def test_no_items_and_no_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert not any(row["contaminated"] for row in find_contamination(frame(spark, documents()), none).collect())

@@ -9,6 +9,15 @@ from tests.llm.test_toxicity import graded
 PASSAGE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi"
 
 
+def test_long_passages_are_cut_out_of_kept_documents(spark, tmp_path):
+    item = " ".join(f"word{k}" for k in range(40))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, [(1, f"{'before ' * 1000}{item}", "en", "a", 7000 + len(item)), (2, "Nothing here.", "en", "a", 13)])
+    found = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, "before " * 1000, "en", "a", 7000), (2, "Nothing here.", "en", "a", 13)]
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     graded_rows, grades = graded(300, 4)
     rows = [(row[0], row[1], "en", f"s{row[0] % 3}", None) for row in graded_rows]
