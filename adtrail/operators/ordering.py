@@ -37,7 +37,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     numbered = keyed.join(F.broadcast(offsets), "_pid", "inner")
-    return numbered.select((F.col("_row") + F.col("_offset") + 1).cast("int").alias(name), *df.columns)
+    return numbered.select((F.col("_row") + F.col("_offset") + 1).alias(name), *df.columns)
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, name: str = "position") -> DataFrame:
