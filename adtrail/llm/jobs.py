@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm import decontamination, line_rules, mixing, near_duplicates, quality, repeated_passages, secrets, sharding, token_counts, toxicity
+from adtrail.llm import decontamination, infilling, line_rules, manifest, mixing, near_duplicates, quality, repeated_passages, secrets, sharding, token_counts, toxicity
 from adtrail.llm.texts import word_count
 
 #: Tokens a training sequence holds.
@@ -96,3 +96,31 @@ def token_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under the byte-level BPE tokenizer in ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(documents(spark, data_dir), tokenizer, TOKEN_LIMIT)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the manifest, with a check that altered documents are noticed.
+
+    Documents whose id has a CRC-32 divisible by 7 are checked with one
+    character too many, the others as they are.
+    """
+    docs, n_chars = documents(spark, data_dir), F.col("n_chars")
+    altered = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 0
+    leaf = lambda chars: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), chars, F.col("text"))
+    leaves = docs.select("doc_id", "lang", leaf(n_chars).alias("leaf"), F.when(altered, leaf(n_chars + 1)).alias("altered"))
+    proven = manifest.add_proofs(leaves)
+    siblings = F.array_join(F.transform("proof", lambda step: step["digest"]), "")
+    checked = proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.fold(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(documents(spark, data_dir))
+    rebuilt = infilling.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256")
+    )
