@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm import decontamination, infilling, line_rules, manifest, mixing, near_duplicates, quality, repeated_passages, secrets, sharding, token_counts, toxicity
+from adtrail.llm import decontamination, infilling, line_rules, manifest, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, sharding, token_counts, toxicity
 from adtrail.llm.texts import word_count
 
 #: Tokens a training sequence holds.
@@ -124,3 +124,16 @@ def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return made.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256")
     )
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+    of = lambda kind_no: F.filter("found", lambda span: span["kind_no"] == kind_no)
+    plain = F.filter("found", lambda span: span["kind_no"] < 4)
+    return found.select(
+        "doc_id",
+        *(F.size(of(number)).cast("long").alias(f"n_{personal_data.KINDS[number]}") for number in range(4)),
+        F.sha2(personal_data.listed(plain), 256).alias("base_sha256"),
+        personal_data.listed(F.col("found")).alias("spans"),
+    )
