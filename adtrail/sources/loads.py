@@ -1,10 +1,9 @@
 """Load jobs: raw exports into validated, partitioned tables.
 
-Each load reads every file of an export against the declared schema (all
-file footers are checked, so one odd file fails the load), writes the rows
-unchanged to a target that must not exist yet, and reports how many rows
-were read and written.  Both counts come
-from Parquet footers, so they cost no extra pass over the data.
+Each load checks every file of an export against the declared schema, so one
+odd file fails the load.  It then writes the rows unchanged to a target that
+must not exist yet and reports how many rows were read and written.  Both
+counts come from Parquet footers, so they cost no extra pass over the data.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ def load_sessions(spark: SparkSession, source: str, target: str) -> LoadResult:
     Values are kept byte for byte: no trimming, case folding or
     de-duplication.  Visits without a date land in the default partition.
     """
-    raw = read_table(spark, source, SESSIONS_SCHEMA, "sessions", merge_schema=True)
+    raw = read_table(spark, source, SESSIONS_SCHEMA, "sessions", every_file=True)
     read_rows = raw.count()
     raw.withColumn("visit_day", to_day("visit_date")).write.mode("errorifexists").partitionBy("visit_day").parquet(target)
     return _finish(spark, read_rows, target, [f.name for f in SESSIONS_SCHEMA.fields], "sessions")
@@ -56,7 +55,7 @@ def load_sessions(spark: SparkSession, source: str, target: str) -> LoadResult:
 
 def load_leads(spark: SparkSession, source: str, target: str) -> LoadResult:
     """Load the CRM lead export unchanged (lead ids stay text)."""
-    raw = read_table(spark, source, LEADS_SCHEMA, "leads", merge_schema=True)
+    raw = read_table(spark, source, LEADS_SCHEMA, "leads", every_file=True)
     read_rows = raw.count()
     raw.write.mode("errorifexists").parquet(target)
     return _finish(spark, read_rows, target, [f.name for f in LEADS_SCHEMA.fields], "leads")
@@ -67,7 +66,7 @@ def load_ad_spend(
 ) -> LoadResult:
     """Load each platform's spend export into one table partitioned by
     ``platform``; repeated rows and cross-platform copies stay."""
-    frames = [read_table(spark, s, ADS_SCHEMA, f"{p} ads", merge_schema=True) for p, s in zip(platforms, sources, strict=True)]
+    frames = [read_table(spark, s, ADS_SCHEMA, f"{p} ads", every_file=True) for p, s in zip(platforms, sources, strict=True)]
     read_rows = sum(f.count() for f in frames)
     tag_platforms(frames, platforms).write.mode("errorifexists").partitionBy("platform").parquet(target)
     columns = ["platform", *[f.name for f in ADS_SCHEMA.fields]]
