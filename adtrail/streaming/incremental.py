@@ -1,27 +1,28 @@
 """Last-paid-click attribution maintained batch by batch.
 
-Each batch of new visits and leads is first landed below the state folder
-(one folder per table and batch, rewritten if the batch is replayed).  Only
-visitors that appear in the batch can change, so their attribution is
-recomputed from their full landed history and swapped into the stored
-table; every other visitor's row is carried over unchanged.  A newer paid
-visit, a late older visit or an earlier qualifying lead therefore all
-correct the visitor's row, and the table after each batch equals the
-attribution over all rows received so far.
+The stored attribution is the state: it has each visitor's latest paid visit.
+A batch is merged into it visitor by visitor.  The latest of the stored visit
+and the batch's own is the latest over all rows received so far, so old
+visits are never read again.  Leads are different: a newer visit can make
+another lead the right one.  They are few and are kept, and those of the
+visitors a batch touches are read.  Every other visitor's row is carried
+over unchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtrail.functions.rules import PAID_MEDIA, is_paid
+from adtrail.functions.rules import PAID_MEDIA
 from adtrail.operators.funnel import daily_funnel
 from adtrail.operators.spend import daily_spend_union
+from adtrail.operators.visits import VISIT_TAGS, last_paid_visits
 from adtrail.plans.attribution import last_paid_click
 from adtrail.plans.campaigns import join_daily_spend
-from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
+from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA
 from adtrail.streaming.versioned import AttemptFolders, VersionedTable
 
 ATTRIBUTION_DDL = (
@@ -32,7 +33,7 @@ ATTRIBUTION_DDL = (
 
 
 class Landing:
-    """Raw rows received so far, one attempt folder per table and batch."""
+    """Leads and spend received so far, one attempt folder per table and batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,36 +58,41 @@ class IncrementalAttribution:
 
     ``inclusive`` picks the lead rule: at or after the visit (the daily
     reports) or strictly after it (the analysts' attribution table).
+    ``keep`` is how many of its own table versions a running instance leaves
+    in place, see :class:`VersionedTable`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inclusive: bool = False, media: tuple[str, ...] = PAID_MEDIA):
+    def __init__(
+        self, spark: SparkSession, root: str, inclusive: bool = False, media: tuple[str, ...] = PAID_MEDIA, keep: int | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.inclusive = inclusive
         self.media = media
         self.landing = Landing(spark, f"{self.root}/landing")
-        self.table = VersionedTable(spark, f"{self.root}/attribution", spark.createDataFrame([], ATTRIBUTION_DDL).schema)
+        self.table = VersionedTable(spark, f"{self.root}/attribution", spark.createDataFrame([], ATTRIBUTION_DDL).schema, keep)
 
     def processed(self) -> list[int]:
         """Batch ids whose result is published."""
         return self.table.versions()
 
     def apply(self, batch_id: int, sessions: DataFrame, leads: DataFrame) -> DataFrame:
-        """Land one batch and publish the attribution over all batches so far."""
-        self.landing.write("sessions", sessions, batch_id)
+        """Merge one batch and publish the attribution over all batches so far."""
         self.landing.write("leads", leads, batch_id)
-        paid_ids = sessions.where(is_paid("medium", self.media)).select("visitor_id")
-        touched = paid_ids.unionByName(leads.select("visitor_id")).distinct()
+        previous = self.table.latest(before=batch_id)
+        new_visits = last_paid_visits(sessions, self.media)
+        touched = new_visits.select("visitor_id").unionByName(leads.select("visitor_id")).distinct()
 
         def only_touched(df: DataFrame) -> DataFrame:
             return df.join(touched, df["visitor_id"].eqNullSafe(touched["visitor_id"]), "left_semi")
 
-        hist_sessions = only_touched(self.landing.history("sessions", SESSIONS_SCHEMA, batch_id))
-        hist_leads = only_touched(self.landing.history("leads", LEADS_SCHEMA, batch_id))
-        recomputed = last_paid_click(hist_sessions, hist_leads, inclusive=self.inclusive, media=self.media)
-        previous = self.table.latest(before=batch_id)
+        known_visits = only_touched(previous).select(
+            "visitor_id", "visit_date", *(F.col(f"utm_{tag}").alias(tag) for tag in VISIT_TAGS)
+        )
+        all_leads = only_touched(self.landing.history("leads", LEADS_SCHEMA, batch_id))
+        merged = last_paid_click(known_visits.unionByName(new_visits), all_leads, inclusive=self.inclusive, media=self.media)
         kept = previous.join(touched, previous["visitor_id"].eqNullSafe(touched["visitor_id"]), "left_anti")
-        return self.table.commit(kept.unionByName(recomputed), batch_id)
+        return self.table.commit(kept.unionByName(merged), batch_id)
 
     def run(self, batches: Iterable[tuple[int, DataFrame, DataFrame]]) -> DataFrame | None:
         """Apply batches in order, skipping those already published, so a
@@ -99,6 +105,16 @@ class IncrementalAttribution:
         return self.table.latest()
 
 
+def in_batches(frames: list[DataFrame], batches: int) -> Iterator[tuple[int, ...]]:
+    """Cut stored tables into ``batches`` numbered batches, to build up a state from them in bounded steps.
+
+    A row's batch is a hash of all its values, so the batches are of like size
+    and each row is in exactly one, whatever its date.
+    """
+    for number in range(batches):
+        yield number, *(df.where(F.pmod(F.xxhash64(*df.columns), F.lit(batches)) == number) for df in frames)
+
+
 class IncrementalCampaignDaily:
     """Keeps the daily campaign table current under ``root``.
 
@@ -107,12 +123,12 @@ class IncrementalCampaignDaily:
     landed spend, and the report is published as a new complete version.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.attribution = IncrementalAttribution(spark, f"{self.root}/state", inclusive=True)
+        self.attribution = IncrementalAttribution(spark, f"{self.root}/state", inclusive=True, keep=keep)
         self.landing = Landing(spark, f"{self.root}/spend")
-        self.table = VersionedTable(spark, f"{self.root}/report")
+        self.table = VersionedTable(spark, f"{self.root}/report", keep=keep)
 
     def apply(
         self, batch_id: int, sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame, ya_ads: DataFrame

@@ -6,7 +6,7 @@ folder's ``_SUCCESS`` marker, so a reader choosing the highest published
 version never sees a partly written table.  Publishing a version that is
 already published (a replayed batch) keeps the published copy; an attempt
 that died half-way is left untouched and a new attempt is written beside
-it.  Nothing is ever deleted.
+it.  By default nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ class AttemptFolders:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: list[str] = []
 
     def _fs(self):
         jvm = self.spark._jvm
@@ -53,17 +54,37 @@ class AttemptFolders:
             return existing
         target = f"{self.root}/{number:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
+        self.written.append(target)
         return target
 
+    def forget(self, keep: int) -> None:
+        """Delete the files of the attempts that this instance wrote, but for the newest ``keep``.
+
+        The ``_SUCCESS`` markers stay, so the numbers still count as complete.
+        """
+        jvm, _, fs = self._fs()
+        while len(self.written) > keep:
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.written.pop(0))):
+                if status.getPath().getName() != "_SUCCESS":
+                    fs.delete(status.getPath(), True)
+
 
 class VersionedTable:
-    """A table under ``root`` whose versions are numbered by batch id."""
+    """A table under ``root`` whose versions are numbered by batch id.
+
+    With ``keep`` (at least 2, as a version is built from the one before), a
+    version that this instance wrote goes once ``keep`` newer ones are
+    published.  Readers that may take longer than that need a larger number.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None, keep: int | None = None):
+        if keep is not None and keep < 2:
+            raise ValueError(f"keep must be at least 2, got {keep}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.folders = AttemptFolders(spark, root)
+        self.keep = keep
 
     def versions(self) -> list[int]:
         """Published version numbers, ascending."""
@@ -89,4 +110,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         """Publish ``df`` as ``version`` and return the published table."""
-        return self.spark.read.parquet(self.folders.write(df, version))
+        published = self.folders.write(df, version)
+        if self.keep is not None:
+            self.folders.forget(self.keep)
+        return self.spark.read.parquet(published)

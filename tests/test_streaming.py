@@ -12,7 +12,7 @@ import pytest
 from adtrail.plans import attribution, campaigns, spend, traffic
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from adtrail.streaming import reports
-from adtrail.streaming.incremental import IncrementalAttribution
+from adtrail.streaming.incremental import IncrementalAttribution, in_batches
 from tests import edge_tables as edge
 
 SPLITS = 3
@@ -162,3 +162,35 @@ def test_half_written_attempt_is_left_alone(spark):
     assert state.processed() == [0]
     again = state.apply(0, sessions, leads)
     _same(again, result)
+
+
+def test_old_visits_are_not_kept_and_old_versions_go(spark):
+    import os
+
+    sessions, leads, _ = edge.frames(spark)
+    root = tempfile.mkdtemp(prefix="retention-", dir="/tmp")
+    state = IncrementalAttribution(spark, root, keep=2)
+    batches = list(in_batches([sessions, leads], 4))
+    assert sum(visits.count() for _, visits, _ in batches) == sessions.count()
+    _same(state.run(batches), attribution.last_paid_click(sessions, leads))
+    # The state holds leads and attribution tables, no visits.
+    assert sorted(os.listdir(root)) == ["attribution", "landing"] and os.listdir(f"{root}/landing") == ["leads"]
+    with_files = [name for name in sorted(os.listdir(f"{root}/attribution")) if any(file.endswith(".parquet") for file in os.listdir(f"{root}/attribution/{name}"))]
+    assert [int(name.split("-")[0]) for name in with_files] == [2, 3]
+    # Every batch still counts as processed, so a restart has nothing to do.
+    restarted = IncrementalAttribution(spark, root, keep=2)
+    assert restarted.processed() == [0, 1, 2, 3]
+    _same(restarted.run(batches), attribution.last_paid_click(sessions, leads))
+
+
+def test_a_late_visit_and_an_earlier_lead_correct_the_row(spark):
+    # Made-up batches: the newest visit comes first, its lead and an even earlier lead follow.
+    visit = lambda at, source: ("a", edge.ts(f"2024-02-{at:02d} 10:00:00"), None, source, "cpc", "x", "c")
+    lead = lambda number, at: (number, "a", edge.ts(f"2024-02-{at:02d} 00:00:00"), 5, None, 141)
+    batches = [([visit(5, "vk")], [lead("1", 9)]), ([visit(3, "old")], [lead("2", 4)]), ([], [lead("3", 7)]), ([visit(8, "new")], []), ([visit(10, "last")], [])]
+    state = IncrementalAttribution(spark, tempfile.mkdtemp(prefix="late-", dir="/tmp"))
+    seen = []
+    for number, (visits, leads) in enumerate(batches):
+        [row] = state.apply(number, spark.createDataFrame(visits, SESSIONS_SCHEMA), spark.createDataFrame(leads, LEADS_SCHEMA)).collect()
+        seen.append((row["utm_source"], row["lead_id"]))
+    assert seen == [("vk", "1"), ("vk", "1"), ("vk", "3"), ("new", "1"), ("last", None)]
