@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adtrail.operators.visits import last_paid_visits
 from adtrail.plans import attribution as attr
 from adtrail.plans import campaigns as camp
+from adtrail.plans import cleaning
 from adtrail.plans import dashboard as dash
+from adtrail.plans import maturity
 from adtrail.plans import quality as qual
 from adtrail.plans import spend as spend_plans
 from adtrail.plans import timing as tim
@@ -26,7 +28,7 @@ from adtrail.plans import estimates as est
 from adtrail.sources import export as csv_io
 from adtrail.sources import loads
 from adtrail.sources.tables import load_inputs, table_path
-from adtrail.tables import store_table
+from adtrail.tables import name_dataset, store_table
 from adtrail.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -34,13 +36,13 @@ log = logging.getLogger(__name__)
 
 def last_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-paid-click attribution (lead strictly after the visit), stored."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads", every_file=True)
     return store_table(spark, attr.last_paid_click(i.sessions, i.leads), "last_paid_click")
 
 
 def attribution_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution counting a lead at the visit's instant, stored for reuse."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return store_table(spark, attr.attribution_inclusive(i.sessions, i.leads), "attribution_inclusive")
 
 
@@ -48,7 +50,7 @@ def attribution_non_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest paid visit with the visitor's earliest lead not older than it (a lead without date
     counts as not older, but ranks after dated ones).
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.attribution_non_stale(i.sessions, i.leads)
 
 
@@ -56,25 +58,25 @@ def first_paid_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch attribution: the earliest dated paid visit of each visitor and the earliest lead at
     or after it.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.first_paid_click(i.sessions, i.leads)
 
 
 def last_paid_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's latest paid visit (ties broken by all four tags) and their number of paid visit rows."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions")
     return attr.last_paid_visit(i.sessions)
 
 
 def paid_visit_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid visit row numbered per visitor from newest to oldest."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions")
     return attr.paid_visit_rank(i.sessions)
 
 
 def paid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid visit row with its tags renamed; repeated rows stay."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions")
     return attr.paid_sessions(i.sessions)
 
 
@@ -82,7 +84,7 @@ def attribution_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors whose chosen lead differs between the strict and the inclusive time rule (only leads at
     the visit's exact instant differ).
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.attribution_rule_diff(i.sessions, i.leads)
 
 
@@ -90,13 +92,13 @@ def stale_lead_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid visitors that campaign economics drops: they have leads, and all of them were created
     before the visitor's latest paid visit.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.stale_lead_visitors(i.sessions, i.leads)
 
 
 def top_attributed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``n`` attributed visitors with the largest lead amounts."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.top_attributed_leads(i.sessions, i.leads)
 
 
@@ -104,7 +106,7 @@ def unattributed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct leads not credited by the inclusive attribution, with the reason: ``no_paid_visit``,
     ``before_last_visit`` or ``other_lead_chosen``.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.unattributed_leads(i.sessions, i.leads)
 
 
@@ -112,13 +114,13 @@ def visits_before_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each visitor with an attributed lead, their visits of any channel up to the lead: total,
     paid, and distinct sources.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.visits_before_lead(i.sessions, i.leads)
 
 
 def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily funnel of the inclusive attribution, before spend is joined."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return camp.funnel_of(i.sessions, i.leads).select(
         "visit_date", "utm_source", "utm_medium", "utm_campaign",
         "visitors_count", "leads_count", "purchases_count", "revenue",
@@ -207,7 +209,7 @@ def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of attributed visitors who left a lead and of leads that became purchases, over daily
     funnel rows, rounded half up to cents from the exact quotient; NULL on a zero divisor.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return dash.funnel_conversion_of(camp.funnel_of(i.sessions, i.leads))
 
 
@@ -231,22 +233,22 @@ def attributed_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lead row, attributed or not; NULL on an empty table."""
-    return dash.lead_count(load_inputs(spark, data_dir).leads)
+    return dash.lead_count(load_inputs(spark, data_dir, "leads").leads)
 
 
 def purchase_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads that paid something (amount > 0); NULL on an empty table."""
-    return dash.purchase_count(load_inputs(spark, data_dir).leads)
+    return dash.purchase_count(load_inputs(spark, data_dir, "leads").leads)
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all lead amounts, attributed or not."""
-    return dash.total_revenue(load_inputs(spark, data_dir).leads)
+    return dash.total_revenue(load_inputs(spark, data_dir, "leads").leads)
 
 
 def total_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spend of both platforms as one row ``consumption``."""
-    return spend_plans.total_ad_spend(load_inputs(spark, data_dir).ads)
+    return spend_plans.total_ad_spend(load_inputs(spark, data_dir, "ads").ads)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,40 +276,40 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct non-NULL sources over all visits (exact text)."""
-    return traf.channel_count(load_inputs(spark, data_dir).sessions)
+    return traf.channel_count(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def visits_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exact source: visits with a visitor id and distinct visitors."""
-    return traf.visits_by_source(load_inputs(spark, data_dir).sessions)
+    return traf.visits_by_source(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits with a visitor id and distinct visitors over the whole site."""
-    return traf.visit_totals(load_inputs(spark, data_dir).sessions)
+    return traf.visit_totals(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def daily_visits_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar date and exact source: visits, distinct visitors and paid visits (rows with a
     visitor id).
     """
-    return traf.daily_visits_by_source(load_inputs(spark, data_dir).sessions)
+    return traf.daily_visits_by_source(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def organic_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organic visits and distinct organic visitors per calendar date."""
-    return traf.organic_daily_visits(load_inputs(spark, data_dir).sessions)
+    return traf.organic_daily_visits(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def organic_vs_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's pairing of organic counts with ad cost."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "ads")
     return traf.organic_vs_spend(i.sessions, i.ads)
 
 
 def organic_vs_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organic visits per day next to that day's spend over all ads, for dates present on both sides."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "ads")
     return traf.organic_vs_spend_daily(i.sessions, i.ads)
 
 
@@ -315,69 +317,69 @@ def visitor_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor id: visits split into paid, organic and other traffic, with the first and last visit
     time.
     """
-    return traf.visitor_channel_mix(load_inputs(spark, data_dir).sessions)
+    return traf.visitor_channel_mix(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def top_visitors_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``n`` visitor ids with the most visits, their paid visits and their share of all visit rows,
     to spot crawlers and shared cookies.
     """
-    return traf.top_visitors_by_visits(load_inputs(spark, data_dir).sessions)
+    return traf.top_visitors_by_visits(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def leads_by_close_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributed leads (won or not) per calendar date of creation."""
-    i = load_inputs(spark, data_dir)
-    return tim.leads_by_close_date(i.sessions, i.leads)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    return tim.leads_by_close_date(tim.attributed_leads(i.sessions, i.leads))
 
 
 def days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of calendar days from the last paid visit to the lead."""
-    i = load_inputs(spark, data_dir)
-    return tim.days_to_close(i.sessions, i.leads)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    return tim.days_to_close(tim.attributed_leads(i.sessions, i.leads))
 
 
 def days_to_close_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads and the minimum, maximum and mean days to close per campaign."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return tim.days_to_close_by_campaign(i.sessions, i.leads)
 
 
 def revenue_by_lead_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributed leads, purchases and revenue per lead creation date."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return tim.revenue_by_lead_date(i.sessions, i.leads)
 
 
 def daily_spend_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend per platform, day label and exact tags, in one aggregation."""
-    return spend_plans.daily_spend_by_platform(load_inputs(spark, data_dir).ads)
+    return spend_plans.daily_spend_by_platform(load_inputs(spark, data_dir, "ads").ads)
 
 
 def daily_spend_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-platform daily totals merged as a set (SQL ``UNION``)."""
-    return spend_plans.daily_spend_union(load_inputs(spark, data_dir).ads)
+    return spend_plans.daily_spend_union(load_inputs(spark, data_dir, "ads").ads)
 
 
 def spend_union_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days and exact tags with spend on both platforms, both totals, and whether the set merge of the
     daily report keeps only one of them.
     """
-    return spend_plans.spend_union_collisions(load_inputs(spark, data_dir).ads)
+    return spend_plans.spend_union_collisions(load_inputs(spark, data_dir, "ads").ads)
 
 
 def spend_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-period spend per exact tags over both platforms, with the number of distinct days and the
     first and last day.
     """
-    return spend_plans.spend_by_campaign(load_inputs(spark, data_dir).ads)
+    return spend_plans.spend_by_campaign(load_inputs(spark, data_dir, "ads").ads)
 
 
 def visits_with_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit charged with the whole-period spend of the ads carrying its four tags exactly (no
     date condition); unmatched visits are absent.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "ads")
     return spend_plans.visits_with_ad_spend(i.sessions, i.ads)
 
 
@@ -394,18 +396,18 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag values that differ only by case or surrounding spaces."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "ads")
     return qual.tag_case_variants(i.sessions, i.vk_ads, i.ya_ads)
 
 
 def lead_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three purchase flags of every lead row."""
-    return qual.lead_flags(load_inputs(spark, data_dir).leads)
+    return qual.lead_flags(load_inputs(spark, data_dir, "leads").leads)
 
 
 def lead_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, paying leads, revenue and first and last creation per exact (status_id, closing_reason)."""
-    return qual.lead_status_summary(load_inputs(spark, data_dir).leads)
+    return qual.lead_status_summary(load_inputs(spark, data_dir, "leads").leads)
 
 
 def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +429,7 @@ def load_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_last_paid_click_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the attribution as a CSV extract in amount order and return the
     extract read back as text."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     report = attr.last_paid_click(i.sessions, i.leads)
     order = [
         report["amount"].desc_nulls_last(),
@@ -453,19 +455,19 @@ def export_campaign_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_visitors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exact source: visits (exact) and estimated distinct visitors."""
-    return est.approx_visitors_by_source(load_inputs(spark, data_dir).sessions)
+    return est.approx_visitors_by_source(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar date: estimated distinct visitors, all and paid."""
-    return est.approx_daily_unique_visitors(load_inputs(spark, data_dir).sessions)
+    return est.approx_daily_unique_visitors(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def approx_days_to_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: attributed leads and the estimated median and 90th percentile of days from the
     last paid click to the lead.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return est.approx_days_to_close_quantiles(i.sessions, i.leads)
 
 
@@ -473,7 +475,7 @@ def approx_heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor ids holding more than ``share`` of all visit rows, with estimated visit counts, from one
     pass with bounded memory per task.
     """
-    return est.approx_heavy_visitors(load_inputs(spark, data_dir).sessions)
+    return est.approx_heavy_visitors(load_inputs(spark, data_dir, "sessions").sessions)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str):
@@ -547,7 +549,7 @@ def lead_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score held-out leads' chance of a sale; the model is saved."""
     from adtrail.plans.models import lead_purchase_model as fit_and_score
 
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return fit_and_score(spark, i.sessions, i.leads, run_folder(spark, "lead_purchase_model"))
 
 
@@ -555,7 +557,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions and revenue credited to channels by Markov removal effects."""
     from adtrail.plans.journeys import markov_channel_attribution as markov
 
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return markov(spark, i.sessions, i.leads)
 
 
@@ -563,7 +565,7 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     """Attributed revenue split among journey channels by Shapley values."""
     from adtrail.plans.journeys import shapley_channel_attribution as shapley
 
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return shapley(i.sessions, i.leads)
 
 
@@ -571,7 +573,7 @@ def daily_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's daily spend per campaign from the spend history."""
     from adtrail.plans.planning import daily_spend_forecast as forecast
 
-    return forecast(load_inputs(spark, data_dir).ads)
+    return forecast(load_inputs(spark, data_dir, "ads").ads)
 
 
 def campaign_budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,7 +588,7 @@ def campaign_budget_reallocation(spark: SparkSession, data_dir: str) -> DataFram
 
 def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads and revenue per campaign under last-touch and first-touch attribution."""
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.attribution_model_comparison(i.sessions, i.leads)
 
 
@@ -594,5 +596,96 @@ def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads and revenue per campaign when each attributed lead is split evenly over its visitor's
     paid visits up to the lead.
     """
-    i = load_inputs(spark, data_dir)
+    i = load_inputs(spark, data_dir, "sessions", "leads")
     return attr.linear_touch_attribution(i.sessions, i.leads)
+
+
+#: Name under which queries of the session find the daily campaign table.
+DATASET = "dataset"
+
+
+def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the points of every dashboard chart as one stored table.
+
+    The attribution is stored once for all charts.  The daily campaign table
+    is stored and named ``dataset``; the return figures are taken from it by
+    that name, as dashboard queries of the session can.
+    """
+    i = load_inputs(spark, data_dir)
+    attributed = store_table(spark, attr.attribution_inclusive(i.sessions, i.leads), "attribution_inclusive")
+    daily = camp.join_daily_spend(camp.daily_funnel(attributed), spend_plans.daily_spend_union(i.ads))
+    name_dataset(store_table(spark, daily, "campaign_daily"), DATASET)
+    with_lead = attributed.where("lead_id is not null")
+    charts = dash.dashboard_charts(
+        traf.organic_vs_spend_daily(i.sessions, i.ads), tim.leads_by_close_date(with_lead), tim.days_to_close(with_lead), spark.table(DATASET)
+    )
+    return store_table(spark, charts, "dashboard_charts")
+
+
+def organic_spend_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each campaign's daily spend with organic visits up to a week later."""
+    i = load_inputs(spark, data_dir, "sessions", "ads")
+    return traf.organic_spend_correlation(i.sessions, i.ads)
+
+
+def report_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a day's attributed visitors, leads and revenue change until their figures settle."""
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    return maturity.report_maturity(i.sessions, i.leads)
+
+
+def channel_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's channels in order up to their first sale, stored for the channel reports."""
+    from adtrail.plans import journeys
+
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    return store_table(spark, journeys.channel_journeys(journeys.journey_steps(i.sessions, i.leads)), "channel_journeys")
+
+
+def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of channels that lead to sales, with number, revenue and days to the sale."""
+    from adtrail.plans import journeys
+
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    return journeys.conversion_paths(journeys.journey_steps(i.sessions, i.leads))
+
+
+def campaign_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each campaign's attributed revenue first covered its spend."""
+    i = load_inputs(spark, data_dir)
+    return camp.campaign_payback(i.sessions, i.leads, i.ads)
+
+
+def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the visits with clean tags and merged repeats; the unusable ones are stored apart, with the reason."""
+    sessions = load_inputs(spark, data_dir, "sessions").sessions
+    store_table(spark, cleaning.unusable_visits(sessions), "unusable_visits")
+    return store_table(spark, cleaning.clean_visits(sessions), "clean_visits")
+
+
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every landing page, and the leads and revenue of visitors credited to it."""
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    return traf.landing_page_performance(i.sessions, i.leads)
+
+
+#: Batches in which the incremental tables take in stored data.
+BATCHES = 4
+
+
+def attribution_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build up the incremental last-paid-click table from the stored visits and leads, batch by batch."""
+    from adtrail.streaming import incremental
+
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    state = incremental.IncrementalAttribution(spark, run_folder(spark, "attribution_incremental"), keep=2)
+    return state.run(incremental.in_batches([i.sessions, i.leads], BATCHES))
+
+
+def campaign_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build up the incremental daily campaign table from the stored tables, batch by batch."""
+    from adtrail.streaming import incremental
+
+    i = load_inputs(spark, data_dir)
+    state = incremental.IncrementalCampaignDaily(spark, run_folder(spark, "campaign_daily_refresh"), keep=2)
+    return state.run(incremental.in_batches([i.sessions, i.leads, *i.ads], BATCHES))

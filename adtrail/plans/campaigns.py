@@ -9,10 +9,10 @@ keep every unit of spend instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.dates import day_label
+from adtrail.functions.dates import day_label, to_day
 from adtrail.functions.ratios import rounded_ratio, safe_ratio
 from adtrail.operators.funnel import UTM, campaign_funnel, daily_funnel, stack_and_total
 from adtrail.operators.leads import AT_OR_AFTER, attach_lead
@@ -286,3 +286,35 @@ def content_performance(sessions: DataFrame, leads: DataFrame, ads: list[DataFra
     spend = all_spend(ads).groupBy(*keys).agg(F.sum("daily_spent").alias("total_cost"))
     totals = stack_and_total([funnel, spend], keys, ["visitors_count", "leads_count", "revenue", "total_cost"])
     return totals.select(*keys, "visitors_count", "leads_count", "revenue", "total_cost")
+
+
+def campaign_payback(sessions: DataFrame, leads: DataFrame, ads: list[DataFrame]) -> DataFrame:
+    """When each campaign's attributed revenue first covered its spend, and its deepest loss before or after.
+
+    One row per exact tags (NULL is a value) with any spend.  Revenue counts on
+    the day the attributed lead was created, spend on its own day.  A payback
+    stays one even if later spend turns the balance negative again.  The
+    balance runs over one row per campaign and day.
+    """
+    revenue = attribution_inclusive(sessions, leads).where("lead_id is not null").groupBy(*UTM, to_day("created_at").alias("day")).agg(F.sum("amount").alias("revenue"))
+    spend = all_spend(ads).groupBy(*UTM, F.col("campaign_date").alias("day")).agg(
+        F.sum("daily_spent").alias("total_cost"), F.max((F.col("daily_spent") > 0).cast("int")).alias("spent")
+    )
+    days = stack_and_total([revenue, spend], [*UTM, "day"], ["revenue", "total_cost", "spent"])
+    to_date = Window.partitionBy(*UTM).orderBy("day")
+    running = days.select(
+        "*",
+        F.sum(F.col("revenue") - F.col("total_cost")).over(to_date).alias("balance"),
+        F.max("spent").over(to_date).alias("started"),
+    )
+    totals = running.groupBy(*UTM).agg(
+        F.min(F.when(F.col("spent") > 0, F.col("day"))).alias("first_spend_date"),
+        F.sum("total_cost").alias("total_cost"),
+        F.sum("revenue").alias("revenue"),
+        F.min(F.when((F.col("started") > 0) & (F.col("balance") >= 0), F.col("day"))).alias("payback_date"),
+        F.greatest(-F.min("balance"), F.lit(0)).alias("max_deficit"),
+    )
+    return totals.where("first_spend_date is not null").select(
+        *UTM, "first_spend_date", "total_cost", "revenue", "payback_date",
+        F.datediff("payback_date", "first_spend_date").alias("payback_days"), "max_deficit",
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.ratios import rounded_ratio
@@ -119,3 +119,30 @@ def dashboard_kpis(
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.agg(*[F.max(c).alias(c) for c in KPI_COLUMNS])
+
+
+def chart_points(chart: str, series: DataFrame, along: str, measures: list[str]) -> DataFrame:
+    """One row per point of ``series`` and measure, the points numbered by ascending ``along``, NULL last.
+
+    A chart has one point per calendar day or number of days, which bounds the
+    rows that are numbered together.
+    """
+    position = F.row_number().over(Window.partitionBy(F.lit(chart)).orderBy(F.col(along).asc_nulls_last()))
+    values = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")) for name in measures))
+    numbered = series.select(position.alias("position"), F.col(along).cast("string").alias("label"), values.alias("points"))
+    return numbered.select(F.lit(chart).alias("chart"), "position", "label", F.inline("points"))
+
+
+def dashboard_charts(organic: DataFrame, close_dates: DataFrame, close_days: DataFrame, daily: DataFrame) -> DataFrame:
+    """The points of every dashboard chart in display order, in one table.
+
+    ``daily`` is the daily campaign table, which the return figures come from;
+    the other frames are the reports drawn as series.
+    """
+    figures = cost_per_visitor_of(daily).withColumn("nothing", F.lit(None).cast("string"))
+    return reduce(DataFrame.unionByName, [
+        chart_points("organic_vs_spend", organic, "visit_date", ["total_cost", "count_organic"]),
+        chart_points("leads_by_close_date", close_dates, "date_close", ["leads_count"]),
+        chart_points("days_to_close", close_days, "days_close", ["leads_count"]),
+        chart_points("return", figures, "nothing", ["cpu", "income", "profit"]),
+    ])

@@ -1,4 +1,4 @@
-"""Channel journeys and multi-touch attribution.
+"""Channel journeys, the paths that lead to purchases, and multi-touch attribution.
 
 A journey is a visitor's visits in time order, up to their first won lead
 (won by reason 'Успешная продажа' or status 142) when there is one.  A
@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.dates import hour_bucket
+from adtrail.functions.dates import days_between, hour_bucket
 from adtrail.functions.rules import won_sale
 from adtrail.operators.ordering import attach_row
 from adtrail.operators.visits import join_per_visitor
@@ -47,6 +47,81 @@ def conversions(leads: DataFrame) -> DataFrame:
     )
 
 
+#: The channel of visits without a source.
+UNKNOWN = "unknown"
+#: Steps of a journey that are joined to text at once.
+STEPS_AT_ONCE = 1000
+
+
+def first_sales(leads: DataFrame) -> DataFrame:
+    """Per visitor with a sale: ``converted_at`` and ``revenue`` of the first one.
+
+    Leads created at one instant go by lead number, then amount, NULLs last.
+    """
+    sold = leads.where(F.coalesce(won_sale(), F.lit(False)) & F.col("created_at").isNotNull() & F.col("visitor_id").isNotNull())
+    order = F.struct("created_at", F.col("lead_id").isNull().alias("unnumbered"), "lead_id", F.col("amount").isNull().alias("unpaid"), "amount")
+    return sold.groupBy("visitor_id").agg(F.min(order).alias("sale")).select(
+        "visitor_id", F.col("sale.created_at").alias("converted_at"), F.coalesce("sale.amount", F.lit(0)).alias("revenue")
+    )
+
+
+def journey_steps(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each visitor's journey as steps: visits in a row on one channel are one step.
+
+    A journey ends with the visitor's first sale, at ``converted_at`` (NULL
+    without one).  Runs of equal channels are found inside (visitor, hour)
+    groups; one row per visitor and hour then tells whether its first run goes
+    on from the hour before and how many steps came earlier.  A crawler cookie
+    thus spreads over as many tasks as it has hours, and repeated visits are
+    merged before anything is sorted, so an hour stays small.
+    """
+    usable = sessions.where("visitor_id is not null and visit_date is not null")
+    visits = usable.select("visitor_id", "visit_date", F.coalesce(F.lower(F.trim("source")), F.lit(UNKNOWN)).alias("channel")).distinct()
+    journey = join_per_visitor(visits, first_sales(leads), "left").where("converted_at is null or visit_date <= converted_at")
+
+    hour = ["visitor_id", "_hour"]
+    in_order = Window.partitionBy(*hour).orderBy("visit_date", "channel")
+    hourly = journey.withColumn("_hour", hour_bucket("visit_date")).withColumns({
+        "_before": F.lag("channel").over(in_order),
+        "_last": F.last("channel").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    runs = hourly.where("_before is null or _before != channel").withColumn("_run", F.row_number().over(in_order))
+
+    by_hour = Window.partitionBy("visitor_id").orderBy("_hour")
+    hours = runs.groupBy(*hour).agg(
+        F.max(F.when(F.col("_run") == 1, F.col("channel"))).alias("_first"), F.max("_last").alias("_last"), F.count(F.lit(1)).alias("_runs")
+    )
+    continued = F.coalesce(F.lag("_last").over(by_hour) == F.col("_first"), F.lit(False)).cast("int")
+    linked = hours.select(*hour, "_runs", continued.alias("_continued"))
+    steps_before = F.coalesce(F.sum(F.col("_runs") - F.col("_continued")).over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = runs.join(linked.select(*hour, "_continued", steps_before.alias("_steps")), hour).where(F.col("_run") > F.col("_continued"))
+    return placed.select(
+        "visitor_id", (F.col("_steps") + F.col("_run") - F.col("_continued")).alias("step"), "channel", "visit_date", "converted_at", "revenue"
+    )
+
+
+def channel_journeys(steps: DataFrame) -> DataFrame:
+    """The steps of all journeys with whether they ended in a sale and its revenue (0 without one)."""
+    converted = F.col("converted_at").isNotNull().alias("converted")
+    return steps.select("visitor_id", "step", "channel", "visit_date", converted, F.coalesce("revenue", F.lit(0)).alias("revenue"))
+
+
+def conversion_paths(steps: DataFrame) -> DataFrame:
+    """Every sequence of channels that led to a sale: how often, with what revenue, after how many days.
+
+    A journey's steps are joined to text in pieces, which are then joined in
+    order, so no task holds the single steps of a very long journey.
+    """
+    joined = lambda parts, name: F.array_join(F.transform(F.array_sort(F.collect_list(parts)), lambda part: part[name]), " > ")
+    of_journey = [F.min("visit_date").alias("visit_date"), F.max("converted_at").alias("converted_at"), F.max("revenue").alias("revenue")]
+    piece = F.floor((F.col("step") - 1) / STEPS_AT_ONCE).alias("piece")
+    pieces = steps.where("converted_at is not null").groupBy("visitor_id", piece).agg(joined(F.struct("step", "channel"), "channel").alias("path"), *of_journey)
+    journeys = pieces.groupBy("visitor_id").agg(joined(F.struct("piece", "path"), "path").alias("path"), *of_journey)
+    return journeys.groupBy("path").agg(
+        F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue"), F.avg(days_between("converted_at", "visit_date")).alias("avg_days")
+    )
+
+
 def journey_visits(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Dated visits of visitors with an id, cut at the first conversion,
     with ``channel`` and ``converted_at`` (NULL when never converted)."""

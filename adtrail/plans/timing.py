@@ -16,16 +16,16 @@ def attributed_leads(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return attribution_inclusive(sessions, leads).where(F.col("lead_id").isNotNull())
 
 
-def leads_by_close_date(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def leads_by_close_date(attributed: DataFrame) -> DataFrame:
     """Attributed leads (won or not) per calendar date of creation."""
-    return attributed_leads(sessions, leads).groupBy(to_day("created_at").alias("date_close")).agg(
+    return attributed.groupBy(to_day("created_at").alias("date_close")).agg(
         F.count(F.lit(1)).alias("leads_count")
     )
 
 
-def days_to_close(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Histogram of calendar days from the last paid visit to the lead."""
-    return attributed_leads(sessions, leads).groupBy(
+def days_to_close(attributed: DataFrame) -> DataFrame:
+    """Histogram of calendar days from the last paid visit to the attributed lead."""
+    return attributed.groupBy(
         days_between("created_at", "visit_date").alias("days_close")
     ).agg(F.count(F.lit(1)).alias("leads_count"))
 

@@ -72,13 +72,13 @@ def test_campaign_economics(inputs):
 
 def test_timing_reports(inputs):
     sessions, leads, _ = inputs
-    assert rows(timing.leads_by_close_date(sessions, leads)) == [
+    assert rows(timing.leads_by_close_date(timing.attributed_leads(sessions, leads))) == [
         (dt.date(2024, 2, 1), 1),
         (dt.date(2024, 2, 2), 2),
         (dt.date(2024, 2, 5), 1),
     ]
     # 23:50 to 00:10 the next day counts as one calendar day.
-    assert rows(timing.days_to_close(sessions, leads)) == [(0, 2), (1, 1), (3, 1)]
+    assert rows(timing.days_to_close(timing.attributed_leads(sessions, leads))) == [(0, 2), (1, 1), (3, 1)]
 
 
 def test_organic_reports(inputs):

@@ -27,8 +27,9 @@ def test_one_row_per_paid_visitor(inputs):
 
 def test_lead_totals_agree(inputs):
     s, l_ = inputs.sessions, inputs.leads
-    by_date = _total(timing.leads_by_close_date(s, l_), "leads_count")
-    by_days = _total(timing.days_to_close(s, l_), "leads_count")
+    attributed = timing.attributed_leads(s, l_)
+    by_date = _total(timing.leads_by_close_date(attributed), "leads_count")
+    by_days = _total(timing.days_to_close(attributed), "leads_count")
     funnel = _total(campaigns.funnel_of(s, l_), "leads_count")
     revenue_dates = _total(timing.revenue_by_lead_date(s, l_), "leads")
     assert by_date == by_days == funnel == revenue_dates

@@ -15,11 +15,16 @@ STORED = {"last_paid_click", "attribution_inclusive", "campaign_daily", "campaig
           "dashboard_kpis", "input_quality_report"}
 
 
+#: Reports without a SQL statement whose plans are checked all the same.
+WITHOUT_SQL = ["attributed_profit", "campaign_metrics_by_source", "campaign_payback", "conversion_paths", "landing_page_performance",
+               "organic_spend_correlation", "report_maturity", "top_campaign_days", "unmatched_spend"]
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [n for n in refsql.names() if n not in STORED])
+@pytest.mark.parametrize("name", [n for n in refsql.names() if n not in STORED] + WITHOUT_SQL)
 def test_no_product_or_python(spark, small_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, small_dir))
     for word in FORBIDDEN:
