@@ -689,3 +689,50 @@ def campaign_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     i = load_inputs(spark, data_dir)
     state = incremental.IncrementalCampaignDaily(spark, run_folder(spark, "campaign_daily_refresh"), keep=2)
     return state.run(incremental.in_batches([i.sessions, i.leads, *i.ads], BATCHES))
+
+
+def invalid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid clicks of automated visitors and the spend they used up, per campaign; the clicks are stored as evidence."""
+    from adtrail.plans import clicks
+
+    i = load_inputs(spark, data_dir, "sessions", "ads")
+    judged = store_table(spark, clicks.judged_clicks(clicks.clicks(i.sessions)), "judged_clicks")
+    store_table(spark, judged.where("invalid").drop("invalid"), "invalid_clicks")
+    return clicks.invalid_clicks(judged, i.ads)
+
+
+def retargeting_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor lists per ad platform, stored by platform and audience."""
+    from adtrail.plans import clicks
+
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    judged = store_table(spark, clicks.judged_clicks(clicks.clicks(i.sessions)), "judged_clicks")
+    lists = clicks.retargeting_audiences(judged, i.leads)
+    return store_table(spark, lists, "retargeting_audiences", partition_by=["platform", "audience"]).select(*lists.columns)
+
+
+def visitor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning visitors, buyers and revenue by the week and channel of the first visit."""
+    from adtrail.plans import cohorts
+
+    i = load_inputs(spark, data_dir, "sessions", "leads")
+    return cohorts.visitor_cohorts(i.sessions, i.leads)
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps from the CRM's and the platforms' totals to those of the daily campaign report."""
+    from adtrail.plans import reconciliation
+
+    i = load_inputs(spark, data_dir)
+    funnel = store_table(spark, camp.funnel_of(i.sessions, i.leads), "daily_funnel")
+    merged = spend_plans.daily_spend_union(i.ads)
+    daily, unmatched = camp.join_daily_spend(funnel, merged), camp.unmatched_by(merged, funnel)
+    return reconciliation.report_reconciliation(i.sessions, i.leads, i.ads, funnel, daily, merged, unmatched)
+
+
+def creative_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad creatives that bring more or fewer leads per visitor than the rest of their campaign."""
+    from adtrail.plans import creatives
+
+    i = load_inputs(spark, data_dir)
+    return creatives.creative_test(camp.content_performance(i.sessions, i.leads, i.ads))

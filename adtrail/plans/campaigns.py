@@ -181,8 +181,12 @@ def top_campaign_days(sessions: DataFrame, leads: DataFrame, ads: list[DataFrame
 def unmatched_spend(sessions: DataFrame, leads: DataFrame, ads: list[DataFrame]) -> DataFrame:
     """Merged daily spend totals that match no funnel row (same day, tags
     equal ignoring case, NULL matching nothing), so the daily report omits them."""
-    spend = daily_spend_union(ads)
-    funnel = funnel_of(sessions, leads).select(
+    return unmatched_by(daily_spend_union(ads), funnel_of(sessions, leads))
+
+
+def unmatched_by(spend: DataFrame, funnel: DataFrame) -> DataFrame:
+    """The merged ``spend`` totals that match no row of ``funnel``."""
+    funnel = funnel.select(
         F.col("visit_date").alias("_day"),
         F.lower("utm_source").alias("_src"),
         F.lower("utm_medium").alias("_med"),

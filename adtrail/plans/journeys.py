@@ -53,6 +53,11 @@ UNKNOWN = "unknown"
 STEPS_AT_ONCE = 1000
 
 
+def journey_channel(source: str = "source") -> F.Column:
+    """Channel of a visit in journeys: its source trimmed and lower-cased, ``unknown`` without one."""
+    return F.coalesce(F.lower(F.trim(F.col(source))), F.lit(UNKNOWN))
+
+
 def first_sales(leads: DataFrame) -> DataFrame:
     """Per visitor with a sale: ``converted_at`` and ``revenue`` of the first one.
 
@@ -76,7 +81,7 @@ def journey_steps(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     merged before anything is sorted, so an hour stays small.
     """
     usable = sessions.where("visitor_id is not null and visit_date is not null")
-    visits = usable.select("visitor_id", "visit_date", F.coalesce(F.lower(F.trim("source")), F.lit(UNKNOWN)).alias("channel")).distinct()
+    visits = usable.select("visitor_id", "visit_date", journey_channel().alias("channel")).distinct()
     journey = join_per_visitor(visits, first_sales(leads), "left").where("converted_at is null or visit_date <= converted_at")
 
     hour = ["visitor_id", "_hour"]

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import groupby
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -295,3 +297,124 @@ def landing_page_performance(visits, leads) -> list[tuple]:
             len(with_lead), sum(map(realised, with_lead)), sum(lead.amount or 0 for lead in with_lead),
         ))
     return result
+
+
+def judged_clicks(visits) -> list[tuple[Visit, bool]]:
+    """Every distinct paid click and whether some span of less than 24 hours holds it and more than ten in all."""
+    own = defaultdict(list)
+    for click in {visit._replace(landing_page=None) for visit in visits if visit.medium in PAID and visit.visitor_id is not None and visit.visit_date is not None}:
+        own[click.visitor_id].append(click)
+    judged, day = [], dt.timedelta(days=1)
+    for clicks in own.values():
+        clicks.sort(key=lambda click: click.visit_date)
+        invalid = set()
+        for at in range(len(clicks) - 10):
+            if clicks[at + 10].visit_date - clicks[at].visit_date < day:
+                invalid.update(range(at, at + 11))
+        # Clicks at one instant share every span.
+        moments = {clicks[at].visit_date for at in invalid}
+        judged += [(click, click.visit_date in moments) for click in clicks]
+    return judged
+
+
+def invalid_clicks(visits, ads) -> list[tuple]:
+    judged, result = judged_clicks(visits), []
+    for tags in {click[3:6] for click, _ in judged}:
+        own = [(click.visit_date.date(), invalid) for click, invalid in judged if click[3:6] == tags]
+        spent = Counter()
+        for ad in (*ads[0], *ads[1]):
+            if ad[2:5] == tags:
+                spent[ad.campaign_date] += ad.daily_spent
+        days = defaultdict(list)
+        for day, invalid in own:
+            days[day].append(invalid)
+        wasted = sum(spent[day] * sum(found) / len(found) for day, found in days.items())
+        result.append((*tags, len(own), sum(invalid for _, invalid in own), sum(spent.values()), float(wasted)))
+    return result
+
+
+def retargeting_audiences(visits, leads) -> list[tuple]:
+    judged, with_lead = judged_clicks(visits), {lead.visitor_id for lead in leads}
+    automated = {click.visitor_id for click, invalid in judged if invalid}
+    own = defaultdict(list)
+    for click, _ in judged:
+        platform = (click.source or "").strip(" ").lower()
+        if platform in ("vk", "yandex") and click.visitor_id not in automated:
+            own[platform, click.visitor_id].append(click)
+    rows = []
+    for (platform, visitor), clicks in own.items():
+        click = min(clicks, key=lambda one: (-one.visit_date.timestamp(), last(one.campaign)))
+        rows.append((platform, visitor, "exclude" if visitor in with_lead else "retarget", click.visit_date, click.campaign))
+    return rows
+
+
+def visitor_cohorts(visits, leads) -> list[tuple]:
+    monday = lambda moment: moment.date() - dt.timedelta(moment.weekday())
+    channel = lambda visit: "unknown" if visit.source is None else visit.source.strip(" ").lower()
+    own_visits, own_leads = defaultdict(list), defaultdict(list)
+    for visit in visits:
+        if visit.visitor_id is not None and visit.visit_date is not None:
+            own_visits[visit.visitor_id].append((visit.visit_date, channel(visit)))
+    for lead in set(leads):
+        if lead.visitor_id in own_visits and lead.created_at and lead.created_at >= min(own_visits[lead.visitor_id])[0]:
+            own_leads[lead.visitor_id].append(lead)
+    cohorts, rows = defaultdict(list), []
+    for visitor, own in own_visits.items():
+        cohorts[monday(min(own)[0]), min(own)[1]].append(visitor)
+    won = lambda lead: lead.closing_reason == "Успешная продажа" or lead.status_id == 142
+    for (week, name), members in cohorts.items():
+        visited = [{monday(moment) for moment, _ in own_visits[visitor]} for visitor in members]
+        for now in set().union(*visited) | {monday(lead.created_at) for visitor in members for lead in own_leads[visitor]}:
+            so_far = [[lead for lead in own_leads[visitor] if monday(lead.created_at) <= now] for visitor in members]
+            rows.append((
+                week, name, (now - week).days // 7, len(members), sum(now in weeks for weeks in visited), sum(any(map(won, own)) for own in so_far), sum(lead.amount or 0 for own in so_far for lead in own),
+            ))
+    return rows
+
+
+def report_reconciliation(visits, leads, ads) -> list[tuple]:
+    attributed, amount = {visit.visitor_id: (visit, lead) for visit, lead in attribution(visits, leads)}, lambda rows: sum(lead.amount or 0 for lead in rows)
+    distinct = set(leads)
+    unclicked = [lead for lead in distinct if lead.visitor_id is None or lead.visitor_id not in attributed]
+    clicked = distinct - set(unclicked)
+    early = [lead for lead in clicked if not (lead.created_at and attributed[lead.visitor_id][0].visit_date and lead.created_at >= attributed[lead.visitor_id][0].visit_date)]
+    chosen = [lead for _, lead in attributed.values() if lead]
+    other = clicked - set(early) - set(chosen)
+    spend, rows = merged_spend(ads), funnel(attributed.values())
+    repeated_revenue = sum((row[7] or 0) * max(0, sum(matches(row, cost) for cost in spend) - 1) for row in rows)
+    repeated_cost = sum(cost[4] * max(0, sum(matches(row, cost) for row in rows) - 1) for cost in spend)
+    platform, daily = sum(ad.daily_spent for own in ads for ad in own), campaign_daily(visits, leads, ads)
+    merged, unmatched = sum(cost[4] for cost in spend), sum(cost[4] for cost in unmatched_spend(visits, leads, ads))
+    revenue = [amount(leads), amount(distinct) - amount(leads), -amount(unclicked), -amount(early), -amount(other), repeated_revenue, sum(row[8] or 0 for row in daily)]
+    cost = [platform, merged - platform, -unmatched, repeated_cost, sum(row[5] or 0 for row in daily)]
+    assert sum(revenue[:-1]) == revenue[-1] and sum(cost[:-1]) == cost[-1]
+    names = ["crm_total", "repeated_leads", "no_paid_visit", "before_last_visit", "other_lead_chosen", "repeated_by_spend", "report_total"], ["platform_total", "merged", "unmatched", "repeated", "report_total"]
+    return [(side, at, name, value) for side, own, values in zip(("revenue", "cost"), names, (revenue, cost), strict=True) for at, (name, value) in enumerate(zip(own, values, strict=True), 1)]
+
+
+def creative_test(visits, leads) -> list[tuple]:
+    """Fisher's exact test of every creative, with whole-number binomials."""
+    paid = defaultdict(list)
+    for visit in visits:
+        if visit.medium in PAID:
+            paid[visit.visitor_id].append(visit)
+    counts, found = defaultdict(lambda: [0, 0]), {visit.visitor_id: lead for visit, lead in attribution(visits, leads)}
+    for visitor, own in paid.items():
+        visit = min(own, key=lambda one: (*newest_first(one), last(one.content)))
+        if visitor is not None and visit.content is not None:
+            counts[visit[3:7]][0] += 1
+            counts[visit[3:7]][1] += found[visitor] is not None
+    rows = []
+    for key, (visitors, with_lead) in counts.items():
+        n, k = (sum(value[at] for other, value in counts.items() if other[:3] == key[:3]) for at in (0, 1))
+        if n > visitors:
+            ways = {at: comb(k, at) * comb(n - k, visitors - at) for at in range(min(k, visitors) + 1) if visitors - at <= n - k}
+            less, more = (sum(value for at, value in ways.items() if inside(at)) for inside in (lambda at: at <= with_lead, lambda at: at >= with_lead))
+            rows.append((*key, visitors, with_lead, with_lead / visitors, (k - with_lead) / (n - visitors), min(1.0, float(Fraction(2 * min(less, more), comb(n, visitors))))))
+    rows.sort(key=lambda row: row[-1])
+    result, lowest = [], 1.0
+    for rank in range(len(rows), 0, -1):
+        row = rows[rank - 1]
+        lowest = min(lowest, row[-1] * len(rows) / rank)
+        result.append((*row, lowest, "open" if lowest > 0.05 else "better" if row[6] > row[7] else "worse"))
+    return result

@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from adtrail.plans import attribution, campaigns, cleaning, dashboard, journeys, maturity, quality, timing, traffic
+from adtrail.operators.spend import daily_spend_union
+from adtrail.plans import attribution, campaigns, cleaning, clicks, cohorts, creatives, dashboard, journeys, maturity, quality, reconciliation, timing, traffic
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from tests.edge_tables import WON_SALE, day, frames, ts
 
@@ -179,3 +180,56 @@ def test_input_quality_report(spark):
         ("vk_ads", "repeated_rows"): 0, ("vk_ads", "null_utm_campaign"): 1, ("vk_ads", "outside_visits"): 2,
         ("ya_ads", "repeated_rows"): 1, ("ya_ads", "null_utm_campaign"): 0, ("ya_ads", "outside_visits"): 0,
     }
+
+
+def test_invalid_clicks_and_audiences(spark):
+    """Eleven clicks over midnight within a day are invalid, eleven over exactly a day are not."""
+    start = ts("2024-02-01 20:00:00")
+    click = lambda visitor, minutes, source="vk", campaign="a": (visitor, start + dt.timedelta(minutes=minutes), None, source, "cpc", campaign, None)
+    raw = visits(
+        spark, *(click("bot", 30 * at) for at in range(11)), *(click("bot", 30 * at) for at in range(11)), click("bot", 3000),
+        *(click("busy", 144 * at, "yandex", "b") for at in range(11)), click("both", 0), click("both", 5, " VK ", "z"), click("both", 5, "VK", "c"), click("both", 1, "yandex", None), click("other", 1, "google"),
+    )
+    judged = clicks.judged_clicks(clicks.clicks(raw))
+    assert rows(judged.where("invalid").groupBy("visitor_id").count()) == [("bot", 11)]
+    ads = [spark.createDataFrame([(day(f"2024-02-0{at}"), "N", "vk", "cpc", "a", None, 90)], ADS_SCHEMA) for at in (1, 2)] + [spark.createDataFrame([(day("2024-02-09"), "N", "vk", "cpc", "a", None, 7)], ADS_SCHEMA)]
+    got = {tuple(row)[:3]: tuple(row)[3:] for row in clicks.invalid_clicks(judged, ads).collect()}
+    # 8 of 9 clicks on the first day and 3 of 3 on the second were the bot's invalid ones.
+    assert got["vk", "cpc", "a"] == (13, 11, 187, pytest.approx(90 * 8 / 9 + 90)) and got["yandex", "cpc", "b"] == (11, 0, 0, 0.0)
+    leads = spark.createDataFrame([("1", "both", None, None, None, None)], LEADS_SCHEMA)
+    assert rows(clicks.retargeting_audiences(judged, leads)) == sorted([
+        ("vk", "both", "exclude", start + dt.timedelta(minutes=5), "c"), ("yandex", "both", "exclude", start + dt.timedelta(minutes=1), None),
+        ("yandex", "busy", "retarget", start + dt.timedelta(minutes=1440), "b"),
+    ], key=repr)
+
+
+def test_visitor_cohorts(spark):
+    visit = lambda visitor, at, source: (visitor, ts(f"{at} 10:00:00"), None, source, "cpc", None, None)
+    raw = visits(spark, visit("a", "2024-02-04", "VK"), visit("a", "2024-02-05", "google"), visit("b", "2024-01-29", "vk"), visit("b", "2024-01-29", "vk"), visit("c", "2024-02-05", None))
+    lead = lambda visitor, at, amount, status: ("1", visitor, ts(f"{at} 09:00:00"), amount, None, status)
+    leads = spark.createDataFrame([lead("a", "2024-02-20", 5, 142), lead("a", "2024-02-20", 5, 142), lead("a", "2024-02-27", 3, 142), lead("b", "2024-01-29", 100, 142)], LEADS_SCHEMA)
+    week = day("2024-01-29")
+    assert rows(cohorts.visitor_cohorts(raw, leads)) == sorted([
+        (week, "vk", 0, 2, 2, 0, 0),  # b's lead comes before the first visit
+        (week, "vk", 1, 2, 1, 0, 0), (week, "vk", 3, 2, 0, 1, 5), (week, "vk", 4, 2, 0, 1, 8), (day("2024-02-05"), "unknown", 0, 1, 1, 0, 0),
+    ], key=repr)
+
+
+def test_report_reconciliation(inputs):
+    sessions, leads, ads = inputs
+    funnel, merged = campaigns.funnel_of(sessions, leads), daily_spend_union(ads)
+    lines = reconciliation.report_reconciliation(
+        sessions, leads.union(leads.where("lead_id = 'L5'")), ads, funnel, campaigns.join_daily_spend(funnel, merged), merged, campaigns.unmatched_by(merged, funnel)
+    )
+    got = [tuple(row) for row in lines.orderBy("side", "position").collect()]
+    assert [row[3] for row in got if row[0] == "revenue"] == [4300, -900, 0, -1000, -900, 0, 1500]
+    assert [row[3] for row in got if row[0] == "cost"] == [540, -100, -90, 100, 450]
+
+
+def test_creatives_against_their_campaign(spark):
+    assert creatives.chance(10, 1, 24, 12) == pytest.approx(0.0027594561852, rel=1e-6)  # 1 of 10 against 11 of 14
+    assert creatives.chance(5, 0, 10, 0) == 1.0 and creatives.chance(5, 5, 10, 10) == 1.0
+    content = [("vk", "cpc", "a", "x", 1000, 90, 0, 0), ("vk", "cpc", "a", "y", 1000, 30, 0, 0), ("vk", "cpc", "a", None, 9, 9, 0, 0), ("vk", "cpc", None, "x", 50, 2, 0, 0), ("vk", "cpc", None, "z", 50, 3, 0, 0), ("vk", "cpm", "a", "x", 7, 1, 0, 0)]
+    frame = spark.createDataFrame(content, "utm_source string, utm_medium string, utm_campaign string, utm_content string, visitors_count long, leads_count long, revenue long, total_cost long")
+    got = {(row["utm_campaign"], row["utm_content"]): (row["verdict"], round(row["rest_rate"], 3)) for row in creatives.creative_test(frame).collect()}
+    assert got == {("a", "x"): ("better", 0.03), ("a", "y"): ("worse", 0.09), (None, "x"): ("open", 0.06), (None, "z"): ("open", 0.04)}

@@ -19,13 +19,18 @@ EXPECTED = {
     "clean_visits": lambda v, le, ads: brute_force.clean_visits(v),
     "conversion_paths": lambda v, le, ads: brute_force.conversion_paths(v, le),
     "cost_per_visitor": lambda v, le, ads: [brute_force.return_figures(brute_force.campaign_daily(v, le, ads))[:1]],
+    "creative_test": lambda v, le, ads: brute_force.creative_test(v, le),
     "dashboard_charts": brute_force.charts,
     "dashboard_kpis": lambda v, le, ads: [brute_force.kpis(v, le, ads)],
+    "invalid_clicks": lambda v, le, ads: brute_force.invalid_clicks(v, ads),
     "landing_page_performance": lambda v, le, ads: brute_force.landing_page_performance(v, le),
     "organic_spend_correlation": lambda v, le, ads: brute_force.organic_spend_correlation(v, ads),
     "report_maturity": lambda v, le, ads: brute_force.report_maturity(v, le),
+    "report_reconciliation": brute_force.report_reconciliation,
+    "retargeting_audiences": lambda v, le, ads: brute_force.retargeting_audiences(v, le),
     "stream_campaign_daily": brute_force.campaign_daily,
     "unmatched_spend": brute_force.unmatched_spend,
+    "visitor_cohorts": lambda v, le, ads: brute_force.visitor_cohorts(v, le),
 }
 
 
