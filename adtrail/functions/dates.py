@@ -40,3 +40,10 @@ def hour_bucket(ts: Column | str) -> Column:
     increasing with ``ts``; NULL stays NULL."""
     c = _col(ts)
     return F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * F.lit(24) + F.hour(c)
+
+
+def microseconds(ts: Column | str) -> Column:
+    """Microseconds since 1970 of a zone-free timestamp; NULL stays NULL."""
+    c = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), c) + F.minute(c) * 60
+    return hour_bucket(c) * (3600 * 1_000_000) + (seconds * 1_000_000).cast("long")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.dates import midnight
+from adtrail.functions.dates import microseconds, midnight
 from adtrail.functions.rules import PAID_MEDIA, is_paid
 from adtrail.operators.leads import AFTER, AT_OR_AFTER, LEAD_COLUMNS, NON_STALE, attach_lead
 from adtrail.operators.ordering import top_n
@@ -21,7 +21,6 @@ from adtrail.operators.visits import (
     VISIT_TAGS,
     earliest_first,
     first_paid_visits,
-    first_per_visitor,
     join_per_visitor,
     last_paid_visits,
     latest_first,
@@ -99,20 +98,19 @@ def first_paid_click(sessions: DataFrame, leads: DataFrame, media: tuple[str, ..
 
 def last_paid_visit(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """Each visitor's latest paid visit (ties broken by all four tags) and
-    their number of paid visit rows."""
-    paid = paid_visits(sessions, media).select("visitor_id", "visit_date", "source", "medium", "campaign", "content")
-    latest = first_per_visitor(paid, latest_first(content=True))
-    counts = paid.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("paid_visits"))
-    joined = latest.join(counts, latest["visitor_id"].eqNullSafe(counts["visitor_id"]), "inner")
-    return joined.select(
-        latest["visitor_id"],
-        latest["visit_date"],
-        F.col("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"),
-        F.col("campaign").alias("utm_campaign"),
-        F.col("content").alias("utm_content"),
-        "paid_visits",
+    their number of paid visit rows.
+
+    Both come from one aggregate, merged before the shuffle: the latest visit
+    is the smallest sort key, with the time negated and missing tags last.
+    """
+    tags = (*VISIT_TAGS, "content")
+    key = [F.col("visit_date").isNotNull().alias("dated"), (-microseconds("visit_date")).alias("age")]
+    for tag in tags:
+        key += [F.col(tag).isNull().alias(f"no_{tag}"), F.col(tag)]
+    latest = paid_visits(sessions, media).groupBy("visitor_id").agg(
+        F.min(F.struct(*key, "visit_date")).alias("visit"), F.count(F.lit(1)).alias("paid_visits")
     )
+    return latest.select("visitor_id", "visit.visit_date", *(F.col(f"visit.{tag}").alias(f"utm_{tag}") for tag in tags), "paid_visits")
 
 
 def paid_visit_rank(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:

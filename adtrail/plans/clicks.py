@@ -7,10 +7,10 @@ than that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.dates import hour_bucket, to_day
+from adtrail.functions.dates import microseconds, to_day
 from adtrail.functions.rules import PAID_MEDIA
 from adtrail.operators.funnel import UTM
 from adtrail.operators.spend import all_spend
@@ -23,12 +23,6 @@ SPAN = 24 * 3600 * 1_000_000
 PLATFORMS = ("vk", "yandex")
 
 
-def microseconds(moment: str) -> Column:
-    """Microseconds since 1970 of a zone-free timestamp."""
-    seconds = F.date_part(F.lit("SECOND"), F.col(moment)) + F.minute(moment) * 60
-    return hour_bucket(moment) * (3600 * 1_000_000) + (seconds * 1_000_000).cast("long")
-
-
 def clicks(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """The distinct paid visits with a visitor and a time; rows that differ in their page alone are one click."""
     dated = paid_visits(sessions, media).where("visitor_id is not null and visit_date is not null")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.dates import to_day
@@ -12,68 +12,42 @@ from adtrail.functions.rules import PAID_MEDIA, has_payment, won_realised, won_s
 from adtrail.operators.ordering import attach_row
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, as a one-row frame ``rows``."""
+def _counted(df: DataFrame, checks: dict[str, Column], *figures: Column) -> DataFrame:
+    """One row: the rows of ``df`` that meet each check, its ``repeated_rows``, and more ``figures``.
+
+    Equal rows are counted first, so the table is read once for everything.
+    """
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("rows"))
+    met = {"repeated_rows": F.col("_n") - 1} | {name: F.when(check, F.col("_n")) for name, check in checks.items()}
+    return per_row.agg(*(F.coalesce(F.sum(count), F.lit(0)).cast("bigint").alias(name) for name, count in met.items()), *figures)
 
 
-def _check(table: str, check: str, counts: DataFrame) -> DataFrame:
-    return counts.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "rows")
+def _as_rows(table: str, counts: DataFrame, checks: tuple[str, ...]) -> DataFrame:
+    lines = [F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.col(check).alias("rows")) for check in checks]
+    return counts.select(F.inline(F.array(*lines)))
 
 
 def input_quality_report(
     sessions: DataFrame, leads: DataFrame, vk_ads: DataFrame, ya_ads: DataFrame, media: tuple[str, ...] = PAID_MEDIA
 ) -> DataFrame:
     """One row per table and check with the number of rows meeting it."""
-    folded = F.lower(F.trim(F.col("medium")))
-    variant = (~F.col("medium").isin(*media)) & folded.isin(*media)
-    s = sessions.agg(
-        F.count(F.when(F.col("visitor_id").isNull(), 1)).alias("null_visitor_id"),
-        F.count(F.when(F.col("visit_date").isNull(), 1)).alias("null_visit_date"),
-        F.count(F.when(variant, 1)).alias("medium_variant"),
-    )
-    l_ = leads.agg(
-        F.count(F.when(F.col("created_at").isNull(), 1)).alias("null_created_at"),
-        F.count(F.when(F.col("amount").isNull(), 1)).alias("null_amount"),
-    )
-    known = sessions.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
-    unknown = leads.join(known, "visitor_id", "left_anti").agg(F.count(F.lit(1)).alias("rows"))
-
+    missing = lambda *names: {f"null_{name}": F.col(name).isNull() for name in names}
+    variant = (~F.col("medium").isin(*media)) & F.lower(F.trim("medium")).isin(*media)
+    period = [to_day(F.min("visit_date")).alias("_first"), to_day(F.max("visit_date")).alias("_last")]
+    of_sessions = _counted(sessions, missing("visitor_id", "visit_date") | {"medium_variant": variant}, *period)
+    known = sessions.where("visitor_id is not null").select("visitor_id").distinct()
+    unknown = leads.join(known, "visitor_id", "left_anti").agg(F.count(F.lit(1)).alias("unknown_visitor"))
     parts = [
-        _check("sessions", "null_visitor_id", s.select(F.col("null_visitor_id").alias("rows"))),
-        _check("sessions", "null_visit_date", s.select(F.col("null_visit_date").alias("rows"))),
-        _check("sessions", "repeated_rows", _repeated_rows(sessions)),
-        _check("sessions", "medium_variant", s.select(F.col("medium_variant").alias("rows"))),
-        _check("leads", "null_created_at", l_.select(F.col("null_created_at").alias("rows"))),
-        _check("leads", "null_amount", l_.select(F.col("null_amount").alias("rows"))),
-        _check("leads", "repeated_rows", _repeated_rows(leads)),
-        _check("leads", "unknown_visitor", unknown),
+        _as_rows("sessions", of_sessions, ("null_visitor_id", "null_visit_date", "repeated_rows", "medium_variant")),
+        _as_rows("leads", _counted(leads, missing("created_at", "amount")), ("null_created_at", "null_amount", "repeated_rows")),
+        _as_rows("leads", unknown, ("unknown_visitor",)),
     ]
+    outside = (F.col("campaign_date") < F.col("_first")) | (F.col("campaign_date") > F.col("_last"))
     for name, ads in (("vk_ads", vk_ads), ("ya_ads", ya_ads)):
-        outside = _outside(ads, sessions)
-        parts += [
-            _check(name, "repeated_rows", _repeated_rows(ads)),
-            _check(name, "null_utm_campaign", ads.agg(F.count(F.when(F.col("utm_campaign").isNull(), 1)).alias("rows"))),
-            _check(name, "outside_visits", outside),
-        ]
-    report = reduce(DataFrame.unionByName, parts)
-    return report.select("table_name", "check_name", F.col("rows").cast("bigint").alias("rows"))
-
-
-def _outside(ads: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Spend rows dated before the first or after the last visit date.
-
-    Spend rows are counted per date first, the one-row visit date range is
-    attached to those day rows by a bucketed equi-join, and the counts of
-    days outside the range are summed.
-    """
-    per_day = ads.groupBy(F.col("campaign_date").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = sessions.agg(to_day(F.min("visit_date")).alias("_first"), to_day(F.max("visit_date")).alias("_last"))
-    outside = (F.col("_day") < F.col("_first")) | (F.col("_day") > F.col("_last"))
-    return attach_row(per_day, bounds).agg(
-        F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).cast("bigint").alias("rows")
-    )
+        dated = attach_row(ads, of_sessions.select("_first", "_last"))
+        counts = _counted(dated, missing("utm_campaign") | {"outside_visits": outside})
+        parts.append(_as_rows(name, counts, ("repeated_rows", "null_utm_campaign", "outside_visits")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def tag_case_variants(sessions: DataFrame, vk_ads: DataFrame, ya_ads: DataFrame) -> DataFrame:
