@@ -48,3 +48,27 @@ def test_menus_with_one_entry_a_line(spark):
 
 def test_empty_table(spark):
     assert clean_lines(frame(spark, [])).collect() == []
+
+
+def test_prose_and_lists_are_no_menus(spark):
+    recipe = "Pancakes for four\n- 200 g flour\n- 2 eggs\n- milk\n* salt\n- butter\nStir everything and fry it until both sides are brown."
+    plain = "Simple bread\nIngredients:\nFlour\nWater\nYeast\nSalt\nOlive oil\nKnead it all well, let it rest for an hour, then bake it."
+    texts = [
+        "She started a blog in 2010 and never looked back. It is read by many.", "Good design in the city needs patience. It takes many years to grow.", recipe, plain,
+        "2 eggs\n200 g flour\n1 pinch of salt\n100 ml milk\n50 g butter\nMix and fry.",
+    ]
+    found = {row["doc_id"]: row for row in clean_lines(frame(spark, [(k, text, None, None, None) for k, text in enumerate(texts)])).collect()}
+    assert all(found[k]["kept"] and found[k]["clean_text"] == text for k, text in enumerate(texts))
+
+
+def test_lines_of_a_whole_source_are_boilerplate(spark):
+    """Made-up pages of two sites with notices in other languages; one text of the second site has 40 near copies."""
+    notice = "Alle Rechte liegen beim Verlag Beispiel, Nachdruck verboten"
+    own = lambda k: f"Page {k} tells how the {k} mills of that valley were built, by whom, and what became of them."
+    copied = "Diese Zeile steht nur in Kopien eines Textes\n" + own(999)
+    rows = [(k, f"{notice}\n{own(k)}", None, "a", None) for k in range(60)]
+    rows += [(100 + k, f"{copied}\nCopy {k} of it.", None, "b", None) for k in range(40)] + [(200, f"{notice}\n{own(200)}", None, "b", None), (201, f"{notice}\nNothing else here.", None, "a", None)]
+    found = {row["doc_id"]: row for row in clean_lines(frame(spark, rows)).collect()}
+    assert all(found[k]["clean_text"].strip() == own(k) for k in range(60))
+    assert all(found[100 + k]["clean_text"] == f"{copied}\nCopy {k} of it." for k in range(40))
+    assert found[200]["clean_text"] == f"{notice}\n{own(200)}" and not found[201]["kept"]
