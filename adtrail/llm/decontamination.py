@@ -7,7 +7,9 @@ that length reaches a whole window, the covered words are marked.
 
 Benchmarks are small beside a corpus, but nothing limits them: the items are
 split into blocks of at most ``BLOCK_WORDS`` words, each block becomes one
-automaton of bounded size, and a task loads one at a time.
+automaton of bounded size, and a task holds one at a time.  With several
+blocks a task takes in many texts before it goes through the automata, so
+building these costs little beside the search.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from adtrail.llm.texts import records, utf8
 WINDOW = 13
 #: Most words in one automaton (about 1 KB of memory per word).
 BLOCK_WORDS = 100_000
+#: Bytes of text that a task searches with one automaton before it builds the next.
+TEXT_BYTES = 64_000_000
 #: Covered share of a text, in percent, from which it counts as contaminated.
 COVERAGE_PERCENT = 5
 #: A run of so many covered words (two windows) is cut out even of a text that is not contaminated.
@@ -170,12 +174,45 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str, block_words: int)
         yield block
 
 
+def in_chunks(batches: Iterator[list[bytes | None]], least_bytes: int) -> Iterator[list[bytes | None]]:
+    """The texts of ``batches`` in lists of at least ``least_bytes``, but for the last one."""
+    chunk, size = [], 0
+    for texts in batches:
+        chunk += texts
+        size += sum(len(text) for text in texts if text)
+        if size >= least_bytes:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+def search_texts(batches: Iterator[list[bytes | None]], blocks: list, window: int, text_bytes: int = TEXT_BYTES) -> Iterator[tuple[list, list[bytearray], list[set[str]]]]:
+    """Lists of texts with the hit words and found items of each.
+
+    ``blocks`` are broadcast lists of items.  A single automaton is built once
+    and searches every batch as it comes.
+    """
+    only = ItemAutomaton(blocks[0].value if blocks else [], window) if len(blocks) < 2 else None
+    for texts in in_chunks(batches, 0 if only else text_bytes):
+        hits: list[bytearray | None] = [None] * len(texts)
+        found: list[set[str]] = [set() for _ in texts]
+        for automaton in [only] if only else (ItemAutomaton(block.value, window) for block in blocks):
+            for at, text in enumerate(texts):
+                words = words_of(text)
+                if hits[at] is None:
+                    hits[at] = bytearray(len(words))
+                automaton.search(words, hits[at], found[at])
+        yield texts, hits, found
+
+
 def matches(text: Column, items: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW, coverage_percent: int = COVERAGE_PERCENT, with_text: bool = True, block_words: int = BLOCK_WORDS) -> Column:
     """What ``text`` shares with the items: a struct of ``FIELDS``.
 
     ``clean_text`` is the text with its hit passages cut out: all of them where
     they cover at least ``coverage_percent`` of the words, and otherwise those
-    of at least ``SPAN_WORDS`` words.
+    of at least ``SPAN_WORDS`` words.  The driver reads and sends out one block
+    of items at a time.
     """
     spark = items.sparkSession
     blocks = [spark.sparkContext.broadcast(block) for block in item_blocks(items, item_id_col, item_text_col, block_words)]
@@ -183,27 +220,18 @@ def matches(text: Column, items: DataFrame, item_id_col: str = "item_id", item_t
     types = "n_words bigint, n_hit bigint, item_ids array<string>" + ", clean_text string" * with_text
 
     @F.arrow_udf(types)
-    def search_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        only = ItemAutomaton(blocks[0].value, window) if len(blocks) == 1 else None
-        for texts in batches:
-            raw = utf8(texts)
-            words = [words_of(text) for text in raw]
-            hits = [bytearray(len(own)) for own in words]
-            found: list[set[str]] = [set() for _ in words]
-            for block in blocks:
-                automaton = only or ItemAutomaton(block.value, window)
-                for own, hit, items_hit in zip(words, hits, found, strict=True):
-                    automaton.search(own, hit, items_hit)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts, hits, found in search_texts(map(utf8, batches), blocks, window):
             n_hit = [sum(hit) for hit in hits]
-            columns = {"n_words": [len(own) for own in words], "n_hit": n_hit, "item_ids": [sorted(own) for own in found]}
+            columns = {"n_words": [len(hit) for hit in hits], "n_hit": n_hit, "item_ids": [sorted(own) for own in found]}
             if with_text:
                 columns["clean_text"] = [
                     without_hits(text, hit if 100 * n >= coverage_percent * len(hit) else long_runs(hit)) if n else text and text.decode()
-                    for text, hit, n in zip(raw, hits, n_hit, strict=True)
+                    for text, hit, n in zip(texts, hits, n_hit, strict=True)
                 ]
             yield records(columns, fields)
 
-    return search_texts(text)
+    return search(text)
 
 
 def is_contaminated(found: str, coverage_percent: int = COVERAGE_PERCENT) -> Column:
@@ -218,7 +246,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     A NULL or empty text has no words and is clean; so is every text when
     there are no items.  Items without words are ignored, repeated items
     count once per id.  Each row is judged by itself, whatever its id, and
-    other columns are not read.
+    other columns are not read.  An empty table gives an empty one.
     """
     found = docs.select(F.col(id_col), matches(F.col(text_col), items, with_text=with_text).alias("found"))
     return found.select(id_col, "found.*", is_contaminated("found").alias("contaminated"))

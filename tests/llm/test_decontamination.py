@@ -74,3 +74,26 @@ def test_no_items_and_no_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert not any(row["contaminated"] for row in find_contamination(frame(spark, documents()), none).collect())
     assert find_contamination(frame(spark, []), none).collect() == []
+
+
+def test_each_automaton_is_built_once_for_many_batches(monkeypatch):
+    from types import SimpleNamespace
+
+    from adtrail.llm import decontamination
+
+    built = []
+
+    class Counted(decontamination.ItemAutomaton):
+        def __init__(self, items, window):
+            built.append(len(items))
+            super().__init__(items, window)
+
+    monkeypatch.setattr(decontamination, "ItemAutomaton", Counted)
+    item = lambda k: (str(k), [b"w%d" % (k * 20 + at) for at in range(15)])
+    blocks = [SimpleNamespace(value=[item(k)]) for k in range(3)]
+    batches = [[b" ".join(item(k)[1]), None, b"nothing here"] for k in range(3)] * 4
+    for chosen, builds, text_bytes in ((blocks, 3, 10**6), (blocks, 36, 1), (blocks[:1], 1, 1)):
+        built.clear()
+        rows = [row for part in decontamination.search_texts(iter(batches), chosen, 13, text_bytes) for row in zip(*part, strict=True)]
+        assert len(built) == builds and [row[0] for row in rows] == [text for batch in batches for text in batch]
+        assert [row[2] for row in rows[::3]] == [{str(k)} if k < len(chosen) else set() for k in range(3)] * 4
