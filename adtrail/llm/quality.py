@@ -3,8 +3,11 @@
 Several simple rules look at a text and vote good, bad or not at all.  Their
 votes overlap and err in different ways.  Expectation-maximisation estimates
 how each rule votes on good and on bad texts; the data it needs are the
-counts of all vote patterns, a table bounded by the number of rules.  The
-posterior of a document's votes is its weak label.
+counts of all vote patterns in each script, a table bounded by the number of
+rules.  The posterior of a document's votes is its weak label.  Rules are made
+with some writing in mind: Japanese, say, has no spaces and thus very long
+"words".  A rule that objects to most texts in a script does not fit it and
+is not heard there.
 
 A hashed linear scorer is then trained on the weak labels of a bounded sample
 (``SAMPLE``).  It sees the shapes of words instead of the rules' figures and
@@ -31,9 +34,17 @@ SAMPLE = 4000
 DIMENSIONS = 2048
 PENALTY = 1e-4
 STEPS = 300
-EM_ROUNDS = 200
-#: The rules are strict: each objects to at most such a share of good texts.
+#: The rules are strict: where they fit, each objects to at most such a share of good texts.
 FALSE_ALARMS = 0.002
+#: A rule does not fit a script if it objects to such a share of the texts it judges there.
+UNFIT = 0.5
+#: Scripts by the first byte of their characters in UTF-8: Latin, Greek and Cyrillic, Hebrew and
+#: Arabic, Indic and others, Chinese and Japanese, Korean.  Other bytes belong to none.
+FIRST_BYTES = ((0xC3, 0xCA), (0xCD, 0xD5), (0xD6, 0xE0), (0xE0, 0xE2), (0xE3, 0xEA), (0xEA, 0xEE))
+SCRIPT_OF_BYTE = np.full(256, len(FIRST_BYTES))
+for _script, (_first, _end) in enumerate(FIRST_BYTES):
+    SCRIPT_OF_BYTE[_first:_end] = _script
+SCRIPT_OF_BYTE[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 0
 #: Words in a block whose variety is taken.
 BLOCK = 200
 #: Distinct words whose features a task remembers.
@@ -77,22 +88,43 @@ def pattern_of(own: tuple[int, ...]) -> int:
 N_RULES = len(votes("", []))
 
 
+def script_of(text: str) -> int:
+    """The script of most letters in the text; Latin where there are none."""
+    data = np.frombuffer(text.encode(errors="replace"), np.uint8)
+    return int(np.bincount(SCRIPT_OF_BYTE[data], minlength=len(FIRST_BYTES) + 1)[: len(FIRST_BYTES)].argmax())
+
+
+def described_by(text: str, words: list[str]) -> int:
+    """Votes and script of a text as one number."""
+    return pattern_of(votes(text, words)) + 3**N_RULES * script_of(text)
+
+
 def vote_table(patterns: np.ndarray) -> np.ndarray:
     return patterns[:, None] // 3 ** np.arange(N_RULES) % 3
 
 
-def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS) -> np.ndarray:
+def heard(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The vote table without the votes of rules that do not fit a pattern's script."""
+    table, scripts = vote_table(patterns), patterns // 3**N_RULES
+    for script in np.unique(scripts):
+        own = scripts == script
+        objections, agreements = (counts[own] @ (table[own] == vote) for vote in (BAD, GOOD))
+        table[np.ix_(own, objections > UNFIT * (objections + agreements))] = NONE
+    return table
+
+
+def posteriors(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The chance that a text with each vote pattern is good.
 
     Starts from "good unless a rule objects", as most faults trip only one
     rule.  Then it alternates between estimating how often every rule objects
-    to good and to bad texts and the patterns' posteriors.  A rule that
-    abstains says nothing.
+    to good and to bad texts and the patterns' posteriors until they settle.
+    A rule that abstains says nothing.
     """
-    table = vote_table(patterns)
+    table = heard(patterns, counts)
     objects, agrees = (table == BAD).astype(float), (table == GOOD).astype(float)
     good = np.where(objects.any(axis=1), 0.1, 0.9)
-    for _ in range(rounds):
+    while True:
         logs = []
         for share, most in ((good, FALSE_ALARMS), (1 - good, 1.0)):
             weight = share * counts
@@ -100,10 +132,9 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS
             rate = np.minimum((objections + 0.1) / (objections + agreements + 0.2), most)
             logs.append(np.log((weight.sum() + 1) / (counts.sum() + 2)) + objects @ np.log(rate) + agrees @ np.log(1 - rate))
         new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
-        if np.abs(new - good).max(initial=0) < 1e-9:
-            break
+        if np.abs(new - good).max(initial=0) < 1e-6:
+            return new
         good = new
-    return good
 
 
 def variety(words: list[str]) -> float:
@@ -143,11 +174,11 @@ class Shapes(dict):
 
 
 def vote_patterns(text: Column) -> Column:
-    """The rules' votes on ``text`` as one number; NULL counts as empty."""
+    """The rules' votes on ``text`` and its script as one number; NULL counts as empty."""
 
     @F.arrow_udf("int")
     def voted(texts: pa.Array) -> pa.Array:
-        return pa.array([pattern_of(votes(text or "", WORDS.findall(text or ""))) for text in texts.to_pylist()], pa.int32())
+        return pa.array([described_by(text or "", WORDS.findall(text or "")) for text in texts.to_pylist()], pa.int32())
 
     return voted(text)
 
@@ -191,7 +222,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 words = WORDS.findall(text or "")
                 at, values = shapes.features(words)
                 score = float(1 / (1 + np.exp(-np.clip(values @ weights[at] + weights[-1], -50, 50))))
-                columns["weak_label"].append(labels[pattern_of(votes(text or "", words))])
+                columns["weak_label"].append(labels[described_by(text or "", words)])
                 columns["score"].append(score)
                 columns["kept"].append(score >= 0.5)
             yield records(columns, FIELDS)
@@ -209,7 +240,7 @@ def _train(texts: DataFrame, labels: dict[int, float], sample: int) -> np.ndarra
         for text in part.to_pylist():
             words = WORDS.findall(text or "")
             at, values = shapes.features(words)
-            rows.append({"pattern": pattern_of(votes(text or "", words)), "at": at.tobytes(), "share": values.tobytes()})
+            rows.append({"pattern": described_by(text or "", words), "at": at.tobytes(), "share": values.tobytes()})
         return pa.array(rows, pa.struct([("pattern", pa.int32()), ("at", pa.binary()), ("share", pa.binary())]))
 
     rows = texts.join(F.broadcast(chosen), "id").select("id", described("text").alias("found")).select("id", "found.*").collect()

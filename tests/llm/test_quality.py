@@ -33,6 +33,22 @@ def test_junk_scores_low(spark):
     assert np.mean([(row["weak_label"] > 0.5) == good[row["doc_id"]] for row in found]) > 0.95
 
 
+def test_rules_do_not_condemn_a_script(spark):
+    """Made-up Japanese and Russian texts are a part of the documents; junk in any script is still found."""
+    choice = random.Random(8)
+    japanese = lambda n: "".join("".join(choice.choices("川の水は静かに流れ人々が町を歩く春になると花咲いて", k=choice.randrange(12, 40))) + choice.choice(["。", "。\n", "、"]) for _ in range(n))
+    words = {"en": "the river ran past old mill and nobody walked there for years".split(), "ru": "река текла мимо старой мельницы и никто не ходил туда много лет".split()}
+    prose = lambda lang, n: "\n".join(f"{choice.choice(words[lang]).capitalize()} {' '.join(''.join(choice.sample(word, len(word))) for word in choices)}." for choices in (choice.choices(words[lang], k=12) for _ in range(n)))
+    rows, good = [], {}
+    for k in range(600):
+        text = japanese(choice.randrange(5, 60)) if k % 5 == 0 else prose("ru" if k % 5 == 1 else "en", choice.randrange(2, 12))
+        good[k] = k % 7 > 0
+        rows.append((k, text if good[k] else " ".join(text.split()[0][:6] for _ in range(80)), None, None, None))
+    found = {row["doc_id"]: row for row in score_quality(frame(spark, rows)).collect()}
+    assert np.mean([found[k]["kept"] and found[k]["weak_label"] > 0.5 for k in range(600) if good[k] and k % 5 == 0]) > 0.95
+    assert np.mean([found[k]["kept"] == good[k] for k in range(600)]) > 0.95
+
+
 def test_variety_covers_the_whole_text():
     prose = [f"word{k % 150}" for k in range(200)]
     assert variety(prose) == variety(prose * 30) == 0.75
