@@ -28,9 +28,10 @@ from adtrail.llm.texts import records
 SAMPLE_PER_GRADE = 2000
 #: Lengths of word beginnings used as features beside whole words.
 PREFIXES = (3, 4, 5, 6)
-#: Features enter the fit if they go with the grade by so many standard deviations, the strongest first.
+#: Features may enter the fit if they go with the grade by so many standard deviations.
 LEAST_PULL = 3.0
-FEATURES = 3000
+#: The fit starts with so many of them, the strongest; others join when they would get a weight.
+FIRST_FEATURES = 3000
 LEAST_DOCUMENTS = 3
 #: A feature counts up to so many times in a text.
 MOST_COUNTED = 3
@@ -79,6 +80,17 @@ class Sample:
     counts: np.ndarray
 
 
+def score_slopes(score: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How the mean negative log-likelihood changes with each document's score and with each threshold."""
+    cuts = np.r_[-np.inf, thresholds, np.inf]
+    with np.errstate(over="ignore"):
+        upper, lower = (1 / (1 + np.exp(score - cuts[grades + side])) for side in (1, 0))
+    slope_upper, slope_lower = upper * (1 - upper), lower * (1 - lower)
+    chance = np.maximum(upper - lower, 1e-9)
+    by_threshold = np.array([(slope_lower / chance)[grades == k + 1].sum() - (slope_upper / chance)[grades == k].sum() for k in range(len(thresholds))])
+    return (slope_upper - slope_lower) / chance / len(grades), by_threshold / len(grades)
+
+
 def ordinal_fit(x: np.ndarray, grades: np.ndarray, penalty: float = PENALTY, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
     """Weights and increasing thresholds of the cumulative-link model.
 
@@ -96,14 +108,7 @@ def ordinal_fit(x: np.ndarray, grades: np.ndarray, penalty: float = PENALTY, ste
         direction = x.T @ (x @ (direction / max(np.linalg.norm(direction), 1e-12)))
     rate = 2 / (1.1 * np.linalg.norm(direction) / len(x) + 1)
     for _ in range(steps):
-        cuts = np.r_[-np.inf, ahead_thresholds, np.inf]
-        score = (x @ ahead.astype(x.dtype)).astype(float)
-        with np.errstate(over="ignore"):
-            upper, lower = (1 / (1 + np.exp(score - cuts[grades + side])) for side in (1, 0))
-        slope_upper, slope_lower = upper * (1 - upper), lower * (1 - lower)
-        chance = np.maximum(upper - lower, 1e-9)
-        by_score = (slope_upper - slope_lower) / chance / len(x)
-        by_threshold = np.array([(slope_lower / chance)[grades == k + 1].sum() - (slope_upper / chance)[grades == k].sum() for k in range(n_thresholds)]) / len(x)
+        by_score, by_threshold = score_slopes((x @ ahead.astype(x.dtype)).astype(float), ahead_thresholds, grades)
         stepped = ahead - rate * (x.T @ by_score.astype(x.dtype))
         new = np.maximum(stepped - rate * penalty, 0)
         new_thresholds = np.maximum.accumulate(ahead_thresholds - rate * by_threshold + np.arange(n_thresholds) * 1e-6)
@@ -193,14 +198,21 @@ def fit(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_col: st
     value = np.log1p(sample.counts)
     pull = np.bincount(at, value * (levels - levels.mean())[row], len(features)) / np.sqrt(np.bincount(at, value * value, len(features)) * levels.var())
     telling = np.flatnonzero(pull > LEAST_PULL)
-    chosen = telling[np.argsort(-pull[telling], kind="stable")][:FEATURES]
-    column = np.full(len(features), -1)
-    column[chosen] = np.arange(len(chosen))
-    used = column[at] >= 0
-    x = np.zeros((len(levels), len(chosen)), np.float32)
-    x[row[used], column[at[used]]] = value[used]
-    weights, thresholds = ordinal_fit(x, levels)
-    return SeverityModel({int(features[chosen[k]]): float(weights[k] ) for k in np.flatnonzero(weights)}, thresholds)
+    chosen = telling[np.argsort(-pull[telling], kind="stable")][:FIRST_FEATURES]
+    while True:
+        column = np.full(len(features), -1)
+        column[chosen] = np.arange(len(chosen))
+        used = column[at] >= 0
+        x = np.zeros((len(levels), len(chosen)), np.float32)
+        x[row[used], column[at[used]]] = value[used]
+        weights, thresholds = ordinal_fit(x, levels)
+        by_score, _ = score_slopes(x @ weights, thresholds, levels)
+        gain = -np.bincount(at, value * by_score[row], len(features))  # of a first small weight, to be held against its penalty
+        joining = telling[(column[telling] < 0) & (gain[telling] > PENALTY)]
+        if not len(joining):
+            break
+        chosen = np.concatenate((chosen, joining))
+    return SeverityModel({int(features[chosen[k]]): float(weights[k]) for k in np.flatnonzero(weights)}, thresholds)
 
 
 def severity(text: Column, model: SeverityModel) -> Column:
