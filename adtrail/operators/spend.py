@@ -53,11 +53,6 @@ def daily_spend_union(frames: list[DataFrame]) -> DataFrame:
     return daily_spend_by_platform(frames).drop("platform").distinct()
 
 
-def spend_by_tags(frames: list[DataFrame], tags: tuple[str, ...] = SPEND_TAGS) -> DataFrame:
-    """Whole-period spend per exact tags over all platforms (NULL is a value)."""
-    return all_spend(frames).groupBy(*tags).agg(F.sum("daily_spent").alias("total_cost"))
-
-
 def daily_total_spend(frames: list[DataFrame]) -> DataFrame:
     """Spend of all platforms and tags per calendar date."""
     return all_spend(frames).groupBy(F.col("campaign_date").alias("visit_date")).agg(

@@ -10,7 +10,6 @@ from adtrail.operators.spend import (
     all_spend,
     daily_spend_by_platform,
     daily_spend_union,
-    tag_platforms,
 )
 
 CONTENT_TAGS = ("utm_source", "utm_medium", "utm_campaign", "utm_content")
@@ -89,13 +88,7 @@ def visits_with_ad_spend(sessions: DataFrame, ads: list[DataFrame]) -> DataFrame
     )
 
 
-def ad_spend_table(ads: list[DataFrame]) -> DataFrame:
-    """Both platforms' raw spend rows in one frame tagged by ``platform``."""
-    return tag_platforms(ads)
-
-
 __all__ = [
-    "ad_spend_table",
     "daily_spend_by_platform",
     "daily_spend_union",
     "spend_by_ad",

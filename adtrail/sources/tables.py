@@ -62,7 +62,8 @@ def read_table(
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, name)
     if every_file:
-        for file in file_layouts(spark, df).values():
+        layouts = file_layouts(spark, df)
+        for file in layouts.values() if len(layouts) > 1 else ():
             check_schema(spark.read.parquet(file).schema, schema, f"{name}, file {file}")
     return df.select(*[f.name for f in schema.fields])
 
