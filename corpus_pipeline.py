@@ -4,6 +4,10 @@ Toxic documents go, then near duplicates, then documents that hold benchmark
 passages; what is left is mixed to the sources' target weights and packed
 into shards.  Every stage is written as Parquet and read again as the next
 one's input, so each can be repeated by itself.
+
+Missing texts count as empty ones and a missing source as a source of its own.
+Of rows that repeat an id one is left after the second stage; rows without an
+id all stay there.  An empty table gives an empty corpus.
 """
 
 from __future__ import annotations

@@ -40,3 +40,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(kept[1]) - set(kept[2]) >= {k for k in kept[1] if k >= 2000}
     assert max(kept[3].values()) <= 2 and kept[3] == kept[4]
     assert Counter(row["doc_id"] for row in corpus_pipeline.run(spark, folder).collect()) == kept[4]
+
+
+def test_odd_tables(spark, tmp_path):
+    """An empty table, and repeated rows with columns named like the operators' own."""
+    rows = documents(9, 30)
+    spark.createDataFrame([(row[0], row[0] % 2) for row in rows], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for given in ([], rows + rows[:12] + [(None, None, None, None, None)] * 2):
+        docs = frame(spark, given, clashing=True)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            result = stage(spark, docs, str(tmp_path))
+            assert result.columns == docs.columns
+            kept = result.collect()
+            assert {row["doc_id"] for row in kept} <= {row[0] for row in given} and all(row["copies"] == "own" for row in kept)
