@@ -7,8 +7,8 @@ is taken once for every whole number its sum passes.  Documents of like size
 stand together, so the words taken follow the target closely.
 
 A source may hold a large share of all rows.  Its order is therefore cut into
-cells (size class and hash range): cells are summed first, and the running
-sum inside a cell starts from its cell's offset.
+cells (size class and hash range).  Cells are summed first, then size classes;
+each running sum inside a class or a cell starts from the offset of the whole.
 """
 
 from __future__ import annotations
@@ -59,6 +59,12 @@ def source_targets(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: f
     return filled.select("source", "source_no", "source_size", target.alias("target"))
 
 
+def with_sum_before(sums: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """``sums`` with ``before_<value>``: the sum over smaller last keys under the same other keys."""
+    before = Window.partitionBy(keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    return sums.withColumn(f"before_{value}", F.coalesce(F.sum(value).over(before), F.lit(0)))
+
+
 def systematic_copies(docs: DataFrame, seed: int) -> DataFrame:
     """``docs`` with ``copies``: how often systematic sampling takes each row.
 
@@ -72,11 +78,10 @@ def systematic_copies(docs: DataFrame, seed: int) -> DataFrame:
         "size_class": F.floor(4 * F.log2(F.col("size") + F.lit(1.0))).cast("int"),
         "cell": F.pmod("hash", F.lit(CELLS)).cast("int"),
     })
-    along = Window.partitionBy("source_no").orderBy("size_class", "cell").rowsBetween(Window.unboundedPreceding, -1)
-    sums = placed.groupBy(cell).agg(F.sum("wanted").alias("cell_sum"))
-    offsets = store_table(
-        docs.sparkSession, sums.select(*cell, F.coalesce(F.sum("cell_sum").over(along), F.lit(0)).alias("offset")), "mix-cells"
-    )
+    sums = store_table(docs.sparkSession, placed.groupBy(cell).agg(F.sum("wanted").alias("cell_sum")), "mix-cells")
+    classes = sums.groupBy(cell[:2]).agg(F.sum("cell_sum").alias("class_sum"))
+    offsets = with_sum_before(sums, "cell_sum", cell).join(with_sum_before(classes, "class_sum", cell[:2]), cell[:2])
+    offsets = offsets.select(*cell, (F.col("before_class_sum") + F.col("before_cell_sum")).alias("offset"))
     within = Window.partitionBy(cell).orderBy("hash", "size").rowsBetween(Window.unboundedPreceding, 0)
     start = F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(UNIT))
     summed = placed.join(offsets, cell).withColumn("end", start + F.col("offset") + F.sum("wanted").over(within))
