@@ -6,16 +6,17 @@ they differ in at most ``max_bits``; linked texts form groups.
 
 Equal fingerprints are merged first.  Two linked fingerprints agree on at
 least three of ``max_bits + 3`` bands of bits, so they meet in a bucket that
-has those three bands as its key.  Inside a bucket every fingerprint has a
-table of its distances to many reference fingerprints.  Two fingerprints can
-be no closer than their distances to any one reference differ, which discards
-most pairs; the rest are compared bit by bit.  A bucket gives a tree of links
+has those three bands as its key.  Every fingerprint brings along a table of
+its distances to many reference fingerprints, computed once.  Two fingerprints
+can be no closer than their distances to any one reference differ, which
+discards most pairs; the rest are compared bit by bit.  A bucket gives a tree of links
 instead of all pairs, and one that grows too large is cut by further bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -32,6 +33,9 @@ MAX_BITS = 3
 HASH_SEED = 42
 #: Reference fingerprints of the distance tables.
 REFERENCES = np.random.default_rng(7).integers(0, 2**64, 24, dtype=np.uint64)
+#: A distance takes one byte, so a 64-bit column holds eight of them.
+PER_COLUMN = 8
+TABLE = [f"distances_{k}" for k in range(len(REFERENCES) // PER_COLUMN)]
 #: A bucket with more fingerprints is cut by further bits.
 BUCKET = 4096
 #: Links of a group form a tree in which a node has so many children.
@@ -82,20 +86,34 @@ def finer_masks(mask: int, max_bits: int) -> list[int]:
     return [mask | _mask(free[k :: max_bits + 1]) for k in range(max_bits + 1)]
 
 
-def bucket_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the fingerprints of one bucket as their distances do."""
-    if len(prints) == 2:
-        if (int(prints[0]) ^ int(prints[1])).bit_count() <= max_bits:
-            yield int(prints[0]), int(prints[1])
-        return
-    table = np.bitwise_count(prints[:, None] ^ REFERENCES).astype(np.int8)
+def with_distances(prints: DataFrame) -> DataFrame:
+    """``prints`` with the columns ``TABLE``: the distances of ``fingerprint`` to all references."""
+
+    def column(references: np.ndarray) -> Column:
+        distances = (F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(_signed(int(reference))))).cast("long") for reference in references)
+        return reduce(Column.bitwiseOR, (F.shiftleft(distance, 8 * k) for k, distance in enumerate(distances)))
+
+    return prints.withColumns({name: column(REFERENCES[k * PER_COLUMN :][:PER_COLUMN]) for k, name in enumerate(TABLE)})
+
+
+def within(prints: np.ndarray, table: np.ndarray, other: np.ndarray, other_table: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether each of ``prints`` is within ``max_bits`` of ``other``; the tables spare most comparisons."""
+    close = np.abs(table - other_table).max(axis=1) <= max_bits
+    close[close] = np.bitwise_count(prints[close] ^ np.broadcast_to(other, prints.shape)[close]) <= max_bits
+    return close
+
+
+def bucket_links(prints: np.ndarray, table: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
+    """Links that connect the fingerprints of one bucket as their distances do.
+
+    ``table`` has a row of distances to the references for each fingerprint.
+    """
     left = np.arange(len(prints))
     while len(left) > 1:
         group, left, at = [left[0]], left[1:], 0
         while at < len(group) and len(left):
             own = group[at]
-            close = np.abs(table[left] - table[own]).max(axis=1) <= max_bits
-            close[close] = np.bitwise_count(prints[left[close]] ^ prints[own]) <= max_bits
+            close = within(prints[left], table[left], prints[own], table[own], max_bits)
             group.extend(left[close])
             left, at = left[~close], at + 1
         for child in range(1, len(group)):
@@ -107,15 +125,22 @@ def _signed(value: int) -> int:
 
 
 def _search_buckets(max_bits: int, bucket: int):
-    """A function over batches of (mask, key, fingerprint), sorted by all three.
+    """A function over batches of (mask, key, fingerprint, ``TABLE``), sorted by the first three.
 
     It returns links (a, b).  The fingerprints of a bucket larger than
     ``bucket`` are passed on instead, as (a, mask) with finer masks under
     which they have to meet again.
     """
 
+    def parts(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return own[:, 2].view(np.uint64), np.ascontiguousarray(own[:, 3:]).view(np.int8)
+
     def resolve(own: np.ndarray) -> list[tuple]:
-        return [(_signed(a), _signed(b), None) for a, b in bucket_links(own[:, 2].view(np.uint64), max_bits)]
+        return [(_signed(a), _signed(b), None) for a, b in bucket_links(*parts(own), max_bits)]
+
+    def resolve_pairs(first: np.ndarray, second: np.ndarray) -> list[tuple]:
+        close = within(*parts(first), *parts(second), max_bits)
+        return [(a, b, None) for a, b in zip(first[close, 2].tolist(), second[close, 2].tolist(), strict=True)]
 
     def pass_on(own: np.ndarray) -> list[tuple]:
         masks = [_signed(mask) for mask in finer_masks(int(own[0, 0]) % 2**64, max_bits)]
@@ -125,10 +150,10 @@ def _search_buckets(max_bits: int, bucket: int):
         return pa.RecordBatch.from_arrays([pa.array([row[k] for row in out], pa.int64()) for k in range(3)], ["a", "b", "mask"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_rows = np.empty((0, 3), np.int64)  # of the last bucket, which may go on in the next batch
+        open_rows = np.empty((0, 3 + len(TABLE)), np.int64)  # of the last bucket, which may go on in the next batch
         passing = None  # mask and key of the large bucket that is being passed on
         for part in batches:
-            new = np.column_stack([part.column(k).to_numpy(zero_copy_only=False) for k in range(3)])
+            new = np.column_stack([part.column(k).to_numpy(zero_copy_only=False) for k in range(part.num_columns)])
             rows, out = np.ascontiguousarray(np.vstack([open_rows, new])), []
             starts = np.flatnonzero(np.r_[len(rows) > 0, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])
             ends = np.r_[starts[1:], len(rows)]
@@ -136,7 +161,11 @@ def _search_buckets(max_bits: int, bucket: int):
                 out += pass_on(rows[: ends[0]])
                 starts, ends = starts[1:], ends[1:]
             open_rows = rows[:0]
-            for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1], strict=True):
+            sizes, complete = ends - starts, ends < len(rows)
+            pairs = starts[(sizes == 2) & complete]
+            out += resolve_pairs(rows[pairs], rows[pairs + 1])
+            larger = sizes > 2
+            for start, end in zip(starts[larger], ends[larger], strict=True):
                 if end - start > bucket:
                     out += pass_on(rows[start:end])
                     passing = tuple(rows[start, :2])
@@ -153,9 +182,10 @@ def _search_buckets(max_bits: int, bucket: int):
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET) -> DataFrame:
     """Links (a, b) that connect the distinct values of ``fingerprint`` as closeness does."""
     masks = F.array(*(F.lit(_signed(mask)) for mask in first_masks(max_bits)))
-    waiting, links = prints.select("fingerprint", F.explode(masks).alias("mask")), None
+    known = store_table(prints.sparkSession, with_distances(prints.select("fingerprint")), "fingerprint-distances")
+    waiting, links = known.withColumn("mask", F.explode(masks)), None
     while True:
-        keyed = waiting.select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("key"), "fingerprint")
+        keyed = waiting.select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("key"), "fingerprint", *TABLE)
         met = keyed.repartition("mask", "key").sortWithinPartitions("mask", "key", "fingerprint")
         found = store_table(prints.sparkSession, met.mapInArrow(_search_buckets(max_bits, bucket), "a long, b long, mask long"), "near-duplicate-links")
         new = found.filter("b is not null").select("a", "b")
@@ -163,6 +193,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int
         waiting = found.filter("b is null").select(F.col("a").alias("fingerprint"), "mask").distinct()
         if waiting.isEmpty():
             return links.distinct()
+        waiting = waiting.join(known, "fingerprint")
 
 
 def connected(links: DataFrame) -> DataFrame:
