@@ -558,7 +558,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from adtrail.plans.journeys import markov_channel_attribution as markov
 
     i = load_inputs(spark, data_dir, "sessions", "leads")
-    return markov(spark, i.sessions, i.leads)
+    return markov(i.sessions, i.leads)
 
 
 def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,13 @@ consecutive-visit pairs are formed inside (visitor, hour) groups and the
 pairs that cross an hour are formed from one summary row per visitor and
 hour.
 
-The transition counts are bounded by the channel vocabulary, not by the data;
-only they are brought to the driver, for the small linear algebra.
+Sources are free text, so there may be many channels.  Their removal effects
+are therefore found for all of them at once, by joins over channel pairs.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.dates import days_between, hour_bucket
@@ -26,10 +25,13 @@ from adtrail.functions.rules import won_sale
 from adtrail.operators.ordering import attach_row
 from adtrail.operators.visits import join_per_visitor
 from adtrail.plans.attribution import attribution_inclusive
+from adtrail.tables import store_table
 
 START = "(start)"
 CONVERSION = "(conversion)"
 NULL_END = "(null)"
+#: Expected journeys still under way at which sums over walks are settled.
+UNDER_WAY = 1e-12
 
 
 def channel(source: str = "source") -> F.Column:
@@ -172,24 +174,52 @@ def transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return pairs.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("transitions"))
 
 
-def _conversion_probability(states: list[str], probs: np.ndarray, removed: str | None = None) -> float:
-    """Probability of reaching ``(conversion)`` from ``(start)``; a removed
-    channel sends every visit into ``(null)``."""
-    idx = {s: i for i, s in enumerate(states)}
-    p = probs.copy()
-    if removed is not None:
-        r = idx[removed]
-        moved = p[:, r].copy()
-        p[:, r] = 0.0
-        p[:, idx[NULL_END]] += moved
-    transient = [i for i, s in enumerate(states) if s not in (CONVERSION, NULL_END)]
-    q = p[np.ix_(transient, transient)]
-    b = p[np.ix_(transient, [idx[CONVERSION]])]
-    absorb = np.linalg.solve(np.eye(len(transient)) - q, b)
-    return float(absorb[transient.index(idx[START]), 0])
-
-
-def markov_channel_attribution(spark: SparkSession, sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def walk_sums(shares: DataFrame) -> DataFrame:
+    """How often a journey that is at ``from_state`` is expected at ``to_state``, now and later.
+
+    ``shares`` gives the share ``value`` of journeys that go from one state to
+    the next.  The sums double the number of steps they cover in each round,
+    until hardly any journey is still under way.
+    """
+    spark = shares.sparkSession
+    at_once = shares.select("from_state", F.col("from_state").alias("to_state"), F.lit(1.0).alias("value"), F.lit(True).alias("summed")).distinct()
+    steps = shares.where(~F.col("to_state").isin(CONVERSION, NULL_END)).withColumn("summed", F.lit(False))
+    walks = store_table(spark, at_once.unionByName(steps), "journey-walks")
+    while True:
+        sums, latest = walks.where("summed"), walks.where("not summed")
+        if (latest.agg(F.sum("value")).first()[0] or 0) < UNDER_WAY:
+            return sums.drop("summed")
+        onward = latest.select(F.col("from_state").alias("to_state"), F.col("to_state").alias("next"), F.col("value").alias("share"))
+        longer = walks.join(onward, "to_state").select("from_state", F.col("next").alias("to_state"), (F.col("value") * F.col("share")).alias("value"), "summed")
+        added = sums.unionByName(longer).groupBy("from_state", "to_state", "summed").agg(F.sum("value").alias("value"))
+        walks = store_table(spark, added, "journey-walks")
+
+
+def removal_effects(counts: DataFrame) -> DataFrame:
+    """Share of conversions lost per ``channel`` if every visit to it ended the journey.
+
+    These are the conversions of journeys that pass the channel: the chance to
+    get there from the start, times the chance to convert from there.  Staying
+    on a channel changes neither, so those transitions are left out.
+    """
+    moves = counts.where("from_state != to_state")
+    leaving = moves.groupBy("from_state").agg(F.sum("transitions").alias("leaving"))
+    shares = moves.join(leaving, "from_state").select("from_state", "to_state", (F.col("transitions") / F.col("leaving")).alias("value"))
+    shares = store_table(counts.sparkSession, shares, "journey-shares")
+    walks = walk_sums(shares)
+    converting = shares.where(F.col("to_state") == CONVERSION).select(F.col("from_state").alias("to_state"), F.col("value").alias("converting"))
+    chances = walks.join(converting, "to_state", "left").groupBy(F.col("from_state").alias("channel")).agg(
+        F.coalesce(F.sum(F.col("value") * F.col("converting")), F.lit(0.0)).alias("chance"),
+        F.max(F.when(F.col("to_state") == F.col("from_state"), F.col("value"))).alias("returns"),
+    )
+    passes = walks.where(F.col("from_state") == START).select(F.col("to_state").alias("channel"), F.col("value").alias("passes"))
+    base = chances.where(F.col("channel") == START).select(F.col("chance").alias("base"))
+    lost = F.col("passes") / F.col("returns") * F.col("chance")
+    effect = F.when(F.col("base") > 0, F.least(lost / F.col("base"), F.lit(1.0))).otherwise(0.0)
+    return attach_row(chances.where(F.col("channel") != START).join(passes, "channel"), base).select("channel", effect.alias("removal_effect"))
+
+
+def markov_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Credit conversions and their revenue to channels in proportion to
     each channel's removal effect in the journeys' Markov chain.
 
@@ -197,36 +227,17 @@ def markov_channel_attribution(spark: SparkSession, sessions: DataFrame, leads:
     conversion probability lost without the channel), credited_conversions
     and credited_revenue (totals split by normalised removal effects).
     """
-    counts = transitions(sessions, leads).collect()
-    states = sorted({r["from_state"] for r in counts} | {r["to_state"] for r in counts} | {START, CONVERSION, NULL_END})
-    idx = {s: i for i, s in enumerate(states)}
-    m = np.zeros((len(states), len(states)))
-    for r in counts:
-        m[idx[r["from_state"]], idx[r["to_state"]]] += r["transitions"]
-    for absorbing in (CONVERSION, NULL_END):
-        m[idx[absorbing], :] = 0.0
-        m[idx[absorbing], idx[absorbing]] = 1.0
-    totals = m.sum(axis=1, keepdims=True)
-    probs = np.divide(m, totals, out=np.zeros_like(m), where=totals > 0)
-    channels = [s for s in states if s not in (START, CONVERSION, NULL_END)]
-    base = _conversion_probability(states, probs) if START in idx and m[idx[START]].sum() else 0.0
-    effects = {}
-    for c in channels:
-        effects[c] = 0.0 if base == 0 else max(0.0, 1.0 - _conversion_probability(states, probs, c) / base)
-    total_effect = sum(effects.values())
-    shares = spark.createDataFrame(
-        [(c, effects[c], effects[c] / total_effect if total_effect else 0.0) for c in channels],
-        "channel string, removal_effect double, share double",
-    )
-    conv = conversions(leads).agg(F.sum("purchases").alias("_conv"), F.sum("revenue").alias("_rev"))
+    effects = store_table(sessions.sparkSession, removal_effects(transitions(sessions, leads)), "removal-effects")
     visits = journey_visits(sessions, leads).groupBy("channel").agg(F.count(F.lit(1)).alias("visits"))
-    out = attach_row(shares.join(visits, "channel", "left"), conv)
-    return out.select(
+    won = conversions(leads).agg(F.sum("purchases").alias("won"), F.sum("revenue").alias("revenue"))
+    total = effects.agg(F.sum("removal_effect").alias("total"))
+    share = F.when(F.col("total") > 0, F.col("removal_effect") / F.col("total")).otherwise(0.0)
+    return attach_row(attach_row(effects.join(visits, "channel"), won), total).select(
         "channel",
-        F.coalesce(F.col("visits"), F.lit(0)).alias("visits"),
+        "visits",
         "removal_effect",
-        (F.col("share") * F.coalesce(F.col("_conv"), F.lit(0))).alias("credited_conversions"),
-        (F.col("share") * F.coalesce(F.col("_rev"), F.lit(0))).alias("credited_revenue"),
+        (share * F.coalesce("won", F.lit(0))).alias("credited_conversions"),
+        (share * F.coalesce("revenue", F.lit(0))).alias("credited_revenue"),
     )
 
 

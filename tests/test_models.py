@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 
+import numpy as np
 import pytest
 
 from adtrail.plans import journeys, planning
@@ -47,9 +49,43 @@ def test_transitions_match_brute_force(spark):
     assert got == _brute_transitions(rows, edge.LEADS)
 
 
+def _conversion_chance(counts, removed=None):
+    """Chance to convert from the start, by solving the chain as a dense system."""
+    states = sorted({state for pair in counts for state in pair} - {"(conversion)", "(null)"})
+    system, direct = np.eye(len(states)), np.zeros(len(states))
+    for (a, b), n in counts.items():
+        share = n / sum(m for (origin, _), m in counts.items() if origin == a)
+        if b == "(conversion)":
+            direct[states.index(a)] += share
+        elif b not in ("(null)", removed):
+            system[states.index(a), states.index(b)] -= share
+    return np.linalg.solve(system, direct)[states.index("(start)")]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_removal_effects_match_a_dense_solution(spark, seed):
+    # Made-up journeys over 12 channels, some of them long and going back and forth.
+    choice, counts = random.Random(seed), {}
+    for _ in range(150):
+        path = ["(start)", *(f"c{int(12 * choice.random() ** 2)}" for _ in range(choice.choice([1, 2, 5, 300]))), choice.choice(["(conversion)", "(null)", "(null)"])]
+        for pair in zip(path, path[1:], strict=False):
+            counts[pair] = counts.get(pair, 0) + 1
+    table = spark.createDataFrame([(*pair, n) for pair, n in counts.items()], "from_state string, to_state string, transitions long")
+    found = {row["channel"]: row["removal_effect"] for row in journeys.removal_effects(table).collect()}
+    base = _conversion_chance(counts)
+    assert found == pytest.approx({f"c{k}": 1 - _conversion_chance(counts, f"c{k}") / base for k in range(12)}, abs=1e-9)
+
+
+def test_no_conversions_give_no_credit(spark):
+    sessions, leads, _ = edge.frames(spark)
+    rows = journeys.markov_channel_attribution(sessions, leads.limit(0)).collect()
+    assert rows and all(row["removal_effect"] == row["credited_conversions"] == row["credited_revenue"] == 0 for row in rows)
+    assert journeys.markov_channel_attribution(sessions.limit(0), leads).collect() == []
+
+
 def test_markov_credit_sums_to_conversions(spark):
     sessions, leads, _ = edge.frames(spark)
-    out = journeys.markov_channel_attribution(spark, sessions, leads).collect()
+    out = journeys.markov_channel_attribution(sessions, leads).collect()
     won = sum(1 for r in edge.LEADS if r[4] == "Успешная продажа" or r[5] == 142)
     assert math.isclose(sum(r["credited_conversions"] for r in out), won)
     assert all(0.0 <= r["removal_effect"] <= 1.0 for r in out)
@@ -63,7 +99,7 @@ def test_shapley_and_markov_credit_each_channel(spark):
     found = {r["channel"]: (r["journeys"], r["credited_revenue"]) for r in journeys.shapley_channel_attribution(sessions, leads).collect()}
     assert found == {"vk": (2, 70.0), "yandex": (2, 30.0), "tg": (1, 30.0)}
     # Chain: start to vk 2/3, to yandex 1/3; vk to yandex 1/2, to a purchase 1/2; yandex to tg 1/2; tg to a purchase.
-    removal = {r["channel"]: r["removal_effect"] for r in journeys.markov_channel_attribution(spark, sessions, leads).collect()}
+    removal = {r["channel"]: r["removal_effect"] for r in journeys.markov_channel_attribution(sessions, leads).collect()}
     base = 2 / 3 * (1 / 2 + 1 / 2 * 1 / 2) + 1 / 3 * 1 / 2
     assert removal == pytest.approx({"vk": 1 - (1 / 6) / base, "yandex": 1 - (1 / 3) / base, "tg": 1 - (1 / 3) / base})
 
