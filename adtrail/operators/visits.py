@@ -142,6 +142,36 @@ def rank_visits_spread(visits: DataFrame, order: list[Column], name: str = "rn")
     )
 
 
+#: Groups into which visitors are dealt by a hash to find the busy ones.
+VISITOR_GROUPS = 65_536
+#: Most visits of a group of visitors that may meet in one task.
+MOST_TOGETHER = 10_000
+
+
+def _visitor_group() -> Column:
+    return F.pmod(F.xxhash64("visitor_id"), F.lit(VISITOR_GROUPS))
+
+
+def busy_groups(visits: DataFrame) -> DataFrame:
+    """The groups of visitors with a busy one, such as a crawler cookie.
+
+    Rows are counted per group and not per visitor, so only small counts are
+    shuffled.  Ordinary visitors in a busy group are treated as busy too.
+    """
+    counts = visits.groupBy(_visitor_group().alias("_group")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > MOST_TOGETHER).select("_group")
+
+
+def of_busy(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``rows`` whose visitor is in one of the busy ``groups``; these need to spread over several tasks."""
+    return rows.withColumn("_group", _visitor_group()).join(F.broadcast(groups), "_group", "left_semi").drop("_group")
+
+
+def of_ordinary(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The other ``rows``: all of a visitor's can meet in one task, so one shuffle by visitor serves every step."""
+    return rows.withColumn("_group", _visitor_group()).join(F.broadcast(groups), "_group", "left_anti").drop("_group")
+
+
 def join_per_visitor(visits: DataFrame, visitors: DataFrame, how: str = "inner", splits: int = 16) -> DataFrame:
     """Join ``visits`` to ``visitors``, which has one row per ``visitor_id``.
 

@@ -10,43 +10,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.dates import microseconds, to_day
+from adtrail.functions.dates import to_day
 from adtrail.functions.rules import PAID_MEDIA
 from adtrail.operators.funnel import UTM
 from adtrail.operators.spend import all_spend
-from adtrail.operators.visits import VISIT_TAGS, join_per_visitor, paid_visits
+from adtrail.operators.visits import VISIT_TAGS, busy_groups, of_busy, of_ordinary, paid_visits
 
-#: Most clicks of one visitor in less than ``SPAN`` microseconds.
+#: Most clicks of one visitor in less than ``SPAN_HOURS``.
 MOST_CLICKS = 10
-SPAN = 24 * 3600 * 1_000_000
+SPAN_HOURS = 24
 #: Advertising platforms by the source their clicks carry.
 PLATFORMS = ("vk", "yandex")
 
 
 def clicks(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
-    """The distinct paid visits with a visitor and a time; rows that differ in their page alone are one click."""
+    """The paid visits with a visitor and a time; rows that differ in their page alone are one click, recorded repeatedly."""
     dated = paid_visits(sessions, media).where("visitor_id is not null and visit_date is not null")
-    return dated.select("visitor_id", "visit_date", *VISIT_TAGS, "content").distinct()
+    return dated.select("visitor_id", "visit_date", *VISIT_TAGS, "content")
+
+
+def _judged(clicked: DataFrame, by: list[str], most: int) -> DataFrame:
+    """``clicked`` with ``invalid``, from the clicks with equal ``by``.
+
+    A click is invalid if it is one of ``most + 1`` clicks in a row that
+    happened within the span.  So each click is compared with one other and
+    no span is counted through, however many clicks it holds.
+    """
+    in_order = Window.partitionBy(*by).orderBy("visit_date")
+    crowded = F.lead("visit_date", most).over(in_order) < F.col("visit_date") + F.make_dt_interval(hours=F.lit(SPAN_HOURS))
+    numbered = clicked.select("*", F.row_number().over(in_order).alias("_number"), crowded.alias("_crowded"))
+    begun = F.max(F.when(F.col("_crowded"), F.col("_number"))).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return numbered.select(*clicked.columns, F.coalesce(F.col("_number") - begun <= most, F.lit(False)).alias("invalid"))
 
 
 def judged_clicks(clicked: DataFrame, most: int = MOST_CLICKS) -> DataFrame:
-    """``clicked`` with ``invalid``.
+    """The distinct clicks with ``invalid``.
 
-    Only visitors with more than ``most`` clicks are looked at.  Their clicks
-    are counted per instant, and each day is judged in a task of its own that
-    also sees the day before and the day after.  A crawler thus spreads over
-    its days.
+    An ordinary visitor's clicks are judged together.  Those of a crawler
+    spread over its days: each day is judged in a task of its own that also
+    sees the day before and the day after.
     """
-    instants = clicked.groupBy("visitor_id", "visit_date").agg(F.count(F.lit(1)).alias("n"))
-    busy = instants.groupBy("visitor_id").agg(F.sum("n").alias("total")).where(F.col("total") > most).select("visitor_id")
-    seen = join_per_visitor(instants, busy).select(
-        "*", to_day("visit_date").alias("day"), microseconds("visit_date").alias("at"), F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("beside")
-    )
-    around = Window.partitionBy("visitor_id", F.date_add("day", F.col("beside"))).orderBy("at")
-    spans = seen.withColumn("in_span", F.sum("n").over(around.rangeBetween(0, SPAN - 1)))
-    worst = spans.withColumn("worst", F.max("in_span").over(around.rangeBetween(1 - SPAN, 0))).where("beside = 0")
-    caught = worst.where(F.col("worst") > most).select("visitor_id", "visit_date", F.lit(True).alias("caught"))
-    return clicked.join(caught, ["visitor_id", "visit_date"], "left").select(*clicked.columns, F.coalesce("caught", F.lit(False)).alias("invalid"))
+    groups = busy_groups(clicked)
+    ordinary = _judged(of_ordinary(clicked, groups).repartition("visitor_id").distinct(), ["visitor_id"], most)
+    beside = F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("_beside")
+    seen = of_busy(clicked, groups).distinct().select("*", beside).withColumn("_day", F.date_add(to_day("visit_date"), F.col("_beside")))
+    busy = _judged(seen, ["visitor_id", "_day"], most).where("_beside = 0").drop("_beside", "_day")
+    return ordinary.unionByName(busy)
 
 
 def invalid_clicks(judged: DataFrame, ads: list[DataFrame]) -> DataFrame:

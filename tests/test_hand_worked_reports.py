@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
+from adtrail.operators import visits as visit_operators
 from adtrail.operators.spend import daily_spend_union
 from adtrail.plans import attribution, campaigns, cleaning, clicks, cohorts, creatives, dashboard, journeys, maturity, quality, reconciliation, timing, traffic
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
@@ -203,6 +205,26 @@ def test_invalid_clicks_and_audiences(spark):
     ], key=repr)
 
 
+@pytest.mark.parametrize("most_together", [5, 10_000])
+def test_clicks_of_crawlers_are_judged_like_others(spark, monkeypatch, most_together):
+    """Made-up cookies with clicks over several days, judged by day and together."""
+    monkeypatch.setattr(visit_operators, "MOST_TOGETHER", most_together)
+    hours = {"steady": [2.4 * at for at in range(30)], "bursts": [*range(20, 31), 100, *(200 + at / 9 for at in range(5)), 300], "tied": [5] * 6 + [28.9] * 5 + [53] * 9}
+    raw = visits(spark, *((who, ts("2024-02-01 00:00:00") + dt.timedelta(hours=at), None, "vk", "cpc", str(number), None) for who, given in hours.items() for number, at in enumerate(given)))
+    judged = clicks.judged_clicks(clicks.clicks(raw))
+    assert rows(judged.groupBy("visitor_id", "invalid").count()) == [("bursts", False, 7), ("bursts", True, 11), ("steady", False, 30), ("tied", False, 9), ("tied", True, 11)]
+
+
+def test_a_crawler_with_many_clicks_is_judged_in_time(spark):
+    """Every span of a day holds 86,400 clicks here; counting each span through would take hours."""
+    clicked = spark.range(400_000).selectExpr(
+        "'bot' visitor_id", "timestamp_ntz '2024-02-01 00:00:00' + make_dt_interval(0, 0, 0, id) visit_date", "'vk' source", "'cpc' medium", "'a' campaign", "'x' content"
+    )
+    begun = time.monotonic()
+    assert rows(clicks.judged_clicks(clicked).groupBy("invalid").count()) == [(True, 400_000)]
+    assert time.monotonic() - begun < 60
+
+
 def test_visitor_cohorts(spark):
     visit = lambda visitor, at, source: (visitor, ts(f"{at} 10:00:00"), None, source, "cpc", None, None)
     raw = visits(spark, visit("a", "2024-02-04", "VK"), visit("a", "2024-02-05", "google"), visit("b", "2024-01-29", "vk"), visit("b", "2024-01-29", "vk"), visit("c", "2024-02-05", None))
