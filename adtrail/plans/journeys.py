@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.dates import days_between, hour_bucket
 from adtrail.functions.rules import won_sale
 from adtrail.operators.ordering import attach_row
-from adtrail.operators.visits import join_per_visitor
+from adtrail.operators.visits import busy_groups, join_per_visitor, of_busy, of_ordinary
 from adtrail.plans.attribution import attribution_inclusive
 from adtrail.tables import store_table
 
@@ -72,23 +72,44 @@ def first_sales(leads: DataFrame) -> DataFrame:
     )
 
 
+def up_to_sale(sessions: DataFrame, sales: DataFrame, named: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Usable visits with their channel up to the visitor's ``converted_at``: those of ordinary and those of busy visitors.
+
+    The first are joined by visitor, and what follows needs no other shuffle.
+    """
+    visits = sessions.where("visitor_id is not null and visit_date is not null").select("visitor_id", "visit_date", named.alias("channel"))
+    groups = busy_groups(visits)
+    ordinary = of_ordinary(visits, groups).join(sales, "visitor_id", "left")
+    busy = join_per_visitor(of_busy(visits, groups), of_busy(sales, groups), "left")
+    until = "converted_at is null or visit_date <= converted_at"
+    return ordinary.where(until), busy.where(until)
+
+
 def journey_steps(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Each visitor's journey as steps: visits in a row on one channel are one step.
 
     A journey ends with the visitor's first sale, at ``converted_at`` (NULL
-    without one).  Runs of equal channels are found inside (visitor, hour)
-    groups; one row per visitor and hour then tells whether its first run goes
-    on from the hour before and how many steps came earlier.  A crawler cookie
-    thus spreads over as many tasks as it has hours, and repeated visits are
-    merged before anything is sorted, so an hour stays small.
+    without one).
     """
-    usable = sessions.where("visitor_id is not null and visit_date is not null")
-    visits = usable.select("visitor_id", "visit_date", journey_channel().alias("channel")).distinct()
-    journey = join_per_visitor(visits, first_sales(leads), "left").where("converted_at is null or visit_date <= converted_at")
+    ordinary, busy = up_to_sale(sessions, first_sales(leads), journey_channel())
+    in_order = Window.partitionBy("visitor_id").orderBy("visit_date", "channel")
+    begun = ordinary.withColumn("_before", F.lag("channel").over(in_order)).where("_before is null or _before != channel")
+    steps = begun.select("visitor_id", F.row_number().over(in_order).cast("long").alias("step"), "channel", "visit_date", "converted_at", "revenue")
+    return steps.unionByName(steps_by_hour(busy))
 
+
+def steps_by_hour(journey: DataFrame) -> DataFrame:
+    """The steps of busy visitors.
+
+    Runs of equal channels are found inside (visitor, hour) groups; one row
+    per visitor and hour then tells whether its first run goes on from the
+    hour before and how many steps came earlier.  A crawler cookie thus
+    spreads over as many tasks as it has hours, and repeated visits are merged
+    before anything is sorted, so an hour stays small.
+    """
     hour = ["visitor_id", "_hour"]
     in_order = Window.partitionBy(*hour).orderBy("visit_date", "channel")
-    hourly = journey.withColumn("_hour", hour_bucket("visit_date")).withColumns({
+    hourly = journey.distinct().withColumn("_hour", hour_bucket("visit_date")).withColumns({
         "_before": F.lag("channel").over(in_order),
         "_last": F.last("channel").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     })
