@@ -150,22 +150,28 @@ def conversion_paths(steps: DataFrame) -> DataFrame:
     )
 
 
-def journey_visits(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Dated visits of visitors with an id, cut at the first conversion,
-    with ``channel`` and ``converted_at`` (NULL when never converted)."""
-    visits = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
-        "visitor_id", "visit_date", channel().alias("channel"), "source", "medium", "campaign"
-    )
-    conv = conversions(leads).select("visitor_id", "converted_at")
-    joined = join_per_visitor(visits, conv, "left")
-    return joined.where(F.col("converted_at").isNull() | (F.col("visit_date") <= F.col("converted_at")))
-
-
 def transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """First-order transition counts between channels over all journeys,
     including ``(start)`` and the absorbing ``(conversion)`` / ``(null)``."""
-    v = journey_visits(sessions, leads).withColumn("_hour", hour_bucket("visit_date"))
-    order = [F.col("visit_date"), F.col("channel"), F.col("source"), F.col("medium"), F.col("campaign")]
+    ordinary, busy = up_to_sale(sessions, conversions(leads).select("visitor_id", "converted_at"), channel())
+    in_order = Window.partitionBy("visitor_id").orderBy("visit_date", "channel")
+    moves = ordinary.select(
+        F.coalesce(F.lag("channel").over(in_order), F.lit(START)).alias("before"), "channel", F.when(F.lead("channel").over(in_order).isNull(), journey_end()).alias("end")
+    ).groupBy("before", "channel", "end").agg(F.count(F.lit(1)).alias("n"))
+    pair = lambda start, end: F.struct(F.col(start).alias("from_state"), F.col(end).alias("to_state"))
+    pairs = moves.select(F.inline(F.array(pair("before", "channel"), pair("channel", "end"))), "n").where("to_state is not null")
+    return pairs.unionByName(transitions_by_hour(busy)).groupBy("from_state", "to_state").agg(F.sum("n").alias("transitions"))
+
+
+def journey_end() -> F.Column:
+    """The state in which a journey ends."""
+    return F.when(F.col("converted_at").isNotNull(), F.lit(CONVERSION)).otherwise(F.lit(NULL_END))
+
+
+def transitions_by_hour(journey: DataFrame) -> DataFrame:
+    """Transitions of busy visitors, ``n`` of each: those inside an hour, then those between a visitor's hours."""
+    v = journey.withColumn("_hour", hour_bucket("visit_date"))
+    order = [F.col("visit_date"), F.col("channel")]
     in_hour = Window.partitionBy("visitor_id", "_hour").orderBy(*order)
     inner = v.select("channel", F.lag("channel").over(in_hour).alias("_prev")).where(F.col("_prev").isNotNull())
     inner_pairs = inner.select(F.col("_prev").alias("from_state"), F.col("channel").alias("to_state"))
@@ -189,10 +195,10 @@ def transitions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     )
     end_pairs = hours.where(F.col("_next").isNull()).select(
         F.col("last_ch").alias("from_state"),
-        F.when(F.col("converted_at").isNotNull(), F.lit(CONVERSION)).otherwise(F.lit(NULL_END)).alias("to_state"),
+        journey_end().alias("to_state"),
     )
     pairs = inner_pairs.unionByName(cross_pairs).unionByName(end_pairs)
-    return pairs.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("transitions"))
+    return pairs.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("n"))
 
 
 def walk_sums(shares: DataFrame) -> DataFrame:
@@ -248,8 +254,10 @@ def markov_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFra
     conversion probability lost without the channel), credited_conversions
     and credited_revenue (totals split by normalised removal effects).
     """
-    effects = store_table(sessions.sparkSession, removal_effects(transitions(sessions, leads)), "removal-effects")
-    visits = journey_visits(sessions, leads).groupBy("channel").agg(F.count(F.lit(1)).alias("visits"))
+    counts = store_table(sessions.sparkSession, transitions(sessions, leads), "journey-transitions")
+    effects = store_table(sessions.sparkSession, removal_effects(counts), "removal-effects")
+    # Each visit is entered once, from the visit before or from the start.
+    visits = counts.groupBy(F.col("to_state").alias("channel")).agg(F.sum("transitions").alias("visits"))
     won = conversions(leads).agg(F.sum("purchases").alias("won"), F.sum("revenue").alias("revenue"))
     total = effects.agg(F.sum("removal_effect").alias("total"))
     share = F.when(F.col("total") > 0, F.col("removal_effect") / F.col("total")).otherwise(0.0)
