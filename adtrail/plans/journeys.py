@@ -5,11 +5,11 @@ A journey is a visitor's visits in time order, up to their first won lead
 channel is the visit's source folded to trimmed lower case, so ``VK`` and
 ``vk`` are one channel.
 
-Ordering visits needs each visitor's visits together.  To keep a visitor
-with a huge share of all visits (a crawler cookie) from landing in one task,
-consecutive-visit pairs are formed inside (visitor, hour) groups and the
-pairs that cross an hour are formed from one summary row per visitor and
-hour.
+Ordering visits needs each visitor's visits together, which one shuffle by
+visitor does for ordinary visitors.  To keep a visitor with a huge share of all
+visits (a crawler cookie) from landing in one task, its consecutive-visit pairs
+are formed inside (visitor, hour) groups and the pairs that cross an hour are
+formed from one summary row per visitor and hour.
 
 Sources are free text, so there may be many channels.  Their removal effects
 are therefore found for all of them at once, by joins over channel pairs.
@@ -17,6 +17,8 @@ are therefore found for all of them at once, by joins over channel pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -272,13 +274,20 @@ def markov_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFra
 
 def journey_channels(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """One row per visitor and channel touched up to their attributed lead
-    (over all visits when there is none), with the lead's amount."""
-    attributed = attribution_inclusive(sessions, leads).where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.col("created_at").alias("_until"), F.coalesce(F.col("amount"), F.lit(0)).alias("revenue")
-    )
-    visits = sessions.where(F.col("visitor_id").isNotNull()).select("visitor_id", "visit_date", channel().alias("channel"))
-    touched = join_per_visitor(visits, attributed).where(F.col("_until").isNull() | (F.col("visit_date") <= F.col("_until")))
-    return touched.groupBy("visitor_id", "channel").agg(F.max("revenue").alias("revenue"))
+    (over all visits when there is none), with an even ``share`` of the lead's amount.
+
+    Ordinary visitors are shuffled once for all steps, busy ones spread over several tasks.
+    """
+    known = sessions.where("visitor_id is not null")
+    groups = busy_groups(known)
+
+    def shares(part: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        attributed = attribution_inclusive(part, leads).select("visitor_id", F.col("created_at").alias("_until"), F.coalesce(F.col("amount"), F.lit(0)).alias("revenue"))
+        touched = join(part.select("visitor_id", "visit_date", channel().alias("channel")), attributed).where("_until is null or visit_date <= _until")
+        per_channel = touched.groupBy("visitor_id", "channel").agg(F.max("revenue").alias("revenue"))
+        return per_channel.withColumn("share", F.col("revenue") / F.count(F.lit(1)).over(Window.partitionBy("visitor_id")))
+
+    return shares(of_ordinary(known, groups), lambda visits, visitors: visits.join(visitors, "visitor_id")).unionByName(shares(of_busy(known, groups), join_per_visitor))
 
 
 def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -290,8 +299,7 @@ def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFr
     Shapley values: an even share of the revenue each.  Columns: channel,
     journeys (containing it), credited_revenue, share of all credited revenue.
     """
-    channels = F.count(F.lit(1)).over(Window.partitionBy("visitor_id"))
-    shares = journey_channels(sessions, leads).withColumn("_share", F.col("revenue") / channels)
-    out = shares.groupBy("channel").agg(F.count(F.lit(1)).alias("journeys"), F.sum("_share").alias("credited_revenue"))
+    shares = journey_channels(sessions, leads)
+    out = shares.groupBy("channel").agg(F.count(F.lit(1)).alias("journeys"), F.sum("share").alias("credited_revenue"))
     total = F.sum("credited_revenue").over(Window.partitionBy())  # over one row per channel
     return out.withColumn("share", F.when(total > 0, F.col("credited_revenue") / total))
