@@ -28,7 +28,7 @@ from adtrail.plans import estimates as est
 from adtrail.sources import export as csv_io
 from adtrail.sources import loads
 from adtrail.sources.tables import load_inputs, table_path
-from adtrail.tables import name_dataset, store_table
+from adtrail.tables import name_dataset, small_tasks, store_table
 from adtrail.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -660,7 +660,8 @@ def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the visits with clean tags and merged repeats; the unusable ones are stored apart, with the reason."""
     sessions = load_inputs(spark, data_dir, "sessions").sessions
     store_table(spark, cleaning.unusable_visits(sessions), "unusable_visits")
-    return store_table(spark, cleaning.clean_visits(sessions), "clean_visits")
+    with small_tasks(spark):
+        return store_table(spark, cleaning.clean_visits(sessions), "clean_visits")
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:

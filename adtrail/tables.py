@@ -7,11 +7,33 @@ later failure recomputes from the stored files, not from the raw inputs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.workspace import run_folder
 
 
+#: Session setting for the most bytes of input files that one task takes.
+INPUT_OF_A_TASK = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, size: str = "16m") -> Iterator[None]:
+    """Let a task take ``size`` of the input files at most while tables are written.
+
+    A task that sorts or groups whole visits holds all of its input in memory,
+    where it is many times as large as in its compressed files.
+    """
+    before = spark.conf.get(INPUT_OF_A_TASK)
+    spark.conf.set(INPUT_OF_A_TASK, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(INPUT_OF_A_TASK, before)
+
+
 def store_table(
     spark: SparkSession,
     df: DataFrame,

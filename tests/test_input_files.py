@@ -7,6 +7,7 @@ import pytest
 from adtrail import jobs
 from adtrail.sources import loads
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA, SchemaMismatch
+from adtrail.tables import INPUT_OF_A_TASK, small_tasks
 from tests import edge_tables as edge
 
 TABLES = {"sessions": (edge.SESSIONS, SESSIONS_SCHEMA), "leads": (edge.LEADS, LEADS_SCHEMA), "vk_ads": (edge.VK_ADS, ADS_SCHEMA), "ya_ads": (edge.YA_ADS, ADS_SCHEMA)}
@@ -52,3 +53,13 @@ def test_good_files_in_several_layouts_are_loaded(spark, tmp_path):
 def test_a_report_needs_only_its_own_tables(spark, tmp_path):
     spark.createDataFrame(edge.LEADS, LEADS_SCHEMA).write.parquet(f"{tmp_path}/leads.parquet")
     assert jobs.lead_count(spark, str(tmp_path)).first()[0] == len(edge.LEADS)
+
+
+def test_small_tasks_take_little_input(spark, tmp_path):
+    spark.range(400_000).repartition(40).write.parquet(f"{tmp_path}/many")
+    before = spark.conf.get(INPUT_OF_A_TASK)
+    tasks = lambda: spark.read.parquet(f"{tmp_path}/many").rdd.getNumPartitions()
+    usual = tasks()
+    with small_tasks(spark, "64k"):
+        assert tasks() > 2 * usual
+    assert spark.conf.get(INPUT_OF_A_TASK) == before
