@@ -18,6 +18,7 @@ from adtrail.functions.dates import to_day
 from adtrail.operators.spend import PLATFORMS, tag_platforms
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from adtrail.sources.tables import read_table
+from adtrail.tables import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ def load_sessions(spark: SparkSession, source: str, target: str) -> LoadResult:
     """
     raw = read_table(spark, source, SESSIONS_SCHEMA, "sessions", every_file=True)
     read_rows = raw.count()
-    raw.withColumn("visit_day", to_day("visit_date")).write.mode("errorifexists").partitionBy("visit_day").parquet(target)
+    with small_tasks(spark):
+        raw.withColumn("visit_day", to_day("visit_date")).write.mode("errorifexists").partitionBy("visit_day").parquet(target)
     return _finish(spark, read_rows, target, [f.name for f in SESSIONS_SCHEMA.fields], "sessions")
 
 
