@@ -86,8 +86,10 @@ def retargeting_audiences(judged: DataFrame, leads: DataFrame, platforms: tuple[
     """
     automated = judged.where("invalid").select("visitor_id").distinct()
     on_platform = judged.withColumn("platform", F.lower(F.trim("source"))).where(F.col("platform").isin(*platforms))
-    instants = on_platform.groupBy("platform", "visitor_id", "visit_date").agg(F.min("campaign").alias("campaign"))
-    latest = instants.groupBy("platform", "visitor_id").agg(F.max(F.struct("visit_date", "campaign")).alias("click"))
+    # The least time before a far date is the latest click; at one instant the lowest campaign counts, NULL last.
+    before = F.expr("timestamp_ntz '9999-12-31 00:00:00'") - F.col("visit_date")
+    order = F.struct(before.alias("before"), F.col("campaign").isNull().alias("unnamed"), "campaign", "visit_date")
+    latest = on_platform.groupBy("platform", "visitor_id").agg(F.min(order).alias("click"))
     known = leads.select("visitor_id").distinct().withColumn("has_lead", F.lit(True))
     listed = latest.join(automated, "visitor_id", "left_anti").join(known, "visitor_id", "left")
     return listed.select(
