@@ -27,6 +27,7 @@ from adtrail.functions.dates import day_label, to_day
 from adtrail.functions.rules import PAID_MEDIA, is_organic, is_paid
 from adtrail.operators.funnel import stack_and_total
 from adtrail.operators.spend import SPEND_TAGS
+from adtrail.operators.visits import VISIT_TAGS
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from adtrail.streaming.incremental import IncrementalAttribution, IncrementalCampaignDaily
 from adtrail.streaming.versioned import VersionedTable
@@ -140,6 +141,15 @@ def _tagged(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("_table"), *df.columns)
 
 
+#: What attribution needs of a visit.
+CLICK_SCHEMA = T.StructType([f for f in SESSIONS_SCHEMA.fields if f.name in ("visitor_id", "visit_date", *VISIT_TAGS)])
+
+
+def _clicks(sessions: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
+    """The paid visits of a stream without pages and contents, as a batch is kept in memory while it is merged."""
+    return _tagged(sessions.where(is_paid("medium", media)).select(*CLICK_SCHEMA.names), "sessions")
+
+
 def _split(batch: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     return batch.where(F.col("_table") == table).select(*[f.name for f in schema.fields])
 
@@ -149,14 +159,14 @@ def stream_last_paid_click(
 ) -> DataFrame:
     """Last-paid-click attribution kept current from a visit and a lead
     stream; each batch upserts the rows of the visitors it touches."""
-    both = _tagged(sessions.where(is_paid("medium", media)), "sessions").unionByName(
+    both = _clicks(sessions, media).unionByName(
         _tagged(leads, "leads"), allowMissingColumns=True
     )
     state = IncrementalAttribution(spark, f"{root}/state", inclusive=False, media=media)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        state.apply(batch_id, _split(batch, "sessions", SESSIONS_SCHEMA), _split(batch, "leads", LEADS_SCHEMA))
+        state.apply(batch_id, _split(batch, "sessions", CLICK_SCHEMA), _split(batch, "leads", LEADS_SCHEMA))
         batch.unpersist()
 
     _run(both.writeStream.foreachBatch(merge), f"{root}/checkpoint")
@@ -168,7 +178,7 @@ def stream_campaign_daily(
 ) -> DataFrame:
     """The daily campaign table kept current from four streams; earlier
     days are corrected when a newer visit moves a visitor."""
-    both = _tagged(sessions, "sessions")
+    both = _clicks(sessions)
     for df, name in ((leads, "leads"), (vk_ads, "vk_ads"), (ya_ads, "ya_ads")):
         both = both.unionByName(_tagged(df, name), allowMissingColumns=True)
     state = IncrementalCampaignDaily(spark, f"{root}/state")
@@ -177,7 +187,7 @@ def stream_campaign_daily(
         batch = batch.persist()
         state.apply(
             batch_id,
-            _split(batch, "sessions", SESSIONS_SCHEMA),
+            _split(batch, "sessions", CLICK_SCHEMA),
             _split(batch, "leads", LEADS_SCHEMA),
             _split(batch, "vk_ads", ADS_SCHEMA),
             _split(batch, "ya_ads", ADS_SCHEMA),

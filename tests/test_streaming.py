@@ -194,3 +194,8 @@ def test_a_late_visit_and_an_earlier_lead_correct_the_row(spark):
         [row] = state.apply(number, spark.createDataFrame(visits, SESSIONS_SCHEMA), spark.createDataFrame(leads, LEADS_SCHEMA)).collect()
         seen.append((row["utm_source"], row["lead_id"]))
     assert seen == [("vk", "1"), ("vk", "1"), ("vk", "3"), ("new", "1"), ("last", None)]
+
+
+def test_clicks_of_a_stream_leave_pages_out(spark):
+    """A batch is kept in memory, and pages take most of a visit's room."""
+    assert reports._clicks(edge.frames(spark)[0]).columns == ["_table", "visitor_id", "visit_date", "source", "medium", "campaign"]
