@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.dates import hour_bucket
 from adtrail.functions.rules import PAID_MEDIA, is_organic, is_paid, won_sale
+from adtrail.operators.visits import VISIT_TAGS, busy_groups, of_busy, of_ordinary
+from adtrail.tables import store_table
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +72,16 @@ def _seconds(ts) -> F.Column:
     )
 
 
+def visits_of_leads(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The usable visits of visitors who left a lead, and those of busy visitors.
+
+    Few visitors leave one, so the steps that follow handle few visits.
+    """
+    visits = sessions.where("visitor_id is not null and visit_date is not null").select("visitor_id", "visit_date", *VISIT_TAGS)
+    groups = busy_groups(visits)
+    return of_ordinary(visits, groups).join(leads.select("visitor_id"), "visitor_id", "left_semi").unionByName(of_busy(visits, groups))
+
+
 def lead_features(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...] = PAID_MEDIA) -> DataFrame:
     """One row per distinct lead (lead_id, visitor_id, created_at) with its
     features and ``label`` (won by reason 'Успешная продажа' or status 142;
@@ -86,7 +98,7 @@ def lead_features(sessions: DataFrame, leads: DataFrame, media: tuple[str, ...]
     lead_rows = leads.groupBy("lead_id", "visitor_id", "created_at").agg(
         F.max(F.coalesce(won_sale(), F.lit(False)).cast("int")).alias("label")
     )
-    visits = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    visits = store_table(sessions.sparkSession, visits_of_leads(sessions, leads), "lead_visits")
     zero = F.lit(0).cast("long")
     none = F.lit(None).cast("string")
 

@@ -9,7 +9,7 @@ import pytest
 
 from adtrail.operators import visits as visit_operators
 from adtrail.operators.spend import daily_spend_union
-from adtrail.plans import attribution, campaigns, cleaning, clicks, cohorts, creatives, dashboard, journeys, maturity, quality, reconciliation, timing, traffic
+from adtrail.plans import attribution, campaigns, cleaning, clicks, cohorts, creatives, dashboard, journeys, maturity, models, quality, reconciliation, timing, traffic
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
 from tests.edge_tables import WON_SALE, day, frames, ts
 
@@ -255,3 +255,23 @@ def test_creatives_against_their_campaign(spark):
     frame = spark.createDataFrame(content, "utm_source string, utm_medium string, utm_campaign string, utm_content string, visitors_count long, leads_count long, revenue long, total_cost long")
     got = {(row["utm_campaign"], row["utm_content"]): (row["verdict"], round(row["rest_rate"], 3)) for row in creatives.creative_test(frame).collect()}
     assert got == {("a", "x"): ("better", 0.03), ("a", "y"): ("worse", 0.09), (None, "x"): ("open", 0.06), (None, "z"): ("open", 0.04)}
+
+
+def test_busy_visitors_get_the_same_journeys_as_others(spark, inputs, monkeypatch):
+    """However visitors are dealt to tasks, their steps, moves, credits and lead features are the same."""
+    sessions, leads, _ = inputs
+    sessions = sessions.unionByName(sessions.where("source = 'vk'"))
+
+    def results():
+        return [
+            rows(journeys.journey_steps(sessions, leads)), rows(journeys.transitions(sessions, leads)), rows(journeys.journey_channels(sessions, leads)), rows(models.lead_features(sessions, leads)),
+        ]
+
+    together = results()
+    monkeypatch.setattr(visit_operators, "MOST_TOGETHER", 0)
+    assert results() == together
+
+
+def test_lead_features_take_only_visits_of_visitors_with_leads(inputs):
+    sessions, leads, _ = inputs
+    assert {row["visitor_id"] for row in models.visits_of_leads(sessions, leads).collect()} == {"v1", "v2", "v3", "v4", "v6", "v8"}
