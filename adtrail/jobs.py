@@ -647,7 +647,7 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     from adtrail.plans import journeys
 
     i = load_inputs(spark, data_dir, "sessions", "leads")
-    return journeys.conversion_paths(journeys.journey_steps(i.sessions, i.leads))
+    return journeys.conversion_paths(journeys.journey_steps(journeys.visits_of_buyers(i.sessions, i.leads), i.leads))
 
 
 def campaign_payback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,22 @@ def first_sales(leads: DataFrame) -> DataFrame:
     )
 
 
+#: Groups into which visitors are dealt by a hash to find the visits of those with a sale.
+BUYER_GROUPS = 2**23
+
+
+def visits_of_buyers(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The visits of all visitors with a sale, and of the few others who share a group with one.
+
+    Few visitors buy anything, so most visits are dropped where they are read
+    and need no shuffle.  Only group numbers are broadcast, at most
+    ``BUYER_GROUPS`` of them, however many sales there are.
+    """
+    group = F.pmod(F.xxhash64("visitor_id"), F.lit(BUYER_GROUPS)).alias("_buyers")
+    groups = first_sales(leads).select(group).distinct()
+    return sessions.select("*", group).join(F.broadcast(groups), "_buyers", "left_semi").drop("_buyers")
+
+
 def up_to_sale(sessions: DataFrame, sales: DataFrame, named: F.Column) -> tuple[DataFrame, DataFrame]:
     """Usable visits with their channel up to the visitor's ``converted_at``: those of ordinary and those of busy visitors.
 

@@ -78,6 +78,13 @@ def test_long_paths_are_joined_in_order(spark, monkeypatch):
     assert rows(journeys.conversion_paths(journeys.journey_steps(visited, leads))) == [(" > ".join(sources), 1, 0, 8.0)]
 
 
+def test_paths_need_only_the_visits_of_buyers(inputs):
+    sessions, leads, _ = inputs
+    bought = journeys.visits_of_buyers(sessions, leads)
+    assert {row["visitor_id"] for row in bought.collect()} == {"v1", "v3", "v4"}
+    assert rows(journeys.conversion_paths(journeys.journey_steps(bought, leads))) == [("vk > yandex > google", 1, 1000, 4.0), ("vk", 2, 1600, 2.0)]
+
+
 def test_campaign_payback(spark, inputs):
     sessions, leads, ads = inputs
     assert rows(campaigns.campaign_payback(sessions, leads, ads)) == sorted([
