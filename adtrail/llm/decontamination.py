@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.texts import records, utf8
+from adtrail.llm.texts import few_at_once, records, utf8
 
 #: Words in a window; an item with fewer words is one window as a whole.
 WINDOW = 13
@@ -221,7 +221,7 @@ def matches(text: Column, items: DataFrame, item_id_col: str = "item_id", item_t
 
     @F.arrow_udf(types)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts, hits, found in search_texts(map(utf8, batches), blocks, window):
+        for texts, hits, found in search_texts(map(utf8, few_at_once(batches)), blocks, window):
             n_hit = [sum(hit) for hit in hits]
             columns = {"n_words": [len(hit) for hit in hits], "n_hit": n_hit, "item_ids": [sorted(own) for own in found]}
             if with_text:

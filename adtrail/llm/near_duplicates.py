@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.llm.texts import packed, unpacked, utf8
+from adtrail.llm.texts import few_at_once, packed, unpacked, utf8
 from adtrail.tables import store_table
 
 BITS = 64
@@ -55,7 +55,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from xxhash import xxh64_intdigest
 
-        for texts in batches:
+        for texts in few_at_once(batches):
             prints = np.zeros(len(texts), np.uint64)
             for at, text in enumerate(utf8(texts)):
                 words = text.lower().split() if text else []

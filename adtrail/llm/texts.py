@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,20 @@ from pyspark.sql import functions as F
 #: A word is a run of characters other than ASCII white space (Java and Python syntax).
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Texts that a task holds as Python objects at a time.
+TEXTS_AT_ONCE = 500
+
+
+def few_at_once(batches: Iterator[pa.Array], most: int = TEXTS_AT_ONCE) -> Iterator[pa.Array]:
+    """The texts of ``batches`` in slices of at most ``most``.
+
+    Spark sends thousands of texts in a batch.  As Python objects, all of them
+    together would take several times the memory of the batch.
+    """
+    for texts in batches:
+        for start in range(0, max(len(texts), 1), most):
+            yield texts.slice(start, most)
+
 
 def utf8(texts: pa.Array) -> list[bytes | None]:
     """The texts as UTF-8 bytes.  ``bytes.split()`` cuts exactly at ASCII white space."""

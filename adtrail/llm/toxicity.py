@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.texts import records
+from adtrail.llm.texts import few_at_once, records
 
 #: Most documents of one grade in the training sample.
 SAMPLE_PER_GRADE = 2000
@@ -136,18 +136,19 @@ def training_sample(docs: DataFrame, grades: DataFrame, id_col: str, text_col: s
         return None
 
     @F.arrow_udf("array<struct<feature: bigint, n: int>>")
-    def counted(texts: pa.Array) -> pa.Array:
-        ends, features, counts = [0], [], []
-        for text in texts.to_pylist():
-            found = Counter()
-            for word, n in Counter(WORDS.findall((text or "").lower())).items():
-                for feature in features_of(word):
-                    found[feature] += n
-            features += found
-            counts += (min(n, MOST_COUNTED) for n in found.values())
-            ends.append(len(features))
-        found = pa.StructArray.from_arrays([pa.array(features, pa.int64()), pa.array(counts, pa.int32())], ["feature", "n"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in few_at_once(batches):
+            ends, features, counts = [0], [], []
+            for text in texts.to_pylist():
+                found = Counter()
+                for word, n in Counter(WORDS.findall((text or "").lower())).items():
+                    for feature in features_of(word):
+                        found[feature] += n
+                features += found
+                counts += (min(n, MOST_COUNTED) for n in found.values())
+                ends.append(len(features))
+            found = pa.StructArray.from_arrays([pa.array(features, pa.int64()), pa.array(counts, pa.int32())], ["feature", "n"])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     document = F.array(F.struct(F.lit(None).cast("long").alias("feature"), F.col("grade").alias("n")))  # lists the documents under no feature
@@ -221,7 +222,7 @@ def severity(text: Column, model: SeverityModel) -> Column:
     @F.arrow_udf("severity double, grade int, toxic boolean")
     def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, tuple] = {}
-        for texts in batches:
+        for texts in few_at_once(batches):
             rows = []
             for text in texts.to_pylist():
                 counts = Counter()
