@@ -4,22 +4,23 @@ The stored attribution is the state: it has each visitor's latest paid visit.
 A batch is merged into it visitor by visitor.  The latest of the stored visit
 and the batch's own is the latest over all rows received so far, so old
 visits are never read again.  Leads are different: a newer visit can make
-another lead the right one.  They are few and are kept, and those of the
-visitors a batch touches are read.  Every other visitor's row is carried
-over unchanged.
+another lead the right one.  They are few and are kept.
+
+Visitors are dealt into groups by a hash.  Only the groups that a batch
+touches are merged; the rows of the others are carried over without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions.rules import PAID_MEDIA
 from adtrail.operators.funnel import daily_funnel
 from adtrail.operators.spend import daily_spend_union
-from adtrail.operators.visits import VISIT_TAGS, last_paid_visits
+from adtrail.operators.visits import VISIT_TAGS, VISITOR_GROUPS, last_paid_visits
 from adtrail.plans.attribution import last_paid_click
 from adtrail.plans.campaigns import join_daily_spend
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA
@@ -32,6 +33,15 @@ ATTRIBUTION_DDL = (
 )
 
 
+def _visitor_group() -> Column:
+    """One of the groups into which visitors are dealt by a hash; even a list of them all is small enough to be sent to every task.
+
+    It is never NULL, also without a visitor.  Spark would filter on a nullable one, and the two uses of a batch's visits
+    could then not share one scan and shuffle.
+    """
+    return F.xxhash64("visitor_id").bitwiseAND(F.lit(VISITOR_GROUPS - 1))
+
+
 class Landing:
     """Leads and spend received so far, one attempt folder per table and batch."""
 
@@ -79,20 +89,24 @@ class IncrementalAttribution:
     def apply(self, batch_id: int, sessions: DataFrame, leads: DataFrame) -> DataFrame:
         """Merge one batch and publish the attribution over all batches so far."""
         self.landing.write("leads", leads, batch_id)
+        return self.table.commit(self.merged(batch_id, sessions, leads), batch_id)
+
+    def merged(self, batch_id: int, sessions: DataFrame, leads: DataFrame) -> DataFrame:
+        """The stored attribution with one batch merged into it, whose leads have landed."""
         previous = self.table.latest(before=batch_id)
         new_visits = last_paid_visits(sessions, self.media)
-        touched = new_visits.select("visitor_id").unionByName(leads.select("visitor_id")).distinct()
+        visitors = new_visits.select("visitor_id").unionByName(leads.select("visitor_id"))
+        touched = visitors.select(_visitor_group().alias("_group")).distinct()
 
-        def only_touched(df: DataFrame) -> DataFrame:
-            return df.join(touched, df["visitor_id"].eqNullSafe(touched["visitor_id"]), "left_semi")
+        def by_group(df: DataFrame, how: str) -> DataFrame:
+            return df.withColumn("_group", _visitor_group()).join(F.broadcast(touched), "_group", how).drop("_group")
 
-        known_visits = only_touched(previous).select(
+        known_visits = by_group(previous, "left_semi").select(
             "visitor_id", "visit_date", *(F.col(f"utm_{tag}").alias(tag) for tag in VISIT_TAGS)
         )
-        all_leads = only_touched(self.landing.history("leads", LEADS_SCHEMA, batch_id))
-        merged = last_paid_click(known_visits.unionByName(new_visits), all_leads, inclusive=self.inclusive, media=self.media)
-        kept = previous.join(touched, previous["visitor_id"].eqNullSafe(touched["visitor_id"]), "left_anti")
-        return self.table.commit(kept.unionByName(merged), batch_id)
+        all_leads = by_group(self.landing.history("leads", LEADS_SCHEMA, batch_id), "left_semi")
+        attributed = last_paid_click(known_visits.unionByName(new_visits), all_leads, inclusive=self.inclusive, media=self.media)
+        return by_group(previous, "left_anti").unionByName(attributed)
 
     def run(self, batches: Iterable[tuple[int, DataFrame, DataFrame]]) -> DataFrame | None:
         """Apply batches in order, skipping those already published, so a

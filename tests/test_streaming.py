@@ -11,6 +11,7 @@ import pytest
 
 from adtrail.plans import attribution, campaigns, spend, traffic
 from adtrail.sources.schemas import ADS_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA
+from adtrail.sources.tables import load_inputs
 from adtrail.streaming import reports
 from adtrail.streaming.incremental import IncrementalAttribution, in_batches
 from tests import edge_tables as edge
@@ -196,6 +197,45 @@ def test_a_late_visit_and_an_earlier_lead_correct_the_row(spark):
     assert seen == [("vk", "1"), ("vk", "1"), ("vk", "3"), ("new", "1"), ("last", None)]
 
 
+def _final_plan(df):
+    """The plan that ``df`` was run with, shared shuffles named once."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.partition("Initial Plan")[0].splitlines() if "ReusedExchange" not in line]
+
+
+def test_a_batch_is_read_once_and_other_visitors_are_not_shuffled(spark, small_dir):
+    i = load_inputs(spark, small_dir, "sessions", "leads")
+    (_, *first), (_, *second) = in_batches([i.sessions, i.leads], 2)
+    state = IncrementalAttribution(spark, tempfile.mkdtemp(prefix="plan-", dir="/tmp"))
+    state.apply(0, *first)
+    state.landing.write("leads", second[1], 1)
+    merged = state.merged(1, *second)
+    plan = _final_plan(merged)
+    assert sum("/sessions.parquet" in line for line in plan) == 1
+    assert all("BroadcastHashJoin" in line for line in plan if "LeftAnti" in line or "LeftSemi" in line)
+    # The batch's visits, its visitor groups, and the visits of those groups; no lead is stored with them.
+    assert sum("Exchange hashpartitioning" in line for line in plan) <= 3
+    _same(merged, attribution.last_paid_click(i.sessions, i.leads))
+
+
+def test_batches_with_missing_visitors_and_repeated_rows(spark):
+    # Made-up batches: visits and a lead without a visitor, rows that come again, an empty batch, a lead without visits.
+    visit = lambda who, at, source: (who, at and edge.ts(f"2024-02-{at:02d} 10:00:00"), None, source, "cpc", None, "c")
+    lead = lambda number, who, at: (number, who, edge.ts(f"2024-02-{at:02d} 00:00:00"), None, None, 141)
+    batches = [
+        ([visit(None, 5, "vk"), visit("a", 3, "vk"), visit("a", 3, "vk"), visit("b", 2, None)], [lead("1", None, 9), lead("2", "a", 7)]),
+        ([], []),
+        ([visit(None, 6, "ya"), visit("a", 3, "vk"), visit("", 4, "vk")], [lead("2", "a", 7), lead("3", "b", 4), lead("4", "c", 4)]),
+        ([visit("b", None, "ya"), visit(None, 1, "vk")], [lead("5", "", 8)]),
+    ]
+    state, all_visits, all_leads = IncrementalAttribution(spark, tempfile.mkdtemp(prefix="odd-", dir="/tmp")), [], []
+    for number, (visits, leads) in enumerate(batches):
+        all_visits, all_leads = all_visits + visits, all_leads + leads
+        got = state.apply(number, spark.createDataFrame(visits, SESSIONS_SCHEMA), spark.createDataFrame(leads, LEADS_SCHEMA))
+        _same(got, attribution.last_paid_click(spark.createDataFrame(all_visits, SESSIONS_SCHEMA), spark.createDataFrame(all_leads, LEADS_SCHEMA)))
+
+
 def test_clicks_of_a_stream_leave_pages_out(spark):
     """A batch is kept in memory, and pages take most of a visit's room."""
     assert reports._clicks(edge.frames(spark)[0]).columns == ["_table", "visitor_id", "visit_date", "source", "medium", "campaign"]
