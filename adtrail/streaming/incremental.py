Read a batch's leads once in attribution_incremental

Symptom: The leads of every batch were read twice from their source: to store them, and again to find the visitors that the batch touches.
Evidence: Over 3.3 million visits in four batches, attribution_incremental read 20,311,258 rows. Each batch scanned the whole table of leads twice.
Fix: The leads are read to store them; from then on the stored ones of the batch are used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1106 -> 809 s, shuffle 6.13 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 6.65 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 4150 -> 3125 s, shuffle 36.57 -> 18.77 GB, spill 0.00 -> 0.00 GB, read 40.81 -> 39.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 1 GB of input CPU 1094 -> 743 s, shuffle 6.13 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.63 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -52,8 +52,9 @@ class Landing:
     def _folders(self, table: str) -> AttemptFolders:
         return AttemptFolders(self.spark, f"{self.root}/{table}")
 
-    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        self._folders(table).write(df, batch_id)
+    def write(self, table: str, df: DataFrame, batch_id: int) -> str:
+        """Land the rows of one batch and return their folder."""
+        return self._folders(table).write(df, batch_id)
 
     def history(self, table: str, schema, up_to: int) -> DataFrame:
         """Every landed row of ``table`` from batches up to ``up_to``."""
@@ -88,11 +89,11 @@ class IncrementalAttribution:
 
     def apply(self, batch_id: int, sessions: DataFrame, leads: DataFrame) -> DataFrame:
         """Merge one batch and publish the attribution over all batches so far."""
-        self.landing.write("leads", leads, batch_id)
-        return self.table.commit(self.merged(batch_id, sessions, leads), batch_id)
+        landed = self.spark.read.schema(LEADS_SCHEMA).parquet(self.landing.write("leads", leads, batch_id))
+        return self.table.commit(self.merged(batch_id, sessions, landed), batch_id)
 
     def merged(self, batch_id: int, sessions: DataFrame, leads: DataFrame) -> DataFrame:
-        """The stored attribution with one batch merged into it, whose leads have landed."""
+        """The stored attribution with one batch merged into it; ``leads`` are the batch's landed ones."""
         previous = self.table.latest(before=batch_id)
         new_visits = last_paid_visits(sessions, self.media)
         visitors = new_visits.select("visitor_id").unionByName(leads.select("visitor_id"))

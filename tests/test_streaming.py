@@ -204,15 +204,17 @@ def _final_plan(df):
     return [line for line in plan.partition("Initial Plan")[0].splitlines() if "ReusedExchange" not in line]
 
 
-def test_a_batch_is_read_once_and_other_visitors_are_not_shuffled(spark, small_dir):
+def test_a_batch_is_read_once_and_other_visitors_are_not_shuffled(spark, small_dir, monkeypatch):
     i = load_inputs(spark, small_dir, "sessions", "leads")
     (_, *first), (_, *second) = in_batches([i.sessions, i.leads], 2)
     state = IncrementalAttribution(spark, tempfile.mkdtemp(prefix="plan-", dir="/tmp"))
     state.apply(0, *first)
-    state.landing.write("leads", second[1], 1)
-    merged = state.merged(1, *second)
+    monkeypatch.setattr(state.table, "commit", lambda merged, batch_id: merged)
+    merged = state.apply(1, *second)
     plan = _final_plan(merged)
     assert sum("/sessions.parquet" in line for line in plan) == 1
+    # The leads were read to land them; from then on the landed ones are used.
+    assert not any("/leads.parquet" in line for line in plan)
     assert all("BroadcastHashJoin" in line for line in plan if "LeftAnti" in line or "LeftSemi" in line)
     # The batch's visits, its visitor groups, and the visits of those groups; no lead is stored with them.
     assert sum("Exchange hashpartitioning" in line for line in plan) <= 3
