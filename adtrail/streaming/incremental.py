Attribute the first batch of stream_campaign_daily directly

Symptom: The first batch of a stream, which often holds the whole history, was merged into an empty table.
Evidence: Over 3.3 million visits, stream_campaign_daily shuffled 460 MB. It ranked the visits twice: for the result, and to tell touched visitors from stored ones, though none were stored.
Fix: Without a stored table, the batch's visits and leads go straight to the attribution. Later batches are merged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 996 -> 596 s, shuffle 4.81 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 16.28 -> 7.88 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 407 -> 405 MB; at 6 GB of input CPU 3845 -> 2048 s, shuffle 29.06 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 95.97 -> 46.51 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 1 GB of input CPU 980 -> 556 s, shuffle 4.82 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 16.28 -> 7.88 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 407 -> 405 MB.

@@ -94,6 +94,10 @@ class IncrementalAttribution:
 
     def merged(self, batch_id: int, sessions: DataFrame, leads: DataFrame) -> DataFrame:
         """The stored attribution with one batch merged into it; ``leads`` are the batch's landed ones."""
+        all_leads = self.landing.history("leads", LEADS_SCHEMA, batch_id)
+        if self.table.latest_version(before=batch_id) is None:
+            # Nothing is stored, so there are no visitors to tell apart.
+            return last_paid_click(sessions, all_leads, inclusive=self.inclusive, media=self.media)
         previous = self.table.latest(before=batch_id)
         new_visits = last_paid_visits(sessions, self.media)
         visitors = new_visits.select("visitor_id").unionByName(leads.select("visitor_id"))
@@ -105,8 +109,8 @@ class IncrementalAttribution:
         known_visits = by_group(previous, "left_semi").select(
             "visitor_id", "visit_date", *(F.col(f"utm_{tag}").alias(tag) for tag in VISIT_TAGS)
         )
-        all_leads = by_group(self.landing.history("leads", LEADS_SCHEMA, batch_id), "left_semi")
-        attributed = last_paid_click(known_visits.unionByName(new_visits), all_leads, inclusive=self.inclusive, media=self.media)
+        leads_of_groups = by_group(all_leads, "left_semi")
+        attributed = last_paid_click(known_visits.unionByName(new_visits), leads_of_groups, inclusive=self.inclusive, media=self.media)
         return by_group(previous, "left_anti").unionByName(attributed)
 
     def run(self, batches: Iterable[tuple[int, DataFrame, DataFrame]]) -> DataFrame | None:

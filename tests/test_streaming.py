@@ -221,6 +221,19 @@ def test_a_batch_is_read_once_and_other_visitors_are_not_shuffled(spark, small_d
     _same(merged, attribution.last_paid_click(i.sessions, i.leads))
 
 
+def test_the_first_batch_is_shuffled_once(spark, small_dir, monkeypatch):
+    i = load_inputs(spark, small_dir, "sessions", "leads")
+    state = IncrementalAttribution(spark, tempfile.mkdtemp(prefix="first-", dir="/tmp"))
+    monkeypatch.setattr(state.table, "commit", lambda merged, batch_id: merged)
+    # Kept in memory, as a stream keeps its batches.
+    merged = state.apply(0, i.sessions.persist(), i.leads)
+    plan = _final_plan(merged)
+    assert sum("Exchange hashpartitioning" in line for line in plan) <= 2  # the visits and the leads
+    assert not any("LeftAnti" in line or "LeftSemi" in line for line in plan)
+    _same(merged, attribution.last_paid_click(i.sessions, i.leads))
+    i.sessions.unpersist()
+
+
 def test_batches_with_missing_visitors_and_repeated_rows(spark):
     # Made-up batches: visits and a lead without a visitor, rows that come again, an empty batch, a lead without visits.
     visit = lambda who, at, source: (who, at and edge.ts(f"2024-02-{at:02d} 10:00:00"), None, source, "cpc", None, "c")
